@@ -16,25 +16,100 @@ from pyspark.sql import functions as F
 from hazecast.functions.timecols import with_calendar
 from hazecast.schemas import AIR_VARIABLES, ALL_MEASURES, HISTORY_COLUMNS, WEATHER_VARIABLES
 from hazecast.sources import landing as L
+from hazecast.sources import tables
 
 JOIN_KEYS = ["run_id", "time"]
 JOINED_COLUMNS = (["run_id", "city", "mode", "fetched_at", "window_start", "window_end", "time"]
                   + ALL_MEASURES + ["dayofweek", "hour", "month"])
 
 
-def air_rows(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Hourly rows of every good air-quality response (replays not yet removed)."""
-    return L.json_rows(L.check_json_responses(responses, locations, L.AIR_FEED), L.AIR_FEED)
-
-
-def weather_json_rows(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Hourly rows of every good JSON weather response (replays not yet removed)."""
-    return L.json_rows(L.check_json_responses(responses, locations, L.WEATHER_FEED), L.WEATHER_FEED)
+class Landing:
+    """The landed tables of one job, each checked and decoded once, then shared.
 
+    Building a frame once and reusing the same object keeps the plans small;
+    every accessor is lazy.
+    """
 
-def weather_series_rows(series: DataFrame, locations: DataFrame, clock: str = "local") -> DataFrame:
-    """Hourly rows of every good weather series (replays not yet removed)."""
-    return L.series_rows(L.check_series(series, locations), clock)
+    def __init__(self, responses: DataFrame, series: DataFrame, locations: DataFrame,
+                 modes: list[str] | None = None, window_start=None):
+        """``modes`` and ``window_start`` restrict the landed responses at the scan.
+
+        Both are pushed into the Parquet reader, so a job about one mode or one
+        request date never parses the bodies of the others. ``window_start``
+        filters JSON responses only; series carry no request date.
+        """
+        if modes is not None:
+            responses = responses.where(F.col("mode").isin(list(modes)))
+            series = series.where(F.col("mode").isin(list(modes)))
+        if window_start is not None:
+            responses = responses.where(F.col("window_start") == F.lit(window_start))
+        self.responses, self.series, self.locations = responses, series, locations
+        self._frames: dict = {}
+
+    @classmethod
+    def read(cls, spark, root: str, modes: list[str] | None = None, window_start=None) -> "Landing":
+        return cls(tables.responses(spark, root), tables.weather_series(spark, root), tables.locations(spark, root),
+                   modes, window_start)
+
+    def _get(self, key, build):
+        if key not in self._frames:
+            self._frames[key] = build()
+        return self._frames[key]
+
+    def checked(self, feed: str) -> DataFrame:
+        """Checked JSON responses of one feed, with parsed arrays and reason."""
+        return self._get(("checked", feed), lambda: L.check_json_responses(self.responses, self.locations, feed))
+
+    def checked_series(self) -> DataFrame:
+        return self._get("checked_series", lambda: L.check_series(self.series, self.locations))
+
+    def status(self) -> DataFrame:
+        """Every landed response, checked, one row per response, without payloads."""
+        def build():
+            cols = L.STATUS_COLUMNS
+            both = (self.checked(L.AIR_FEED).select(*cols).unionByName(self.checked(L.WEATHER_FEED).select(*cols))
+                    .unionByName(self.checked_series().select(*cols)))
+            return both.dropDuplicates(["source", "response_id"])
+        return self._get("status", build)
+
+    def runs(self) -> DataFrame:
+        """One row per fetch run with its feed status and air request window."""
+        return self._get("runs", lambda: L.run_status(self.status()))
+
+    def air_rows(self) -> DataFrame:
+        """Hourly rows of every good air-quality response (replays not yet removed)."""
+        return self._get("air_rows", lambda: L.json_rows(self.checked(L.AIR_FEED), L.AIR_FEED))
+
+    def weather_json_rows(self) -> DataFrame:
+        """Hourly rows of every good JSON weather response (replays not yet removed)."""
+        return self._get("wx_rows", lambda: L.json_rows(self.checked(L.WEATHER_FEED), L.WEATHER_FEED))
+
+    def series_rows(self, clock: str = "local") -> DataFrame:
+        """Hourly rows of every good weather series (replays not yet removed)."""
+        return self._get(("series_rows", clock), lambda: L.series_rows(self.checked_series(), clock))
+
+    def run_weather_rows(self, clock: str = "local") -> DataFrame:
+        """The weather rows each run joins: JSON rows for forecast runs, series rows otherwise."""
+        def build():
+            wx_json = self.weather_json_rows().where(F.col("mode") == L.FORECAST)
+            wx_series = self.series_rows(clock).where(F.col("mode") != L.FORECAST)
+            return wx_json.unionByName(wx_series)
+        return self._get(("run_weather", clock), build)
+
+    def joined(self, clock: str = "local") -> DataFrame:
+        """Air rows joined with their run's weather rows on the exact local hour.
+
+        Only runs whose two feeds both decoded have rows on both sides, so the
+        inner join keeps exactly the usable runs that delivered hours. Nulls
+        are kept. ``clock='utc'`` reproduces older runs that put series weather
+        on the UTC clock.
+        """
+        def build():
+            air = distinct_rows(self.air_rows(), JOIN_KEYS).select(
+                "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
+            wx = distinct_rows(self.run_weather_rows(clock), JOIN_KEYS).select("run_id", "time", *WEATHER_VARIABLES)
+            return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
+        return self._get(("joined", clock), build)
 
 
 def distinct_rows(rows: DataFrame, partition_keys: list[str] | None = None) -> DataFrame:
@@ -45,33 +120,18 @@ def distinct_rows(rows: DataFrame, partition_keys: list[str] | None = None) -> D
     the same keys needs no second shuffle.
     """
     keys = list(partition_keys or []) + ["response_id", "pos"]
+    # Columns fixed per response join the keys, so the remaining aggregate
+    # buffers are fixed-width and the dedup stays a hash aggregate.
+    keys += [c for c in ("mode", "city") if c in rows.columns and c not in keys]
     if partition_keys:
         rows = rows.repartition(*partition_keys)
     return rows.dropDuplicates(keys)
 
 
-def run_weather_rows(responses: DataFrame, series: DataFrame, locations: DataFrame,
-                     clock: str = "local") -> DataFrame:
-    """The weather rows each run joins: JSON rows for forecast runs, series rows otherwise."""
-    wx_json = weather_json_rows(responses, locations).where(F.col("mode") == L.FORECAST)
-    wx_series = weather_series_rows(series, locations, clock).where(F.col("mode") != L.FORECAST)
-    return wx_json.unionByName(wx_series)
-
-
 def joined_feed_hours(responses: DataFrame, series: DataFrame, locations: DataFrame,
                       clock: str = "local") -> DataFrame:
-    """Air rows joined with their run's weather rows on the exact local hour.
-
-    Only runs whose two feeds both decoded have rows on both sides, so the inner
-    join keeps exactly the usable runs that delivered hours. Nulls are kept.
-    ``clock='utc'`` reproduces older runs that put series weather on the UTC
-    clock.
-    """
-    air = distinct_rows(air_rows(responses, locations), JOIN_KEYS).select(
-        "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-    wx = distinct_rows(run_weather_rows(responses, series, locations, clock), JOIN_KEYS).select(
-        "run_id", "time", *WEATHER_VARIABLES)
-    return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
+    """Each usable run's air rows joined with its weather rows on the local hour."""
+    return Landing(responses, series, locations).joined(clock)
 
 
 def complete(df: DataFrame, columns: list[str] = ALL_MEASURES) -> DataFrame:
@@ -103,18 +163,15 @@ def history_rows(joined: DataFrame) -> DataFrame:
     return joined.select(*HISTORY_COLUMNS)
 
 
-def join_coverage(responses: DataFrame, series: DataFrame, locations: DataFrame) -> DataFrame:
+def join_coverage(landing: Landing) -> DataFrame:
     """Per usable run: hours per feed, hours surviving the join, complete hours."""
-    status = L.response_status(responses, series, locations)
-    runs = L.run_status(status).where("usable").select("run_id", "city", "mode")
-    air = distinct_rows(air_rows(responses, locations)).groupBy("run_id").agg(F.count(F.lit(1)).alias("air_hours"))
-    wx = distinct_rows(run_weather_rows(responses, series, locations)).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("weather_hours"))
-    joined = joined_feed_hours(responses, series, locations)
+    runs = landing.runs().where("usable").select("run_id", "city", "mode")
+    air = distinct_rows(landing.air_rows()).groupBy("run_id").agg(F.count(F.lit(1)).alias("air_hours"))
+    wx = distinct_rows(landing.run_weather_rows()).groupBy("run_id").agg(F.count(F.lit(1)).alias("weather_hours"))
     ok = F.lit(True)
     for c in ALL_MEASURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    j = joined.groupBy("run_id").agg(
+    j = landing.joined().groupBy("run_id").agg(
         F.count(F.lit(1)).alias("joined_hours"),
         F.sum(F.when(ok, 1).otherwise(0)).cast("long").alias("complete_hours"),
     )
@@ -123,9 +180,9 @@ def join_coverage(responses: DataFrame, series: DataFrame, locations: DataFrame)
     return out.select("run_id", "city", "mode", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-def aqi_revisions(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def aqi_revisions(landing: Landing) -> DataFrame:
     """How the provider's AQI for each location-hour changed across landed responses."""
-    rows = distinct_rows(air_rows(responses, locations)).where(F.col("us_aqi").isNotNull())
+    rows = distinct_rows(landing.air_rows()).where(F.col("us_aqi").isNotNull())
     first = F.min(F.struct("fetched_at", (-F.col("response_id")).alias("neg_id"), "us_aqi"))
     last = F.max(F.struct("fetched_at", "response_id", "us_aqi"))
     agg = rows.groupBy("city", "time").agg(

@@ -19,28 +19,28 @@ def _clean(c: str) -> Column:
 def correlation_pairs(df: DataFrame, columns: list[str], by: str = "city") -> DataFrame:
     """Pearson correlation of every pair with ``feature_a > feature_b`` (byte order), per group.
 
-    Each pair uses its own pairwise-complete rows. One aggregation pass computes
-    the centred co-moments of every pair with the numerically stable ``regr_*``
-    aggregates, which merge partial results across partitions. A constant
-    column or fewer than two rows gives null, never a division error.
+    Each pair uses its own pairwise-complete rows. Every row is offered once per
+    pair as ``(pair, a, b)``, and the numerically stable ``regr_*`` aggregates
+    give each pair's centred co-moments; they aggregate partially within the
+    generating stage, so only one partial row per group and pair is shuffled.
+    A constant column or fewer than two rows gives null, never a division error.
     """
     names = sorted(columns)
     pairs = [(a, b) for b, a in combinations(names, 2)]  # a > b
     cleaned = df.select(by, *[_clean(c).alias(c) for c in names])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_sxy(F.col(a), F.col(b)).alias(f"sxy{i}"),
-            F.regr_sxx(F.col(a), F.col(b)).alias(f"sbb{i}"),
-            F.regr_syy(F.col(a), F.col(b)).alias(f"saa{i}"),
-        ]
-    moments = cleaned.groupBy(by).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        saa, sbb, sxy = F.col(f"saa{i}"), F.col(f"sbb{i}"), F.col(f"sxy{i}")
-        corr = F.when((saa > 0) & (sbb > 0), sxy / F.sqrt(saa * sbb))
-        entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.alias("corr")))
-    return moments.select(by, F.inline(F.array(*entries)))
+    offered = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+                        for i, (a, b) in enumerate(pairs)])
+    moments = cleaned.select(by, F.inline(offered)).groupBy(by, "pair").agg(
+        F.regr_sxy("a", "b").alias("sab"), F.regr_syy("a", "b").alias("saa"), F.regr_sxx("a", "b").alias("sbb"))
+    saa, sbb = F.col("saa"), F.col("sbb")
+    corr = F.when((saa > 0) & (sbb > 0), F.col("sab") / F.sqrt(saa * sbb))
+    idx = F.col("pair") + 1
+    return moments.select(
+        by,
+        F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), idx).alias("feature_a"),
+        F.element_at(F.array(*[F.lit(b) for _, b in pairs]), idx).alias("feature_b"),
+        corr.alias("corr"),
+    )
 
 
 def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = BINS) -> DataFrame:

@@ -22,19 +22,15 @@ CORRELATED_COLUMNS = MEASURES + ["dayofweek", "hour", SCORE]
 PROFILED_COLUMNS = MEASURES + CALENDAR
 
 
-def usable_forecast_runs(spark: SparkSession, root: str) -> DataFrame:
+def usable_forecast_runs(landing: feeds.Landing) -> DataFrame:
     """Usable forecast runs with their city, air fetch time and air request window."""
-    status = L.response_status(tables.responses(spark, root), tables.weather_series(spark, root),
-                               tables.locations(spark, root))
-    return L.run_status(status).where(F.col("usable") & (F.col("mode") == L.FORECAST)).select(
+    return landing.runs().where(F.col("usable") & (F.col("mode") == L.FORECAST)).select(
         "run_id", "city", "fetched_at", "window_start", "window_end")
 
 
-def forecast_hours(spark: SparkSession, root: str) -> DataFrame:
+def forecast_hours(landing: feeds.Landing) -> DataFrame:
     """Joined hours of every usable forecast run, label dropped."""
-    joined = feeds.joined_feed_hours(tables.responses(spark, root), tables.weather_series(spark, root),
-                                     tables.locations(spark, root))
-    return joined.where(F.col("mode") == L.FORECAST).drop("us_aqi")
+    return landing.joined().where(F.col("mode") == L.FORECAST).drop("us_aqi")
 
 
 def newest_runs(runs: DataFrame, by: list[str]) -> DataFrame:
@@ -50,10 +46,12 @@ def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = S
     every day is chosen and scored in the same plan.
     """
     weights = latest_weights(tables.model_weights(spark, root), model)
-    runs = usable_forecast_runs(spark, root).where(
+    first_d, last_d = as_date(first), as_date(last)
+    landing = feeds.Landing.read(spark, root, [L.FORECAST], first_d if first_d == last_d else None)
+    runs = usable_forecast_runs(landing).where(
         F.col("window_start").between(F.lit(as_date(first)), F.lit(as_date(last))))
     chosen = newest_runs(runs, ["city", "window_start"]).select("run_id")
-    rows = forecast_hours(spark, root).join(chosen, "run_id", "left_semi")
+    rows = forecast_hours(landing).join(chosen, "run_id", "left_semi")
     horizon = in_date_columns(F.col("time"), F.col("window_start"), F.date_add(F.col("window_start"), HORIZON_DAYS))
     return rows.where(horizon).select(
         F.col("window_start").alias("as_of"), "run_id", "fetched_at", *FORECAST_COLUMNS[:-1],
@@ -68,7 +66,7 @@ def forecast_72h(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFram
 def forecast_archive(spark: SparkSession, root: str, model: str = SCORING_MODEL) -> DataFrame:
     """Every usable forecast run scored, newest or superseded."""
     weights = latest_weights(tables.model_weights(spark, root), model)
-    rows = forecast_hours(spark, root).where(in_date_columns(F.col("time"), F.col("window_start"), F.col("window_end")))
+    rows = forecast_hours(feeds.Landing.read(spark, root, [L.FORECAST])).where(in_date_columns(F.col("time"), F.col("window_start"), F.col("window_end")))
     return rows.select("run_id", F.col("window_start").alias("as_of"), "fetched_at",
                        *FORECAST_COLUMNS[:-1]).withColumn(SCORE, linear_score(weights))
 

@@ -29,9 +29,13 @@ WINNER_ORDER = ["fetched_at", "run_id"]
 VALUE_COLUMNS = ALL_MEASURES + CALENDAR
 
 
-def joined(spark: SparkSession, root: str, clock: str = "local") -> DataFrame:
-    return feeds.joined_feed_hours(tables.responses(spark, root), tables.weather_series(spark, root),
-                                   tables.locations(spark, root), clock)
+def joined(spark: SparkSession, root: str, clock: str = "local", modes: list[str] | None = None,
+           window_start=None) -> DataFrame:
+    return feeds.Landing.read(spark, root, modes, window_start).joined(clock)
+
+
+def _day_before(as_of, days: int = REFRESH_DAYS_BEFORE) -> dt.date:
+    return as_date(as_of) - dt.timedelta(days=days)
 
 
 def backfill_rows(joined_hours: DataFrame, as_of, days_before: int = BACKFILL_DAYS_BEFORE,
@@ -62,7 +66,7 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     Duplicates on either side survive; only overlapping keys are replaced.
     """
     kept = history.join(batch.select("time", "city").distinct(), ["time", "city"], "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+    return kept.unionByName(batch, allowMissingColumns=True).select(*history.columns)
 
 
 def landed_candidates(joined_hours: DataFrame) -> DataFrame:
@@ -82,22 +86,24 @@ def newest_landed(joined_hours: DataFrame) -> DataFrame:
 
 def backfill_history(spark: SparkSession, root: str, as_of="2025-07-15") -> DataFrame:
     """The whole history rebuilt from the backfill runs of ``as_of`` (local weather clock)."""
-    return backfill_rows(joined(spark, root), as_of)
+    return backfill_rows(joined(spark, root, modes=["backfill"]), as_of)
 
 
 def backfill_history_utc_clock(spark: SparkSession, root: str, as_of="2025-07-15") -> DataFrame:
     """The history as older runs built it: series weather joined on the UTC clock."""
-    return backfill_rows(joined(spark, root, clock="utc"), as_of)
+    return backfill_rows(joined(spark, root, clock="utc", modes=["backfill"]), as_of)
 
 
 def refresh_history(spark: SparkSession, root: str, as_of="2025-07-17") -> DataFrame:
     """The stored history with the newest refresh runs of ``as_of`` merged in."""
-    return upsert(tables.history(spark, root), refresh_batch(joined(spark, root), as_of))
+    batch = refresh_batch(joined(spark, root, modes=["refresh"], window_start=_day_before(as_of)), as_of)
+    return upsert(tables.history(spark, root), batch)
 
 
 def history_overlap_counts(spark: SparkSession, root: str, as_of="2025-07-17") -> DataFrame:
     """Per location: stored rows replaced, batch rows added and new hours of a refresh."""
-    batch = refresh_batch(joined(spark, root), as_of).groupBy("city", "time").agg(
+    hours = joined(spark, root, modes=["refresh"], window_start=_day_before(as_of))
+    batch = refresh_batch(hours, as_of).groupBy("city", "time").agg(
         F.count(F.lit(1)).alias("batch_n"))
     stored = tables.history(spark, root).groupBy("city", "time").agg(F.count(F.lit(1)).alias("stored_n"))
     both = stored.join(batch, ["city", "time"], "full_outer")
@@ -114,7 +120,7 @@ def history_overlap_counts(spark: SparkSession, root: str, as_of="2025-07-17") -
 
 def history_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per location: how much the newest landed values would change stored hours."""
-    winners = newest_landed(joined(spark, root)).select("city", "time", F.col("us_aqi").alias("w"))
+    winners = newest_landed(joined(spark, root, modes=["backfill", "refresh"])).select("city", "time", F.col("us_aqi").alias("w"))
     stored = tables.history(spark, root).groupBy("city", "time").agg(
         F.min("us_aqi").alias("lo"), F.max("us_aqi").alias("hi"))
     overlap = winners.join(stored, ["city", "time"])

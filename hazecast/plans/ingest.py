@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.timecols import as_date
 from hazecast.operators import feeds
+from hazecast.operators.feeds import Landing
 from hazecast.operators.landings import overtaken_counts
 from hazecast.sources import landing as L
 from hazecast.sources import tables
@@ -56,25 +57,24 @@ def feed_plan_entries(plan: DataFrame, limit: int = MAX_PLAN_ROWS) -> list:
 
 def air_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good landed air-quality response and hour, tagged with its city."""
-    rows = feeds.air_rows(tables.responses(spark, root), tables.locations(spark, root))
+    rows = Landing.read(spark, root).air_rows()
     return feeds.distinct_rows(rows).select(*ROW_META, *AIR_VARIABLES)
 
 
 def weather_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good landed JSON weather response and hour, tagged with its city."""
-    rows = feeds.weather_json_rows(tables.responses(spark, root), tables.locations(spark, root))
+    rows = Landing.read(spark, root).weather_json_rows()
     return feeds.distinct_rows(rows).select(*ROW_META, *WEATHER_VARIABLES)
 
 
 def weather_series_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good decoded weather series and step, on the location's wall clock."""
-    rows = feeds.weather_series_rows(tables.weather_series(spark, root), tables.locations(spark, root))
+    rows = Landing.read(spark, root).series_rows()
     return feeds.distinct_rows(rows).select(*ROW_META, *WEATHER_VARIABLES)
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
-    return L.response_status(tables.responses(spark, root), tables.weather_series(spark, root),
-                             tables.locations(spark, root))
+    return Landing.read(spark, root).status()
 
 
 def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -85,27 +85,24 @@ def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def run_feed_status(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch run: did its air and weather responses both land good."""
-    return L.run_status(_status(spark, root)).select(
+    return Landing.read(spark, root).runs().select(
         "run_id", "city", "mode", "fetched_at", "air_ok", "weather_ok", "usable",
         F.col("responses").cast("long"))
 
 
 def joined_feed_hours(spark: SparkSession, root: str) -> DataFrame:
     """Each usable run's air rows joined with its weather rows on the local hour."""
-    joined = feeds.joined_feed_hours(tables.responses(spark, root), tables.weather_series(spark, root),
-                                     tables.locations(spark, root))
-    return joined.drop("window_start", "window_end")
+    return Landing.read(spark, root).joined().drop("window_start", "window_end")
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per usable run: hours per feed, hours joined, complete hours."""
-    return feeds.join_coverage(tables.responses(spark, root), tables.weather_series(spark, root),
-                               tables.locations(spark, root))
+    return feeds.join_coverage(Landing.read(spark, root))
 
 
 def aqi_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each location-hour's AQI changed across landed air responses."""
-    return feeds.aqi_revisions(tables.responses(spark, root), tables.locations(spark, root))
+    return feeds.aqi_revisions(Landing.read(spark, root))
 
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +119,7 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def location_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per location: newest usable run of each mode and the number of failed runs."""
-    runs = L.run_status(_status(spark, root))
+    runs = Landing.read(spark, root).runs()
     per_city = runs.groupBy("city").agg(
         *[F.max(F.when(F.col("usable") & (F.col("mode") == m), F.col("fetched_at"))).alias(f"last_{m}")
           for m in ["backfill", "refresh", "forecast"]],

@@ -83,7 +83,7 @@ def check_json_responses(responses: DataFrame, locations: DataFrame, feed: str)
         .when(missing, F.lit("unparseable"))
         .when(unequal, F.lit("unequal_arrays"))
     )
-    return parsed.withColumn("reason", reason).withColumn("source", F.lit(SOURCE_RESPONSES))
+    return parsed.select(F.lit(SOURCE_RESPONSES).alias("source"), *parsed.columns, reason.alias("reason"))
 
 
 def json_rows(checked: DataFrame, feed: str) -> DataFrame:
@@ -131,13 +131,10 @@ def check_series(series: DataFrame, locations: DataFrame) -> DataFrame:
         .when(unparseable, F.lit("unparseable"))
         .when(unequal, F.lit("unequal_arrays"))
     )
-    return (
-        s.withColumn("reason", reason)
-        .withColumn("source", F.lit(SOURCE_SERIES))
-        .withColumn("feed", F.lit(WEATHER_FEED))
-        .withColumn("window_start", F.lit(None).cast("date"))
-        .withColumn("window_end", F.lit(None).cast("date"))
-    )
+    return s.select(
+        F.lit(SOURCE_SERIES).alias("source"), *s.columns, F.lit(WEATHER_FEED).alias("feed"),
+        F.lit(None).cast("date").alias("window_start"), F.lit(None).cast("date").alias("window_end"),
+        reason.alias("reason"))
 
 
 def series_rows(checked: DataFrame, clock: str = "local") -> DataFrame:
@@ -164,18 +161,6 @@ def series_rows(checked: DataFrame, clock: str = "local") -> DataFrame:
     )
 
 
-def response_status(responses: DataFrame, series: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every landed response of both tables, checked, without payloads.
-
-    Replayed copies (equal ``response_id`` within a table) collapse to one row;
-    the rows are narrow, so this shuffle carries no bodies.
-    """
-    air = check_json_responses(responses, locations, AIR_FEED).select(*STATUS_COLUMNS)
-    wx = check_json_responses(responses, locations, WEATHER_FEED).select(*STATUS_COLUMNS)
-    ser = check_series(series, locations).select(*STATUS_COLUMNS)
-    return air.unionByName(wx).unionByName(ser).dropDuplicates(["source", "response_id"])
-
-
 def is_weather_for_mode() -> Column:
     """A good weather response counts for its run when its payload matches the mode.
 
