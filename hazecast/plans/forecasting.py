@@ -39,13 +39,15 @@ def newest_runs(runs: DataFrame, by: list[str]) -> DataFrame:
     return best.select(*by, F.col("_b.run_id").alias("run_id"))
 
 
-def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = SCORING_MODEL) -> DataFrame:
+def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = SCORING_MODEL,
+                     weights: dict[str, float] | None = None) -> DataFrame:
     """Forecast rows of the newest usable run per location and request date in ``[first, last]``.
 
     ``as_of`` is the request date. Each run belongs to one request date, so
-    every day is chosen and scored in the same plan.
+    every day is chosen and scored in the same plan. ``weights`` overrides the
+    newest stored version of ``model``.
     """
-    weights = latest_weights(tables.model_weights(spark, root), model)
+    weights = weights or latest_weights(tables.model_weights(spark, root), model)
     first_d, last_d = as_date(first), as_date(last)
     landing = feeds.Landing.read(spark, root, [L.FORECAST], first_d if first_d == last_d else None)
     runs = usable_forecast_runs(landing).where(
@@ -58,9 +60,10 @@ def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = S
     ).withColumn(SCORE, linear_score(weights))
 
 
-def forecast_72h(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:
+def forecast_72h(spark: SparkSession, root: str, as_of="2025-08-01",
+                 weights: dict[str, float] | None = None) -> DataFrame:
     """Each location's newest usable forecast of request date ``as_of``, scored with the ridge model."""
-    return scored_forecasts(spark, root, as_of, as_of).select(*FORECAST_COLUMNS)
+    return scored_forecasts(spark, root, as_of, as_of, weights=weights).select(*FORECAST_COLUMNS)
 
 
 def forecast_archive(spark: SparkSession, root: str, model: str = SCORING_MODEL) -> DataFrame:

@@ -34,7 +34,7 @@ def joined(spark: SparkSession, root: str, clock: str = "local", modes: list[str
     return feeds.Landing.read(spark, root, modes, window_start).joined(clock)
 
 
-def _day_before(as_of, days: int = REFRESH_DAYS_BEFORE) -> dt.date:
+def day_before(as_of, days: int = REFRESH_DAYS_BEFORE) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=days)
 
 
@@ -96,13 +96,13 @@ def backfill_history_utc_clock(spark: SparkSession, root: str, as_of="2025-07-15
 
 def refresh_history(spark: SparkSession, root: str, as_of="2025-07-17") -> DataFrame:
     """The stored history with the newest refresh runs of ``as_of`` merged in."""
-    batch = refresh_batch(joined(spark, root, modes=["refresh"], window_start=_day_before(as_of)), as_of)
+    batch = refresh_batch(joined(spark, root, modes=["refresh"], window_start=day_before(as_of)), as_of)
     return upsert(tables.history(spark, root), batch)
 
 
 def history_overlap_counts(spark: SparkSession, root: str, as_of="2025-07-17") -> DataFrame:
     """Per location: stored rows replaced, batch rows added and new hours of a refresh."""
-    hours = joined(spark, root, modes=["refresh"], window_start=_day_before(as_of))
+    hours = joined(spark, root, modes=["refresh"], window_start=day_before(as_of))
     batch = refresh_batch(hours, as_of).groupBy("city", "time").agg(
         F.count(F.lit(1)).alias("batch_n"))
     stored = tables.history(spark, root).groupBy("city", "time").agg(F.count(F.lit(1)).alias("stored_n"))
