@@ -18,7 +18,8 @@ from hazecast.schemas import AIR_VARIABLES, ALL_MEASURES, HISTORY_COLUMNS, WEATH
 from hazecast.sources import landing as L
 from hazecast.sources import tables
 
-JOIN_KEYS = ["run_id", "time"]
+RUN = "run_id"
+JOIN_KEYS = [RUN, "time"]
 JOINED_COLUMNS = (["run_id", "city", "mode", "fetched_at", "window_start", "window_end", "time"]
                   + ALL_MEASURES + ["dayofweek", "hour", "month"])
 
@@ -35,14 +36,21 @@ class Landing:
         """``modes`` and ``window_start`` restrict the landed responses at the scan.
 
         Both are pushed into the Parquet reader, so a job about one mode or one
-        request date never parses the bodies of the others. ``window_start``
-        filters JSON responses only; series carry no request date.
+        request date never parses the bodies of the others. Series carry no
+        request date, so with ``window_start`` they are reduced to the runs of
+        the remaining responses before anything is decoded.
         """
         if modes is not None:
             responses = responses.where(F.col("mode").isin(list(modes)))
             series = series.where(F.col("mode").isin(list(modes)))
         if window_start is not None:
             responses = responses.where(F.col("window_start") == F.lit(window_start))
+            # Series carry no request date: keep the series of the runs left.
+            series = series.join(responses.select(RUN).distinct(), RUN, "left_semi")
+        # One shuffle of the compact landed payloads, by run: decoding then runs
+        # on every core, and the dedups, the run status and the per-run join
+        # below all reuse this partitioning instead of shuffling decoded rows.
+        responses, series = responses.repartition(RUN), series.repartition(RUN)
         self.responses, self.series, self.locations = responses, series, locations
         self._frames: dict = {}
 
@@ -69,7 +77,7 @@ class Landing:
             cols = L.STATUS_COLUMNS
             both = (self.checked(L.AIR_FEED).select(*cols).unionByName(self.checked(L.WEATHER_FEED).select(*cols))
                     .unionByName(self.checked_series().select(*cols)))
-            return both.dropDuplicates(["source", "response_id"])
+            return both.dropDuplicates([RUN, "source", "response_id"])
         return self._get("status", build)
 
     def runs(self) -> DataFrame:
@@ -105,26 +113,22 @@ class Landing:
         on the UTC clock.
         """
         def build():
-            air = distinct_rows(self.air_rows(), JOIN_KEYS).select(
+            air = distinct_rows(self.air_rows()).select(
                 "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-            wx = distinct_rows(self.run_weather_rows(clock), JOIN_KEYS).select("run_id", "time", *WEATHER_VARIABLES)
+            wx = distinct_rows(self.run_weather_rows(clock)).select("run_id", "time", *WEATHER_VARIABLES)
             return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
         return self._get(("joined", clock), build)
 
 
-def distinct_rows(rows: DataFrame, partition_keys: list[str] | None = None) -> DataFrame:
+def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop replayed copies: one row per ``(response_id, pos)``.
 
-    With ``partition_keys`` the rows are first hash-partitioned on them, and the
-    dedup runs inside that partitioning, so a following join or aggregate on
-    the same keys needs no second shuffle.
+    The keys lead with ``run_id``, so rows already partitioned by run are
+    deduplicated in place. Columns fixed per response join the keys too, so the
+    remaining aggregate buffers are fixed-width and the dedup stays a hash
+    aggregate.
     """
-    keys = list(partition_keys or []) + ["response_id", "pos"]
-    # Columns fixed per response join the keys, so the remaining aggregate
-    # buffers are fixed-width and the dedup stays a hash aggregate.
-    keys += [c for c in ("mode", "city") if c in rows.columns and c not in keys]
-    if partition_keys:
-        rows = rows.repartition(*partition_keys)
+    keys = [RUN, "response_id", "pos"] + [c for c in ("mode", "city") if c in rows.columns]
     return rows.dropDuplicates(keys)
 
 

@@ -11,6 +11,7 @@ the diagonal of the centred system, which leaves the intercept unpenalised.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -26,26 +27,53 @@ FOREST = "RandomForest"
 BOOSTING = "GradientBoosting"
 
 
+def _merge_moments(a, b):
+    """Combine two ``(n, mean, M2)`` summaries (Chan, Golub and LeVeque's parallel update)."""
+    n_a, mean_a, m2_a = a
+    n_b, mean_b, m2_b = b
+    if n_a == 0:
+        return b
+    if n_b == 0:
+        return a
+    n = n_a + n_b
+    delta = mean_b - mean_a
+    return n, mean_a + delta * (n_b / n), m2_a + m2_b + np.outer(delta, delta) * (n_a * n_b / n)
+
+
+def _partition_moments(batches):
+    """Per partition: row count, column means and centred cross-products, from Arrow batches."""
+    total = None
+    for pdf in batches:
+        x = pdf.to_numpy(dtype=float)
+        if len(x) == 0:
+            continue
+        mean = x.mean(axis=0)
+        centred = x - mean
+        part = (len(x), mean, centred.T @ centred)
+        total = part if total is None else _merge_moments(total, part)
+    if total is not None:
+        yield pd.DataFrame({"n": [total[0]], "mean": [total[1].tolist()], "m2": [total[2].ravel().tolist()]})
+
+
 def centred_moments(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL):
-    """``(n, means, Sxx, sxy)`` of the training rows from one distributed aggregate."""
-    cols = [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
+    """``(n, ybar, means, Sxx, sxy)`` of the training rows in one distributed pass.
+
+    Each partition reduces its rows to a count, column means and centred
+    cross-products with NumPy (vectorised over Arrow batches); the partials,
+    one small row per partition, are merged on the driver with the stable
+    parallel update. Only these summaries leave the executors.
+    """
+    cols = list(features) + [label]
     k = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.covar_pop(cols[i], y).alias(f"cy{i}") for i in range(k)]
-    row = train.agg(*aggs).collect()[0]
-    n = int(row["n"])
+    typed = train.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    parts = typed.mapInPandas(_partition_moments, "n long, mean array<double>, m2 array<double>").collect()
+    total = (0, np.zeros(k + 1), np.zeros((k + 1, k + 1)))
+    for r in parts:
+        total = _merge_moments(total, (int(r["n"]), np.array(r["mean"]), np.array(r["m2"]).reshape(k + 1, k + 1)))
+    n, mean, m2 = total
     if n == 0:
         raise ValueError("no training rows")
-    means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
-    sxx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            sxx[i, j] = sxx[j, i] = row[f"c{i}_{j}"] * n
-    sxy = np.array([row[f"cy{i}"] * n for i in range(k)])
-    return n, float(row["ybar"]), means, sxx, sxy
+    return n, float(mean[k]), mean[:k], m2[:k, :k], m2[:k, k]
 
 
 def solve_linear(ybar: float, means: np.ndarray, sxx: np.ndarray, sxy: np.ndarray,

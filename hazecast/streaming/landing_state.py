@@ -112,15 +112,15 @@ class LandingState:
     def status(self, runs: DataFrame, buckets: list[int]) -> DataFrame:
         """Stored response status of the given runs, one row per response."""
         df = self._read("status", buckets)
-        return df.join(runs.select("run_id"), "run_id", "left_semi").dropDuplicates([SOURCE, "response_id"])
+        return df.join(runs.select("run_id"), "run_id", "left_semi").dropDuplicates(["run_id", SOURCE, "response_id"])
 
     def joined(self, runs: DataFrame, buckets: list[int]) -> DataFrame | None:
         """Joined hourly rows of the given runs, from both stored feeds."""
         air, wx = self._read("air", buckets), self._read("weather", buckets)
         if air is None or wx is None:
             return None
-        air = distinct_rows(air.join(runs.select("run_id"), "run_id", "left_semi"), JOIN_KEYS).select(
+        air = distinct_rows(air.join(runs.select("run_id"), "run_id", "left_semi")).select(
             "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-        wx = distinct_rows(wx.join(runs.select("run_id"), "run_id", "left_semi"), JOIN_KEYS).select(
+        wx = distinct_rows(wx.join(runs.select("run_id"), "run_id", "left_semi")).select(
             "run_id", "time", *WEATHER_VARIABLES)
         return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
