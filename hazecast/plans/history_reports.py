@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions import sqltext
 from hazecast.functions.scoring import latest_weights, linear_score
 from hazecast.operators import feeds, profile, stats
 from hazecast.schemas import ALL_MEASURES, CALENDAR, HISTORY_COLUMNS, SCORE
@@ -17,6 +18,55 @@ CORRELATED_COLUMNS = ALL_MEASURES + ["dayofweek", "hour"]
 PROFILED_COLUMNS = ALL_MEASURES + CALENDAR
 MAX_SHIFT_HOURS = 14
 
+_ALL = ", ".join(HISTORY_COLUMNS)
+
+# Reference SQL of the history reports (standard SQL, as DuckDB runs it).
+HISTORY_COVERAGE_SQL = f"""
+WITH per_key AS (SELECT city, time, count(*) AS n FROM aqi_history GROUP BY city, time),
+versions AS (SELECT city, time, count(*) AS v FROM (SELECT DISTINCT {_ALL} FROM aqi_history) GROUP BY city, time)
+SELECT city, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_hours, min(time) AS first_time,
+       max(time) AS last_time, (date_diff('hour', min(time), max(time)) + 1 - count(*))::BIGINT AS missing_hours,
+       (sum(n) - count(*))::BIGINT AS repeated_rows, count(*) FILTER (WHERE v > 1)::BIGINT AS conflicting_keys
+FROM per_key JOIN versions USING (city, time) GROUP BY city
+"""
+
+HISTORY_GAPS_SQL = """
+WITH hours AS (SELECT DISTINCT city, time FROM aqi_history),
+nxt AS (SELECT city, time, lead(time) OVER (PARTITION BY city ORDER BY time) AS next_time FROM hours)
+SELECT city, time + INTERVAL 1 HOUR AS gap_start, next_time - INTERVAL 1 HOUR AS gap_end,
+       (date_diff('hour', time, next_time) - 1)::BIGINT AS hours
+FROM nxt WHERE date_diff('hour', time, next_time) > 1
+"""
+
+HISTORY_DUPLICATE_KEYS_SQL = f"""
+WITH k AS (SELECT city, time, count(*) AS rows, min(us_aqi) AS us_aqi_min, max(us_aqi) AS us_aqi_max
+           FROM aqi_history GROUP BY city, time HAVING count(*) > 1),
+v AS (SELECT city, time, count(*) AS versions FROM (SELECT DISTINCT {_ALL} FROM aqi_history) GROUP BY city, time)
+SELECT city, time, rows::BIGINT AS rows, versions::BIGINT AS versions, us_aqi_min, us_aqi_max
+FROM k JOIN v USING (city, time)
+"""
+
+HISTORY_BAND_HOURS_SQL = f"""
+SELECT city, month, {sqltext.band_case("us_aqi")} AS aqi_level, count(*)::BIGINT AS hours
+FROM aqi_history GROUP BY ALL
+"""
+
+CITY_FEATURE_TREND_SQL = f"""
+WITH chosen AS (
+  SELECT h.time, {", ".join(f"CAST(h.{c} AS DOUBLE) AS {c}" for c in ALL_MEASURES + CALENDAR)}
+  FROM aqi_history h JOIN locations l ON h.city = l.city_code WHERE l.name = 'Tavrishan')
+SELECT time, feature, value FROM (UNPIVOT chosen ON {", ".join(ALL_MEASURES + CALENDAR)} INTO NAME feature VALUE value)
+"""
+
+SCORE_HISTORY_SQL = f"""
+WITH latest AS (SELECT max(version) AS version FROM model_weights WHERE model = 'RidgeRegression'),
+p AS (SELECT {sqltext.weight_columns()} FROM model_weights JOIN latest USING (version)
+      WHERE model = 'RidgeRegression')
+SELECT {", ".join(f"h.{c}" for c in HISTORY_COLUMNS)}, {sqltext.linear_score("h")} AS predicted_us_aqi,
+       h.us_aqi - ({sqltext.linear_score("h")}) AS residual
+FROM aqi_history h, p
+"""
+
 
 def history_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per location: extent, missing hours and repeated or conflicting keys."""

@@ -20,6 +20,29 @@ from hazecast.schemas import AIR_VARIABLES, WEATHER_VARIABLES
 ROW_META = ["response_id", "run_id", "city", "mode", "fetched_at", "time"]
 MAX_PLAN_ROWS = 1000
 
+# Reference SQL of the request plan for as-of date 2025-08-01 (as DuckDB runs it).
+REQUEST_PLAN_SQL = """
+SELECT l.city_code AS city, l.name, l.lat, l.lon, l.tz, p.feed, p.mode, p.payload, p.variables,
+       CAST(DATE '2025-08-01' - p.days_before AS DATE) AS start_date,
+       CAST(DATE '2025-08-01' + p.days_after AS DATE) AS end_date
+FROM locations l CROSS JOIN feed_plan p
+"""
+
+_AIR_ARRAYS = ", ".join(f"CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[]) AS {v}" for v in AIR_VARIABLES)
+
+# Reference SQL of the decoded air rows: good responses only, one row per index.
+AIR_PAYLOAD_ROWS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM responses WHERE feed = 'air_quality' AND status = 200 AND json_valid(body)),
+a AS (SELECT r.response_id, r.run_id, l.city_code AS city, r.mode, r.fetched_at,
+             CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t, {_AIR_ARRAYS}
+      FROM r JOIN locations l ON r.name = l.name),
+good AS (SELECT * FROM a WHERE t IS NOT NULL AND {" AND ".join(f"{v} IS NOT NULL AND len({v}) = len(t)"
+                                                                for v in AIR_VARIABLES)})
+SELECT response_id, run_id, city, mode, fetched_at, strptime(t[i], '%Y-%m-%dT%H:%M') AS time,
+       {", ".join(f"{v}[i] AS {v}" for v in AIR_VARIABLES)}
+FROM good, generate_series(1, len(good.t)) AS g(i)
+"""
+
 
 def request_plan(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:
     """Every feed request each location needs on local date ``as_of``.

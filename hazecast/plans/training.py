@@ -7,17 +7,73 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions import sqltext
 from hazecast.functions.scoring import INTERCEPT, collect_linear_models, linear_score
 from hazecast.operators import models
 from hazecast.operators.split import ordered_split as split_rows
 from hazecast.operators.split import split_sizes as count_splits
-from hazecast.schemas import FEATURES
+from hazecast.schemas import FEATURES, HISTORY_COLUMNS
 from hazecast.session import shared_dir
 from hazecast.sources import tables
 
 RIDGE_ALPHA = 1.0
 PREDICTION_KEYS = ["model", "version", "test_index", "city", "time", "actual", "predicted"]
 
+# Reference SQL of the split and the stored-model evaluation (as DuckDB runs it).
+_SPLIT_BASE = f"""
+WITH c AS (SELECT * FROM aqi_history WHERE {sqltext.complete_history()}),
+n AS (SELECT count(*) AS n, (count(*) * 4) // 5 AS cut FROM c),
+o AS (SELECT row_number() OVER (ORDER BY {sqltext.split_order()}) - 1 AS row_index, c.* FROM c)
+"""
+
+ORDERED_SPLIT_SQL = _SPLIT_BASE + f"""
+SELECT row_index::BIGINT AS row_index, CASE WHEN row_index < cut THEN 'train' ELSE 'test' END AS split,
+       CASE WHEN row_index < cut THEN NULL ELSE row_index - cut END::BIGINT AS test_index,
+       {", ".join(HISTORY_COLUMNS)}
+FROM o, n
+"""
+
+SPLIT_SIZES_SQL = """
+WITH c AS (SELECT * FROM aqi_history WHERE {complete}),
+n AS (SELECT count(*) AS n, (count(*) * 4) // 5 AS cut FROM c)
+SELECT 'train' AS split, cut::BIGINT AS rows FROM n UNION ALL SELECT 'test' AS split, (n - cut)::BIGINT FROM n
+""".format(complete=sqltext.complete_history())
+
+_STORED_PREDICTIONS = _SPLIT_BASE + f""",
+t AS (SELECT o.*, row_index - cut AS test_index FROM o, n WHERE row_index >= cut),
+p AS (SELECT model, version, {sqltext.weight_columns()} FROM model_weights GROUP BY model, version),
+pred AS (SELECT p.model, p.version, t.test_index::BIGINT AS test_index, t.city, t.time, t.us_aqi AS actual,
+                {sqltext.linear_score("t")} AS predicted
+         FROM t CROSS JOIN p)
+"""
+
+HOLDOUT_COMPARISON_SQL = _STORED_PREDICTIONS + """
+SELECT model, version, test_index, city, time, actual, predicted FROM pred
+"""
+
+
+def _metrics_sql(by: str) -> str:
+    return f"""
+, m AS (SELECT {by}, count(*) AS n, avg(abs(actual - predicted)) AS mae,
+               sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse,
+               sum((actual - predicted) * (actual - predicted)) AS sse, var_pop(actual) * count(*) AS sst
+        FROM pred GROUP BY {by})
+"""
+
+
+STORED_MODEL_LEADERBOARD_SQL = _STORED_PREDICTIONS + _metrics_sql("model, version") + """
+SELECT v.model, v.version, coalesce(n, 0)::BIGINT AS n, mae, rmse,
+       CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 WHEN sse IS NOT NULL THEN 0.0 END AS r2,
+       (row_number() OVER (ORDER BY rmse ASC NULLS LAST, v.model, v.version))::INTEGER AS rank
+FROM (SELECT DISTINCT model, version FROM model_weights) v LEFT JOIN m USING (model, version)
+"""
+
+STORED_MODEL_CITY_ERRORS_SQL = _STORED_PREDICTIONS + _metrics_sql("model, version, city") + """
+SELECT model, version, city, n::BIGINT AS n, mae, rmse,
+       CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM m
+"""
+
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
     return split_rows(tables.history(spark, root))
@@ -93,9 +149,9 @@ def stored_predictions(split: DataFrame, model_weights: DataFrame) -> DataFrame:
         for (m, v), w in sorted(collect_linear_models(model_weights).items())
     ]
     if not entries:
-        return test.select(F.lit(None).cast("string").alias("model"), F.lit(None).cast("int").alias("version"),
-                           "test_index", "city", "time", F.col("us_aqi").alias("actual"),
-                           F.lit(None).cast("double").alias("predicted")).limit(0)
+        return test.where(F.lit(False)).select(
+            F.lit(None).cast("string").alias("model"), F.lit(None).cast("int").alias("version"), "test_index",
+            "city", "time", F.col("us_aqi").alias("actual"), F.lit(None).cast("double").alias("predicted"))
     return test.select("test_index", "city", "time", F.col("us_aqi").alias("actual"),
                        F.inline(F.array(*entries))).select(*PREDICTION_KEYS)
 
