@@ -9,6 +9,7 @@ from hazecast.functions.scoring import latest_weights, linear_score
 from hazecast.functions.timecols import as_date, in_date_columns
 from hazecast.operators import feeds, report, stats
 from hazecast.operators.profile import long_form
+from hazecast.plans.history_build import newest_landed
 from hazecast.schemas import CALENDAR, FORECAST_COLUMNS, MEASURES, SCORE
 from hazecast.sources import landing as L
 from hazecast.sources import tables
@@ -162,3 +163,27 @@ def archive_forecasts(spark: SparkSession, archive: DataFrame, path: str) -> int
         archive.write.mode("append").partitionBy("as_of").parquet(path)
     return n
 
+
+
+def forecast_skill(spark: SparkSession, root: str, model: str = SCORING_MODEL) -> DataFrame:
+    """How good the scored forecasts were, per location and lead day.
+
+    Every usable forecast run's score for an hour is compared with the newest
+    landed AQI for that location-hour from backfill and refresh runs (the value
+    the history keeps). Lead day 0 is the request date. Returns ``city``,
+    ``lead_day``, ``n``, ``mae``, ``rmse`` and ``bias`` (mean of score minus
+    observed). Hours without an observation or a score do not count.
+    """
+    weights = latest_weights(tables.model_weights(spark, root), model)
+    landing = feeds.Landing.read(spark, root)
+    scored = (landing.joined().where((F.col("mode") == L.FORECAST)
+                                     & in_date_columns(F.col("time"), F.col("window_start"), F.col("window_end")))
+              .select("city", "time", "window_start", linear_score(weights).alias("score")))
+    observed = newest_landed(landing.joined()).select("city", "time", F.col("us_aqi").alias("observed"))
+    pairs = scored.join(observed, ["city", "time"]).where(F.col("score").isNotNull())
+    err = F.col("score") - F.col("observed")
+    return (pairs.withColumn("lead_day", F.datediff(F.to_date("time"), F.col("window_start")))
+            .groupBy("city", "lead_day")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(err).alias("bias"))
+            .select("city", F.col("lead_day").cast("int"), F.col("n").cast("long"), "mae", "rmse", "bias"))
