@@ -95,6 +95,14 @@ HISTORY_SCHEMA = T.StructType(
     + [T.StructField("city", T.LongType())]
 )
 
+# The published forecast: inputs beside the unrounded score.
+FORECAST_SCHEMA = T.StructType(
+    [T.StructField("time", T.TimestampNTZType())]
+    + [T.StructField(c, T.DoubleType()) for c in MEASURES]
+    + [T.StructField(c, T.IntegerType()) for c in CALENDAR]
+    + [T.StructField("city", T.LongType()), T.StructField(SCORE, T.DoubleType())]
+)
+
 MODEL_WEIGHTS_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
