@@ -26,6 +26,7 @@ from hazecast.sources import sinks, tables
 BACKFILL_DAYS_BEFORE, BACKFILL_DAYS_AFTER = 82, 1
 REFRESH_DAYS_BEFORE, REFRESH_DAYS_AFTER = 1, 1
 WINNER_ORDER = ["fetched_at", "run_id"]
+QUARANTINE_COLUMNS = ["source", "response_id", "run_id", "name", "feed", "mode", "fetched_at", "status", "reason"]
 VALUE_COLUMNS = ALL_MEASURES + CALENDAR
 
 
@@ -146,16 +147,36 @@ def backfill_then_refresh_days(spark: SparkSession, root: str, first="2025-07-15
 
 # -- jobs that write ---------------------------------------------------------
 
+def quarantine_job(spark: SparkSession, landing: feeds.Landing, path: str) -> int:
+    """Append the landing's unusable responses not yet in the quarantine table at ``path``.
+
+    Returns the number appended; running it again appends nothing.
+    """
+    bad = landing.status().where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    if sinks.table_exists(spark, path):
+        bad = bad.join(spark.read.parquet(path).select("source", "response_id"), ["source", "response_id"],
+                       "left_anti")
+    bad = bad.checkpoint(eager=True)
+    n = bad.count()
+    if n:
+        bad.write.mode("append").parquet(path)
+    return n
+
+
 def backfill_job(spark: SparkSession, responses: DataFrame, series: DataFrame, locations: DataFrame,
-                 history_path: str, as_of) -> int:
+                 history_path: str, as_of, quarantine_path: str | None = None) -> int:
     """Replace the stored history with the backfill of ``as_of``; returns the rows written.
 
+    Unusable responses go to the quarantine table first, when one is given.
     If no run is usable the stored history is left as it was and 0 is returned.
     The rebuilt rows are checkpointed first, so the replacement never reads the
     path it overwrites.
     """
     shared_dir(spark)
-    rows = backfill_rows(feeds.joined_feed_hours(responses, series, locations), as_of).checkpoint(eager=True)
+    landing = feeds.Landing(responses, series, locations, ["backfill"])
+    if quarantine_path:
+        quarantine_job(spark, landing, quarantine_path)
+    rows = backfill_rows(landing.joined(), as_of).checkpoint(eager=True)
     n = rows.count()
     if n == 0:
         return 0
@@ -164,14 +185,32 @@ def backfill_job(spark: SparkSession, responses: DataFrame, series: DataFrame, l
 
 
 def refresh_job(spark: SparkSession, responses: DataFrame, series: DataFrame, locations: DataFrame,
-                history_path: str, as_of) -> int:
+                history_path: str, as_of, quarantine_path: str | None = None) -> int:
     """Merge the refresh batch of ``as_of`` into the history; rewrites only touched dates.
 
-    Returns the batch size; an empty batch writes nothing. Running it again
-    gives the same history, since the batch replaces its own keys.
+    Unusable responses of the date go to the quarantine table first, when one
+    is given. Returns the batch size; an empty batch writes nothing. Running it
+    again gives the same history, since the batch replaces its own keys.
+    """
+    shared_dir(spark)
+    landing = feeds.Landing(responses, series, locations, ["refresh"], day_before(as_of))
+    if quarantine_path:
+        quarantine_job(spark, landing, quarantine_path)
+    return apply_batch(spark, refresh_batch(landing.joined(), as_of), history_path)
+
+
+def backfill_utc_clock_job(spark: SparkSession, responses: DataFrame, series: DataFrame, locations: DataFrame,
+                           path: str, as_of, history_path: str | None = None) -> int:
+    """Write the history as older runs built it (UTC weather clock) to its own table.
+
+    Refuses to write over ``history_path``, the current history. Returns the
+    rows written.
     """
-    batch = refresh_batch(feeds.joined_feed_hours(responses, series, locations), as_of)
-    return apply_batch(spark, batch, history_path)
+    if history_path is not None and path.rstrip("/") == history_path.rstrip("/"):
+        raise ValueError("the UTC-clock rebuild must not overwrite the current history")
+    rows = backfill_rows(feeds.Landing(responses, series, locations, ["backfill"]).joined("utc"), as_of)
+    sinks.replace_history(rows, path)
+    return sinks.read_history(spark, path).count()
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> int:

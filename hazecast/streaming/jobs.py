@@ -221,11 +221,13 @@ def stream_history_upsert(spark: SparkSession, landing: dict, locations: DataFra
     """Process newly landed files into the history under ``work``; the history so far.
 
     ``landing`` maps ``responses`` and ``weather_series`` to their landing
-    folders. ``history`` seeds the table on the first run only.
+    folders. ``history`` seeds the table on the first run only. Unusable
+    responses are quarantined in ``<work>/quarantine`` on the way.
     """
     handler = HistoryUpsert(spark, f"{work}/history")
     handler.start_from(history)
-    _run(spark, landing, locations, work, [handler], max_files_per_trigger)
+    quarantine = QuarantineAppend(spark, f"{work}/quarantine")
+    _run(spark, landing, locations, work, [handler, quarantine], max_files_per_trigger)
     return handler.result()
 
 

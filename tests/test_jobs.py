@@ -40,15 +40,18 @@ def test_refresh_job_rewrites_only_touched_dates_and_is_repeatable(spark, folder
     sinks.replace_history(tables.history(spark, folder), path)
     before = _files(path)
     args = (tables.responses(spark, folder), tables.weather_series(spark, folder), tables.locations(spark, folder))
-    n = history_build.refresh_job(spark, *args, path, "2025-07-17")
+    n = history_build.refresh_job(spark, *args, path, "2025-07-17", quarantine_path=f"{scratch}/quarantine")
     assert n > 0
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantined.count() == quarantined.select("source", "response_id").distinct().count()
     expected = _rows(history_build.refresh_history(spark, folder, "2025-07-17"))
     assert _rows(sinks.read_history(spark, path)) == expected
     after = _files(path)
     untouched = [p for p in before if "date=2025-07-16" not in p and "date=2025-07-17" not in p]
     assert untouched and all(after.get(p) == before[p] for p in untouched)
-    history_build.refresh_job(spark, *args, path, "2025-07-17")
+    history_build.refresh_job(spark, *args, path, "2025-07-17", quarantine_path=f"{scratch}/quarantine")
     assert _rows(sinks.read_history(spark, path)) == expected
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == quarantined.count()
 
 
 def test_refresh_and_backfill_jobs_with_nothing_usable_write_nothing(spark, folder, scratch):
@@ -60,6 +63,8 @@ def test_refresh_and_backfill_jobs_with_nothing_usable_write_nothing(spark, fold
     assert history_build.refresh_job(spark, *args, path, "2025-07-17") == 0
     assert history_build.backfill_job(spark, *args, path, "2025-07-15") == 0
     assert _rows(sinks.read_history(spark, path)) == before
+    with pytest.raises(ValueError):
+        history_build.backfill_utc_clock_job(spark, *args, path, "2025-07-15", history_path=path)
 
 
 def test_day_replay_equals_a_fold_and_resumes(spark, folder, scratch):
