@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.scoring import INTERCEPT, linear_score
+from hazecast.functions.scoring import INTERCEPT, latest_weights, linear_score
 from hazecast.schemas import FEATURES, LABEL
 
 LINEAR = "LinearRegression"
@@ -100,6 +100,19 @@ def weights_frame(spark: SparkSession, weights: dict[str, float], features: list
     return spark.createDataFrame(rows, "term string, weight double")
 
 
+def save_linear(spark: SparkSession, weights: dict[str, float], path: str, name: str, version: int = 1) -> None:
+    """Store a linear model as a weights table in the layout of the stored models, overwriting."""
+    rows = [(name, version, t, float(weights[t])) for t in [INTERCEPT] + [f for f in weights if f != INTERCEPT]]
+    (spark.createDataFrame(rows, "model string, version int, feature string, weight double")
+     .write.mode("overwrite").parquet(path))
+
+
+def load_linear(spark: SparkSession, path: str) -> dict[str, float]:
+    """A linear model saved by ``save_linear``: ``{term: weight}``."""
+    table = spark.read.parquet(path)
+    return latest_weights(table, table.select("model").first()["model"])
+
+
 def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions.scoring import latest_weights
 from hazecast.operators import report
 from hazecast.operators.feeds import Landing
-from hazecast.operators.models import RIDGE
+from hazecast.operators.models import RIDGE, load_linear
 from hazecast.plans import forecasting, history_build, training
 from hazecast.session import shared_dir
 from hazecast.sources import sinks, tables
@@ -41,8 +41,7 @@ def run_cycle(spark: SparkSession, root: str, work: str, as_of, retrain: bool =
         board = training.compare_models(spark, sinks.read_history(spark, history_path), models_path)
         board.write.mode("overwrite").parquet(f"{work}/leaderboard")
         summary.append(("retrain", models_path, spark.read.parquet(f"{work}/leaderboard").count()))
-        ridge = spark.read.parquet(f"{models_path}/{RIDGE}").collect()
-        weights = {r["feature"]: r["weight"] for r in ridge}
+        weights = load_linear(spark, f"{models_path}/{RIDGE}")
     else:
         weights = latest_weights(tables.model_weights(spark, root), RIDGE)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import sqltext
-from hazecast.functions.scoring import INTERCEPT, collect_linear_models, linear_score
+from hazecast.functions.scoring import collect_linear_models, linear_score
 from hazecast.operators import models
 from hazecast.operators.split import ordered_split as split_rows
 from hazecast.operators.split import split_sizes as count_splits
@@ -191,9 +191,7 @@ def compare_models(spark: SparkSession, history: DataFrame, save_to: str, alpha:
     test = split.where(F.col("split") == "test").select("test_index", "city", "time", "us_aqi", *FEATURES)
     linear = {models.LINEAR: models.fit_linear(train, 0.0), models.RIDGE: models.fit_linear(train, alpha)}
     for name, w in linear.items():
-        rows = [(name, 1, t, float(w[t])) for t in [INTERCEPT] + FEATURES]
-        (spark.createDataFrame(rows, "model string, version int, feature string, weight double")
-         .write.mode("overwrite").parquet(f"{save_to}/{name}"))
+        models.save_linear(spark, w, f"{save_to}/{name}", name)
     forest = models.fit_forest(train)
     forest.write().overwrite().save(f"{save_to}/{models.FOREST}")
     boosting = models.fit_boosting(train)

@@ -39,6 +39,30 @@ def read_history(spark: SparkSession, path: str, dates: list | None = None, extr
     return df.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], *(extra or []))
 
 
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A history exchanged as CSV (header, ``time`` as ``yyyy-MM-dd HH:mm:ss``); a missing file reads as empty."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return (spark.read.schema(HISTORY_SCHEMA).option("header", True).option("mode", "FAILFAST")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def write_history_csv(df: DataFrame, path: str) -> None:
+    """Replace a history exchanged as CSV: header, ``time`` first, rows by city then time."""
+    (df.select(*HISTORY_COLUMNS).orderBy("city", "time").write.mode("overwrite").option("header", True)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except Exception as err:  # a missing path is reported as an analysis error
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
 def write_forecast_csv(df: DataFrame, path: str) -> None:
     """Replace the published forecast: CSV with a header, ordered by city then time.
 

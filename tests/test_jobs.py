@@ -122,3 +122,16 @@ def test_tree_models_reload_and_score_the_same(spark, scratch):
     mse = sum((r[2] - p) ** 2 for r, p in zip(rows, p1)) / len(rows)
     assert mse < mse_mean
 
+
+
+def test_history_csv_round_trip_and_missing_file(spark, folder, scratch):
+    assert sinks.read_history_csv(spark, f"{scratch}/nothing_here").count() == 0
+    stored = tables.history(spark, folder)
+    sinks.write_history_csv(stored, f"{scratch}/history.csv")
+    assert _rows(sinks.read_history_csv(spark, f"{scratch}/history.csv")) == _rows(stored)
+
+
+def test_linear_model_save_and_load(spark, scratch):
+    weights = {"intercept": 1.5, **{f: 0.1 * i for i, f in enumerate(models.FEATURES)}}
+    models.save_linear(spark, weights, f"{scratch}/ridge", "RidgeRegression")
+    assert models.load_linear(spark, f"{scratch}/ridge") == pytest.approx(weights)
