@@ -48,9 +48,12 @@ class Landing:
             # Series carry no request date: keep the series of the runs left.
             series = series.join(responses.select(RUN).distinct(), RUN, "left_semi")
         # One shuffle of the compact landed payloads, by run: decoding then runs
-        # on every core, and the dedups, the run status and the per-run join
-        # below all reuse this partitioning instead of shuffling decoded rows.
-        responses, series = responses.repartition(RUN), series.repartition(RUN)
+        # on every core, and the replay removal, the run status and the per-run
+        # join below all reuse this partitioning instead of shuffling decoded
+        # rows. Replayed copies are identical rows, so they are dropped here,
+        # once per response rather than once per decoded hour.
+        responses = responses.repartition(RUN).dropDuplicates([RUN, "response_id"])
+        series = series.repartition(RUN).dropDuplicates([RUN, "response_id"])
         self.responses, self.series, self.locations = responses, series, locations
         self._frames: dict = {}
 
@@ -85,15 +88,15 @@ class Landing:
         return self._get("runs", lambda: L.run_status(self.status()))
 
     def air_rows(self) -> DataFrame:
-        """Hourly rows of every good air-quality response (replays not yet removed)."""
+        """Hourly rows of every good air-quality response, one per response and index."""
         return self._get("air_rows", lambda: L.json_rows(self.checked(L.AIR_FEED), L.AIR_FEED))
 
     def weather_json_rows(self) -> DataFrame:
-        """Hourly rows of every good JSON weather response (replays not yet removed)."""
+        """Hourly rows of every good JSON weather response, one per response and index."""
         return self._get("wx_rows", lambda: L.json_rows(self.checked(L.WEATHER_FEED), L.WEATHER_FEED))
 
     def series_rows(self, clock: str = "local") -> DataFrame:
-        """Hourly rows of every good weather series (replays not yet removed)."""
+        """Hourly rows of every good weather series, one per series and step."""
         return self._get(("series_rows", clock), lambda: L.series_rows(self.checked_series(), clock))
 
     def run_weather_rows(self, clock: str = "local") -> DataFrame:
@@ -113,15 +116,15 @@ class Landing:
         on the UTC clock.
         """
         def build():
-            air = distinct_rows(self.air_rows()).select(
+            air = self.air_rows().select(
                 "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-            wx = distinct_rows(self.run_weather_rows(clock)).select("run_id", "time", *WEATHER_VARIABLES)
+            wx = self.run_weather_rows(clock).select("run_id", "time", *WEATHER_VARIABLES)
             return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
         return self._get(("joined", clock), build)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop replayed copies: one row per ``(response_id, pos)``.
+    """Drop repeated decoded rows (from stores appended more than once): one row per ``(response_id, pos)``.
 
     The keys lead with ``run_id``, so rows already partitioned by run are
     deduplicated in place. Columns fixed per response join the keys too, so the
@@ -170,8 +173,8 @@ def history_rows(joined: DataFrame) -> DataFrame:
 def join_coverage(landing: Landing) -> DataFrame:
     """Per usable run: hours per feed, hours surviving the join, complete hours."""
     runs = landing.runs().where("usable").select("run_id", "city", "mode")
-    air = distinct_rows(landing.air_rows()).groupBy("run_id").agg(F.count(F.lit(1)).alias("air_hours"))
-    wx = distinct_rows(landing.run_weather_rows()).groupBy("run_id").agg(F.count(F.lit(1)).alias("weather_hours"))
+    air = landing.air_rows().groupBy("run_id").agg(F.count(F.lit(1)).alias("air_hours"))
+    wx = landing.run_weather_rows().groupBy("run_id").agg(F.count(F.lit(1)).alias("weather_hours"))
     ok = F.lit(True)
     for c in ALL_MEASURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -186,7 +189,7 @@ def join_coverage(landing: Landing) -> DataFrame:
 
 def aqi_revisions(landing: Landing) -> DataFrame:
     """How the provider's AQI for each location-hour changed across landed responses."""
-    rows = distinct_rows(landing.air_rows()).where(F.col("us_aqi").isNotNull())
+    rows = landing.air_rows().where(F.col("us_aqi").isNotNull())
     first = F.min(F.struct("fetched_at", (-F.col("response_id")).alias("neg_id"), "us_aqi"))
     last = F.max(F.struct("fetched_at", "response_id", "us_aqi"))
     agg = rows.groupBy("city", "time").agg(

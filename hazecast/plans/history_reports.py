@@ -126,7 +126,7 @@ def history_clock_shift(spark: SparkSession, root: str, max_shift: int = MAX_SHI
     an equi-join on the shifted hour, so work grows with 2 * max_shift + 1
     times the distinct stored hours, never with pairs of rows.
     """
-    series = feeds.distinct_rows(feeds.Landing.read(spark, root).series_rows())
+    series = feeds.Landing.read(spark, root).series_rows()
     reference = feeds.newest_per_key(
         series.where(F.col("temperature_2m").isNotNull()), ["city", "time"], ["fetched_at", "response_id"],
         ["temperature_2m"]).select("city", F.col("time").alias("ref_time"), F.col("temperature_2m").alias("ref"))

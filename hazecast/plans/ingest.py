@@ -80,20 +80,17 @@ def feed_plan_entries(plan: DataFrame, limit: int = MAX_PLAN_ROWS) -> list:
 
 def air_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good landed air-quality response and hour, tagged with its city."""
-    rows = Landing.read(spark, root).air_rows()
-    return feeds.distinct_rows(rows).select(*ROW_META, *AIR_VARIABLES)
+    return Landing.read(spark, root).air_rows().select(*ROW_META, *AIR_VARIABLES)
 
 
 def weather_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good landed JSON weather response and hour, tagged with its city."""
-    rows = Landing.read(spark, root).weather_json_rows()
-    return feeds.distinct_rows(rows).select(*ROW_META, *WEATHER_VARIABLES)
+    return Landing.read(spark, root).weather_json_rows().select(*ROW_META, *WEATHER_VARIABLES)
 
 
 def weather_series_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good decoded weather series and step, on the location's wall clock."""
-    rows = Landing.read(spark, root).series_rows()
-    return feeds.distinct_rows(rows).select(*ROW_META, *WEATHER_VARIABLES)
+    return Landing.read(spark, root).series_rows().select(*ROW_META, *WEATHER_VARIABLES)
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:

@@ -137,6 +137,17 @@ def check_series(series: DataFrame, locations: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def steady_local_clock(instant: Column) -> Column:
+    """Local wall clock of a series step: its UTC clock plus the series' offset.
+
+    Exact when the offset is the same at both ends of the series; otherwise
+    (a daylight-saving change inside the series) each step is converted.
+    """
+    steady = utc_wall_clock(instant + F.col("_offset"))
+    return F.when(F.col("_offset") == F.col("_offset_end"), steady).otherwise(
+        local_wall_clock(instant, F.col("tz")))
+
+
 def series_rows(checked: DataFrame, clock: str = "local") -> DataFrame:
     """Expand good checked series into one row per step.
 
@@ -146,12 +157,24 @@ def series_rows(checked: DataFrame, clock: str = "local") -> DataFrame:
     measurements become null.
     """
     good = checked.where(F.col("reason").isNull())
+    if clock == "local":
+        # The zone's offset at the series' first and last instant: when they
+        # agree, every step has that offset and needs no zone lookup of its own.
+        last = F.col("end_epoch") - F.col("interval_s")
+        good = good.select(
+            "*",
+            F.timestamp_diff("SECOND", utc_wall_clock(F.col("start_epoch")),
+                             local_wall_clock(F.col("start_epoch"), F.col("tz"))).alias("_offset"),
+            F.timestamp_diff("SECOND", utc_wall_clock(last), local_wall_clock(last, F.col("tz"))).alias("_offset_end"),
+        )
+    else:
+        good = good.select("*", F.lit(0).cast("long").alias("_offset"), F.lit(0).cast("long").alias("_offset_end"))
     exploded = good.select(
         "response_id", "run_id", "city", "tz", "mode", "fetched_at", "start_epoch", "interval_s", "variables",
-        F.posexplode(F.col("variables")[0]).alias("pos", "_first"),
+        "_offset", "_offset_end", F.posexplode(F.col("variables")[0]).alias("pos", "_first"),
     )
     instant = F.col("start_epoch") + F.col("pos") * F.col("interval_s")
-    time = local_wall_clock(instant, F.col("tz")) if clock == "local" else utc_wall_clock(instant)
+    time = steady_local_clock(instant) if clock == "local" else utc_wall_clock(instant)
     values = [F.nanvl(F.col("variables")[k][F.col("pos")], F.lit(None).cast("double")).alias(v)
               for k, v in enumerate(WEATHER_VARIABLES)]
     return exploded.select(

@@ -113,3 +113,13 @@ def test_utc_clock_loses_shifted_hours(spark):
     # Local 00:00 gets series element 5 (UTC 00:00), which is the weather of local 05:00.
     assert first["time"] == D0
     assert first["temperature_2m"] == 1.0 + 5 / 100
+
+
+def test_series_across_a_daylight_saving_change_uses_each_steps_offset(spark):
+    # New York moves from UTC-5 to UTC-4 at 2025-03-09 07:00 UTC (02:00 local becomes 03:00).
+    start = H.epoch(dt.datetime(2025, 3, 9, 5))
+    locs = H.locations(spark, [(0, "Eastside", 40.0, -74.0, "America/New_York")])
+    ser = H.series(spark, [H.series_row(1, 1, "Eastside", "refresh", FETCH, start, start + 4 * 3600, 3600,
+                                        _series_values(4))])
+    rows = Landing(H.responses(spark, []), ser, locs).series_rows().orderBy("pos").collect()
+    assert [r["time"] for r in rows] == [dt.datetime(2025, 3, 9, h) for h in (0, 1, 3, 4)]
