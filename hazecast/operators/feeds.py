@@ -52,8 +52,11 @@ class Landing:
         # join below all reuse this partitioning instead of shuffling decoded
         # rows. Replayed copies are identical rows, so they are dropped here,
         # once per response rather than once per decoded hour.
-        responses = responses.repartition(RUN).dropDuplicates([RUN, "response_id"])
-        series = series.repartition(RUN).dropDuplicates([RUN, "response_id"])
+        # The partition count is explicit and the same on both sides, so
+        # adaptive execution leaves them aligned for the per-run union below.
+        n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        responses = responses.repartition(n, RUN).dropDuplicates([RUN, "response_id"])
+        series = series.repartition(n, RUN).dropDuplicates([RUN, "response_id"])
         self.responses, self.series, self.locations = responses, series, locations
         self._frames: dict = {}
 
@@ -111,15 +114,31 @@ class Landing:
         """Air rows joined with their run's weather rows on the exact local hour.
 
         Only runs whose two feeds both decoded have rows on both sides, so the
-        inner join keeps exactly the usable runs that delivered hours. Nulls
-        are kept. ``clock='utc'`` reproduces older runs that put series weather
-        on the UTC clock.
+        result keeps exactly the usable runs that delivered hours. Nulls are
+        kept. ``clock='utc'`` reproduces older runs that put series weather on
+        the UTC clock.
+
+        The join is an aggregation per ``(run_id, time)`` over both sides'
+        rows, which runs inside the by-run partitioning of the payloads (an
+        aggregate accepts a partitioning on a subset of its keys), so decoded
+        hours are never shuffled for it. Each air row pairs with each weather
+        row of its run-hour, as an inner join would; a run-hour holds one row
+        per feed, so the groups stay tiny.
         """
         def build():
-            air = self.air_rows().select(
-                "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-            wx = self.run_weather_rows(clock).select("run_id", "time", *WEATHER_VARIABLES)
-            return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)
+            air_cols = ["city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES]
+            air = self.air_rows().where(F.col("time").isNotNull()).select(
+                RUN, "time", F.struct(*air_cols).alias("a"), F.lit(None).alias("w"))
+            wx = self.run_weather_rows(clock).where(F.col("time").isNotNull()).select(
+                RUN, "time", F.lit(None).alias("a"), F.struct(*WEATHER_VARIABLES).alias("w"))
+            wx = wx.select(RUN, "time", F.col("a").cast(air.schema["a"].dataType).alias("a"), "w")
+            air = air.select(RUN, "time", "a", F.col("w").cast(wx.schema["w"].dataType).alias("w"))
+            hours = air.unionByName(wx).groupBy(RUN, "time").agg(
+                F.collect_list("a").alias("air"), F.collect_list("w").alias("weather"))
+            pairs = hours.select(RUN, "time", F.explode("air").alias("a"), "weather").select(
+                RUN, "time", "a", F.explode("weather").alias("w"))
+            flat = pairs.select(RUN, "time", "a.*", "w.*")
+            return with_calendar(flat).select(*JOINED_COLUMNS)
         return self._get(("joined", clock), build)
 
 

@@ -14,10 +14,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     ``TIMESTAMP_NTZ`` and must never shift with the machine's zone. Adaptive
     execution re-plans joins and coalesces partitions at run time, and splits
     skewed join partitions (one location can be polled far more often than the
-    others). Joins may reuse a partitioning on a subset of their keys: the
-    feed join on ``(run_id, time)`` then runs on the by-run partitioning of
-    the landed payloads instead of shuffling the decoded hours again; a run
-    is one fetch of one location, so that partitioning cannot be skewed.
+    others).
     """
     return (
         SparkSession.builder.master(master)
@@ -27,7 +24,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
