@@ -44,6 +44,70 @@ FROM good, generate_series(1, len(good.t)) AS g(i)
 """
 
 
+def _json_checks(feed: str, variables: list[str]) -> str:
+    arrays = ", ".join(f"TRY_CAST(json_extract(b, '$.hourly.{v}') AS DOUBLE[]) AS {v}" for v in variables)
+    missing = " OR ".join(["t IS NULL"] + [f"{v} IS NULL" for v in variables])
+    unequal = " OR ".join(f"len({v}) <> len(t)" for v in variables)
+    return f"""
+SELECT 'responses' AS source, response_id, run_id, name, feed, mode, fetched_at, status, landed_at,
+       window_start, city,
+       CASE WHEN status <> 200 THEN 'status' WHEN city IS NULL THEN 'unknown_location'
+            WHEN {missing} THEN 'unparseable' WHEN {unequal} THEN 'unequal_arrays' END AS reason
+FROM (SELECT r.*, l.city_code AS city,
+             TRY_CAST(json_extract(b, '$.hourly.time') AS VARCHAR[]) AS t, {arrays}
+      FROM (SELECT DISTINCT response_id, run_id, name, feed, mode, fetched_at, status, landed_at, window_start,
+                   CASE WHEN json_valid(body) THEN body END AS b
+            FROM responses WHERE feed = '{feed}') r
+      LEFT JOIN locations l ON r.name = l.name)
+"""
+
+
+_SERIES_LENGTHS = " OR ".join(f"len(variables[{k}]) <> (end_epoch - start_epoch) // interval_s" for k in range(1, 6))
+
+# Every landed response checked, with the first reason that applies (null when good).
+_CHECKED_SQL = f"""
+WITH checked AS (
+{_json_checks("air_quality", AIR_VARIABLES)}
+UNION ALL
+{_json_checks("weather", WEATHER_VARIABLES)}
+UNION ALL
+SELECT 'weather_series' AS source, response_id, run_id, name, 'weather' AS feed, mode, fetched_at, status, landed_at,
+       CAST(NULL AS DATE) AS window_start, city,
+       CASE WHEN status <> 200 THEN 'status' WHEN city IS NULL THEN 'unknown_location'
+            WHEN start_epoch IS NULL OR end_epoch IS NULL OR interval_s IS NULL OR variables IS NULL
+                 OR interval_s <= 0 OR len(variables) <> 5
+                 OR list_contains(list_transform(variables, lambda x: x IS NULL), true) THEN 'unparseable'
+            WHEN end_epoch < start_epoch OR (end_epoch - start_epoch) % interval_s <> 0
+                 OR {_SERIES_LENGTHS} THEN 'unequal_arrays' END AS reason
+FROM (SELECT s.*, l.city_code AS city
+      FROM (SELECT DISTINCT response_id, run_id, name, mode, fetched_at, landed_at, status, start_epoch, end_epoch,
+                   interval_s, variables FROM weather_series) s
+      LEFT JOIN locations l ON s.name = l.name))
+"""
+
+# Reference SQL of the quarantine: every unusable response with its reason.
+RESPONSE_QUARANTINE_SQL = _CHECKED_SQL + """
+SELECT source, response_id, run_id, name, feed, mode, fetched_at, status, reason FROM checked
+WHERE reason IS NOT NULL
+"""
+
+# Reference SQL of the run status: both feeds good, by run.
+RUN_FEED_STATUS_SQL = _CHECKED_SQL + """
+SELECT run_id, max(city) AS city,
+       coalesce(max(mode) FILTER (WHERE feed = 'air_quality' AND source = 'responses'), max(mode)) AS mode,
+       min(fetched_at) FILTER (WHERE reason IS NULL AND source = 'responses' AND feed = 'air_quality') AS fetched_at,
+       coalesce(bool_or(reason IS NULL AND source = 'responses' AND feed = 'air_quality'), false) AS air_ok,
+       coalesce(bool_or(reason IS NULL AND ((source = 'responses' AND feed = 'weather' AND mode = 'forecast')
+                                         OR (source = 'weather_series' AND mode <> 'forecast'))), false) AS weather_ok,
+       coalesce(bool_or(reason IS NULL AND source = 'responses' AND feed = 'air_quality'), false)
+         AND coalesce(bool_or(reason IS NULL AND ((source = 'responses' AND feed = 'weather' AND mode = 'forecast')
+                                               OR (source = 'weather_series' AND mode <> 'forecast'))), false)
+         AS usable,
+       count(*)::BIGINT AS responses
+FROM checked GROUP BY run_id
+"""
+
+
 def request_plan(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:
     """Every feed request each location needs on local date ``as_of``.
 

@@ -19,6 +19,8 @@ CASES = [
     ("score_history", history_reports.score_history, history_reports.SCORE_HISTORY_SQL),
     ("request_plan", ingest.request_plan, ingest.REQUEST_PLAN_SQL),
     ("air_payload_rows", ingest.air_payload_rows, ingest.AIR_PAYLOAD_ROWS_SQL),
+    ("response_quarantine", ingest.response_quarantine, ingest.RESPONSE_QUARANTINE_SQL),
+    ("run_feed_status", ingest.run_feed_status, ingest.RUN_FEED_STATUS_SQL),
     ("ordered_split", training.ordered_split, training.ORDERED_SPLIT_SQL),
     ("split_sizes", training.split_sizes, training.SPLIT_SIZES_SQL),
     ("holdout_comparison", training.holdout_comparison, training.HOLDOUT_COMPARISON_SQL),
