@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.timecols import as_date, in_date_columns, in_days
 from hazecast.operators import feeds
+from hazecast.plans.ingest import joined_hours_sql
 from hazecast.schemas import ALL_MEASURES, CALENDAR, HISTORY_COLUMNS
 from hazecast.session import shared_dir
 from hazecast.sources import sinks, tables
@@ -27,6 +28,36 @@ BACKFILL_DAYS_BEFORE, BACKFILL_DAYS_AFTER = 82, 1
 REFRESH_DAYS_BEFORE, REFRESH_DAYS_AFTER = 1, 1
 WINNER_ORDER = ["fetched_at", "run_id"]
 QUARANTINE_COLUMNS = ["source", "response_id", "run_id", "name", "feed", "mode", "fetched_at", "status", "reason"]
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in ALL_MEASURES)
+
+
+def _newest_rows_sql(condition: str, clock: str = "local") -> str:
+    ranked = f"""
+SELECT *, row_number() OVER (PARTITION BY city, time ORDER BY fetched_at DESC, run_id DESC) AS rn
+FROM ({joined_hours_sql(clock, window=True)}) j WHERE {condition} AND {_COMPLETE}"""
+    return f"SELECT {', '.join(HISTORY_COLUMNS)} FROM ({ranked}) r WHERE rn = 1"
+
+
+# Reference SQL of the backfill of 2025-07-15: 82 days of newest complete rows of its backfill runs.
+BACKFILL_HISTORY_SQL = _newest_rows_sql(
+    "mode = 'backfill' AND window_end = DATE '2025-07-16' AND time >= TIMESTAMP '2025-04-24 00:00:00' "
+    "AND time < TIMESTAMP '2025-07-16 00:00:00'")
+
+# Reference SQL of the same backfill with series weather on the UTC clock.
+BACKFILL_HISTORY_UTC_CLOCK_SQL = _newest_rows_sql(
+    "mode = 'backfill' AND window_end = DATE '2025-07-16' AND time >= TIMESTAMP '2025-04-24 00:00:00' "
+    "AND time < TIMESTAMP '2025-07-16 00:00:00'", clock="utc")
+
+# Reference SQL of the refresh of 2025-07-17: stored rows of other keys, plus the batch.
+REFRESH_HISTORY_SQL = f"""
+WITH batch AS ({_newest_rows_sql(
+    "mode = 'refresh' AND window_start = DATE '2025-07-16' AND time >= TIMESTAMP '2025-07-16 00:00:00' "
+    "AND time < TIMESTAMP '2025-07-18 00:00:00'")})
+SELECT {", ".join(f"h.{c}" for c in HISTORY_COLUMNS)} FROM aqi_history h
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.city = h.city AND b.time = h.time)
+UNION ALL SELECT * FROM batch
+"""
 VALUE_COLUMNS = ALL_MEASURES + CALENDAR
 
 

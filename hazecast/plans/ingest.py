@@ -28,22 +28,76 @@ SELECT l.city_code AS city, l.name, l.lat, l.lon, l.tz, p.feed, p.mode, p.payloa
 FROM locations l CROSS JOIN feed_plan p
 """
 
-_AIR_ARRAYS = ", ".join(f"CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[]) AS {v}" for v in AIR_VARIABLES)
-
-# Reference SQL of the decoded air rows: good responses only, one row per index.
-AIR_PAYLOAD_ROWS_SQL = f"""
-WITH r AS (SELECT DISTINCT * FROM responses WHERE feed = 'air_quality' AND status = 200 AND json_valid(body)),
-a AS (SELECT r.response_id, r.run_id, l.city_code AS city, r.mode, r.fetched_at,
-             CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t, {_AIR_ARRAYS}
+def _json_rows_sql(feed: str, variables: list[str], extra: str = "") -> str:
+    """Decoded rows of good JSON responses of one feed, one per array index."""
+    arrays = ", ".join(f"CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[]) AS {v}" for v in variables)
+    same = " AND ".join(f"{v} IS NOT NULL AND len({v}) = len(t)" for v in variables)
+    values = ", ".join(f"{v}[i] AS {v}" for v in variables)
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM responses WHERE feed = '{feed}' AND status = 200 AND json_valid(body)),
+a AS (SELECT r.response_id, r.run_id, l.city_code AS city, r.mode, r.fetched_at, r.window_start, r.window_end,
+             CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t, {arrays}
       FROM r JOIN locations l ON r.name = l.name),
-good AS (SELECT * FROM a WHERE t IS NOT NULL AND {" AND ".join(f"{v} IS NOT NULL AND len({v}) = len(t)"
-                                                                for v in AIR_VARIABLES)})
-SELECT response_id, run_id, city, mode, fetched_at, strptime(t[i], '%Y-%m-%dT%H:%M') AS time,
-       {", ".join(f"{v}[i] AS {v}" for v in AIR_VARIABLES)}
+good AS (SELECT * FROM a WHERE t IS NOT NULL AND {same})
+SELECT response_id, run_id, city, mode, fetched_at, {extra}strptime(t[i], '%Y-%m-%dT%H:%M') AS time, {values}
 FROM good, generate_series(1, len(good.t)) AS g(i)
 """
 
 
+# Reference SQL of the decoded air rows: good responses only, one row per index.
+AIR_PAYLOAD_ROWS_SQL = _json_rows_sql("air_quality", AIR_VARIABLES)
+
+# Reference SQL of the decoded JSON weather rows.
+WEATHER_PAYLOAD_ROWS_SQL = _json_rows_sql("weather", WEATHER_VARIABLES)
+
+_SERIES_GOOD = " AND ".join(
+    ["status = 200", "start_epoch IS NOT NULL", "end_epoch IS NOT NULL", "interval_s IS NOT NULL",
+     "variables IS NOT NULL", "interval_s > 0", "end_epoch >= start_epoch", "len(variables) = 5",
+     "NOT list_contains(list_transform(variables, lambda x: x IS NULL), true)",
+     "(end_epoch - start_epoch) % interval_s = 0"]
+    + [f"len(variables[{k}]) = (end_epoch - start_epoch) // interval_s" for k in range(1, 6)])
+
+
+def _series_rows_sql(clock: str = "local") -> str:
+    zone = "tz" if clock == "local" else "'UTC'"
+    values = ", ".join(f"CASE WHEN isnan(variables[{k}][i]) THEN NULL ELSE variables[{k}][i] END AS {v}"
+                       for k, v in enumerate(WEATHER_VARIABLES, start=1))
+    return f"""
+WITH s AS (SELECT DISTINCT response_id, run_id, name, mode, fetched_at, status, start_epoch, end_epoch, interval_s,
+                  variables FROM weather_series),
+good AS (SELECT s.*, l.city_code AS city, l.tz FROM s JOIN locations l ON s.name = l.name WHERE {_SERIES_GOOD})
+SELECT response_id, run_id, city, mode, fetched_at,
+       (to_timestamp(start_epoch + (i - 1) * interval_s) AT TIME ZONE {zone}) AS time, {values}
+FROM good, generate_series(1, (end_epoch - start_epoch) // interval_s) AS g(i)
+"""
+
+
+# Reference SQL of the expanded weather series, on the location's wall clock.
+WEATHER_SERIES_ROWS_SQL = _series_rows_sql()
+
+
+def joined_hours_sql(clock: str = "local", window: bool = False) -> str:
+    """Reference SQL of the per-run join of air and weather rows on the local hour."""
+    extra = "window_start, window_end, " if window else ""
+    weather = ", ".join(WEATHER_VARIABLES)
+    return f"""
+WITH air AS ({_json_rows_sql("air_quality", AIR_VARIABLES, extra)}),
+wj AS ({WEATHER_PAYLOAD_ROWS_SQL}),
+ws AS ({_series_rows_sql(clock)}),
+wx AS (SELECT run_id, time, {weather} FROM wj WHERE mode = 'forecast'
+       UNION ALL SELECT run_id, time, {weather} FROM ws WHERE mode <> 'forecast')
+SELECT a.run_id, a.city, a.mode, a.fetched_at, {"a.window_start, a.window_end, " if window else ""}a.time,
+       {", ".join(f"a.{v}" for v in AIR_VARIABLES)}, {", ".join(f"w.{v}" for v in WEATHER_VARIABLES)},
+       CAST(isodow(a.time) - 1 AS INTEGER) AS dayofweek, CAST(hour(a.time) AS INTEGER) AS hour,
+       CAST(month(a.time) AS INTEGER) AS month
+FROM air a JOIN wx w ON a.run_id = w.run_id AND a.time = w.time
+"""
+
+
+# Reference SQL of the joined hours of every usable run.
+JOINED_FEED_HOURS_SQL = joined_hours_sql()
+
+
 def _json_checks(feed: str, variables: list[str]) -> str:
     arrays = ", ".join(f"TRY_CAST(json_extract(b, '$.hourly.{v}') AS DOUBLE[]) AS {v}" for v in variables)
     missing = " OR ".join(["t IS NULL"] + [f"{v} IS NULL" for v in variables])

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from hazecast.plans import history_reports, ingest, training
+from hazecast.plans import history_build, history_reports, ingest, training
 
 TABLES = ["locations", "responses", "weather_series", "aqi_history", "model_weights", "feed_plan"]
 
@@ -19,6 +19,13 @@ CASES = [
     ("score_history", history_reports.score_history, history_reports.SCORE_HISTORY_SQL),
     ("request_plan", ingest.request_plan, ingest.REQUEST_PLAN_SQL),
     ("air_payload_rows", ingest.air_payload_rows, ingest.AIR_PAYLOAD_ROWS_SQL),
+    ("weather_payload_rows", ingest.weather_payload_rows, ingest.WEATHER_PAYLOAD_ROWS_SQL),
+    ("weather_series_rows", ingest.weather_series_rows, ingest.WEATHER_SERIES_ROWS_SQL),
+    ("joined_feed_hours", ingest.joined_feed_hours, ingest.JOINED_FEED_HOURS_SQL),
+    ("backfill_history", history_build.backfill_history, history_build.BACKFILL_HISTORY_SQL),
+    ("backfill_history_utc_clock", history_build.backfill_history_utc_clock,
+     history_build.BACKFILL_HISTORY_UTC_CLOCK_SQL),
+    ("refresh_history", history_build.refresh_history, history_build.REFRESH_HISTORY_SQL),
     ("response_quarantine", ingest.response_quarantine, ingest.RESPONSE_QUARANTINE_SQL),
     ("run_feed_status", ingest.run_feed_status, ingest.RUN_FEED_STATUS_SQL),
     ("ordered_split", training.ordered_split, training.ORDERED_SPLIT_SQL),
