@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions import sqltext
 from hazecast.functions.scoring import latest_weights, linear_score
 from hazecast.functions.timecols import as_date, in_date_columns
 from hazecast.operators import feeds, report, stats
 from hazecast.operators.profile import long_form
+from hazecast.plans import ingest
 from hazecast.plans.history_build import newest_landed
 from hazecast.schemas import CALENDAR, FORECAST_COLUMNS, MEASURES, SCORE
 from hazecast.sources import landing as L
@@ -22,6 +24,51 @@ CORRELATED_COLUMNS = MEASURES + ["dayofweek", "hour", SCORE]
 # Forecast input columns profiled per location.
 PROFILED_COLUMNS = MEASURES + CALENDAR
 
+_GOOD_AIR = "reason IS NULL AND source = 'responses' AND feed = 'air_quality'"
+_GOOD_WEATHER = ("reason IS NULL AND ((source = 'responses' AND feed = 'weather' AND mode = 'forecast') "
+                 "OR (source = 'weather_series' AND mode <> 'forecast'))")
+_NO_NAN = " OR ".join(f"isnan({c})" for c in MEASURES)
+
+# Reference SQL of the forecast of 2025-08-01 (as DuckDB runs it): per location the newest usable forecast
+# run requested that day, its hours in the 72-hour horizon, scored with the newest ridge weights.
+FORECAST_72H_SQL = ingest._CHECKED_SQL + f""",
+runs AS (SELECT run_id, max(city) AS city, min(fetched_at) FILTER (WHERE {_GOOD_AIR}) AS fetched_at,
+                min(window_start) FILTER (WHERE {_GOOD_AIR}) AS window_start,
+                coalesce(max(mode) FILTER (WHERE source = 'responses' AND feed = 'air_quality'), max(mode)) AS mode,
+                coalesce(bool_or({_GOOD_AIR}), false) AND coalesce(bool_or({_GOOD_WEATHER}), false) AS usable
+         FROM checked GROUP BY run_id),
+chosen AS (SELECT run_id FROM (
+             SELECT run_id, row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, run_id DESC) AS rn
+             FROM runs WHERE usable AND mode = 'forecast' AND window_start = DATE '2025-08-01') WHERE rn = 1),
+hours AS ({ingest.joined_hours_sql(window=True)}),
+latest AS (SELECT max(version) AS version FROM model_weights WHERE model = 'RidgeRegression'),
+p AS (SELECT {sqltext.weight_columns()} FROM model_weights JOIN latest USING (version)
+      WHERE model = 'RidgeRegression'),
+f AS (SELECT h.* FROM hours h JOIN chosen USING (run_id)
+      WHERE h.time >= TIMESTAMP '2025-08-01 00:00:00' AND h.time < TIMESTAMP '2025-08-04 00:00:00')
+SELECT {", ".join(f"f.{c}" for c in FORECAST_COLUMNS[:-1])},
+       CASE WHEN {_NO_NAN} THEN NULL ELSE {sqltext.linear_score("f")} END AS predicted_us_aqi
+FROM f, p
+"""
+
+# Reference SQL of the headline: the unrounded score at each location's last hour, its band and the alert.
+FORECAST_HEADLINE_ALERT_SQL = f"""
+WITH fc AS ({FORECAST_72H_SQL}),
+last AS (SELECT city, max(time) AS last_time FROM fc GROUP BY city)
+SELECT l.city, l.last_time, fc.predicted_us_aqi AS score, {sqltext.band_case("fc.predicted_us_aqi")} AS aqi_level,
+       coalesce(fc.predicted_us_aqi > 150 AND NOT isnan(fc.predicted_us_aqi), false) AS alert
+FROM last l JOIN fc ON fc.city = l.city AND fc.time = l.last_time
+"""
+
+# Reference SQL of the report table: half-even rounding to one decimal, band of the rounded score.
+FORECAST_REPORT_TABLE_SQL = f"""
+WITH fc AS ({FORECAST_72H_SQL}),
+r AS (SELECT city, time, round_even(predicted_us_aqi * 10, 0) / 10 AS predicted_us_aqi,
+             {", ".join(f"round_even({c} * 10, 0) / 10 AS {c}" for c in MEASURES)} FROM fc)
+SELECT city, time, predicted_us_aqi, {sqltext.band_case("predicted_us_aqi")} AS aqi_level, {", ".join(MEASURES)}
+FROM r
+"""
+
 
 def usable_forecast_runs(landing: feeds.Landing) -> DataFrame:
     """Usable forecast runs with their city, air fetch time and air request window."""

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from hazecast.plans import history_build, history_reports, ingest, training
+from hazecast.plans import forecasting, history_build, history_reports, ingest, training
 
 TABLES = ["locations", "responses", "weather_series", "aqi_history", "model_weights", "feed_plan"]
 
@@ -28,6 +28,9 @@ CASES = [
     ("refresh_history", history_build.refresh_history, history_build.REFRESH_HISTORY_SQL),
     ("response_quarantine", ingest.response_quarantine, ingest.RESPONSE_QUARANTINE_SQL),
     ("run_feed_status", ingest.run_feed_status, ingest.RUN_FEED_STATUS_SQL),
+    ("forecast_72h", forecasting.forecast_72h, forecasting.FORECAST_72H_SQL),
+    ("forecast_headline_alert", forecasting.forecast_headline_alert, forecasting.FORECAST_HEADLINE_ALERT_SQL),
+    ("forecast_report_table", forecasting.forecast_report_table, forecasting.FORECAST_REPORT_TABLE_SQL),
     ("ordered_split", training.ordered_split, training.ORDERED_SPLIT_SQL),
     ("split_sizes", training.split_sizes, training.SPLIT_SIZES_SQL),
     ("holdout_comparison", training.holdout_comparison, training.HOLDOUT_COMPARISON_SQL),
