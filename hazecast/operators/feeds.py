@@ -20,6 +20,10 @@ from hazecast.sources import tables
 
 RUN = "run_id"
 JOIN_KEYS = [RUN, "time"]
+AIR_SIDE = ["city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES]
+AIR_SIDE_TYPE = ("struct<city:bigint,mode:string,fetched_at:timestamp,window_start:date,window_end:date,"
+                 + ",".join(f"{v}:double" for v in AIR_VARIABLES) + ">")
+WEATHER_SIDE_TYPE = "struct<" + ",".join(f"{v}:double" for v in WEATHER_VARIABLES) + ">"
 JOINED_COLUMNS = (["run_id", "city", "mode", "fetched_at", "window_start", "window_end", "time"]
                   + ALL_MEASURES + ["dayofweek", "hour", "month"])
 
@@ -126,14 +130,11 @@ class Landing:
         per feed, so the groups stay tiny.
         """
         def build():
-            air_cols = ["city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES]
             air = self.air_rows().where(F.col("time").isNotNull()).select(
-                RUN, "time", F.struct(*air_cols).alias("a"), F.lit(None).alias("w"))
+                RUN, "time", F.struct(*AIR_SIDE).alias("a"), F.lit(None).cast(WEATHER_SIDE_TYPE).alias("w"))
             wx = self.run_weather_rows(clock).where(F.col("time").isNotNull()).select(
-                RUN, "time", F.lit(None).alias("a"), F.struct(*WEATHER_VARIABLES).alias("w"))
-            wx = wx.select(RUN, "time", F.col("a").cast(air.schema["a"].dataType).alias("a"), "w")
-            air = air.select(RUN, "time", "a", F.col("w").cast(wx.schema["w"].dataType).alias("w"))
-            hours = air.unionByName(wx).groupBy(RUN, "time").agg(
+                RUN, "time", F.lit(None).cast(AIR_SIDE_TYPE).alias("a"), F.struct(*WEATHER_VARIABLES).alias("w"))
+            hours = air.union(wx).groupBy(RUN, "time").agg(
                 F.collect_list("a").alias("air"), F.collect_list("w").alias("weather"))
             pairs = hours.select(RUN, "time", F.explode("air").alias("a"), "weather").select(
                 RUN, "time", "a", F.explode("weather").alias("w"))
