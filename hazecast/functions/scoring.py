@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from hazecast.schemas import FEATURES, MEASURES
 
 INTERCEPT = "intercept"
-# Stored model weights are parameters, not data: a bound on how many rows the
-# driver may collect from a weights table.
-MAX_WEIGHT_ROWS = 100_000
 
 
 def linear_score(weights: dict[str, float], features: list[str] = FEATURES) -> Column:
@@ -26,34 +23,37 @@ def linear_score(weights: dict[str, float], features: list[str] = FEATURES) -> C
     A missing input makes only that row's score null, so one gap cannot stop
     every location.
     """
-    terms = [F.lit(float(weights.get(f, 0.0))) * F.col(f).cast("double") for f in features]
-    total = reduce(lambda a, b: a + b, terms, F.lit(float(weights.get(INTERCEPT, 0.0))))
+    return _score({f: F.lit(float(weights.get(f, 0.0))) for f in [INTERCEPT, *features]}, features)
+
+
+def _score(weights: dict[str, Column], features: list[str]) -> Column:
+    total = reduce(lambda a, b: a + b, [weights[f] * F.col(f).cast("double") for f in features], weights[INTERCEPT])
     nan_inputs = [F.isnan(F.col(f)) for f in features if f in MEASURES]
     missing = reduce(lambda a, b: a | b, nan_inputs, F.lit(False))
     return F.when(missing, F.lit(None).cast("double")).otherwise(total)
 
 
-def collect_linear_models(model_weights: DataFrame) -> dict[tuple[str, int], dict[str, float]]:
-    """All stored linear models as ``{(model, version): {term: weight}}``.
+def score_by_each(df: DataFrame, model_weights: DataFrame, out: str = "predicted",
+                  features: list[str] = FEATURES) -> DataFrame:
+    """Each row scored by every stored linear model version: adds ``model``, ``version`` and ``out``.
 
-    Only model parameters reach the driver; the table's size is checked first.
+    The weights become one row per version, which meets every row of ``df``, as
+    the result holds every pair.
     """
-    rows = model_weights.select("model", "version", "feature", "weight").limit(MAX_WEIGHT_ROWS + 1).collect()
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError(f"more than {MAX_WEIGHT_ROWS} stored weights; not a table of model parameters")
-    models: dict[tuple[str, int], dict[str, float]] = {}
-    for r in rows:
-        models.setdefault((r["model"], int(r["version"])), {})[r["feature"]] = float(r["weight"])
-    return models
+    terms = [INTERCEPT, *features]
+    wide = model_weights.groupBy("model", "version").pivot("feature", terms).agg(F.first("weight"))
+    wide = wide.select("model", "version", F.struct(*(F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in terms)).alias("_w"))
+    pairs = df.crossJoin(wide)
+    return pairs.withColumn(out, _score({t: F.col("_w")[t] for t in terms}, features)).drop("_w")
 
 
 def latest_weights(model_weights: DataFrame, model: str = "RidgeRegression") -> dict[str, float]:
-    """Weights of the highest stored version of ``model``."""
-    models = collect_linear_models(model_weights.where(F.col("model") == model))
-    if not models:
+    """Weights of the highest stored version of ``model``: one number per term."""
+    own = model_weights.where(F.col("model") == model)
+    version = own.agg(F.max("version")).first()[0]
+    if version is None:
         raise ValueError(f"no stored weights for model {model!r}")
-    version = max(v for (_, v) in models)
-    return models[(model, version)]
+    return {r["feature"]: float(r["weight"]) for r in own.where(F.col("version") == version).select("feature", "weight").collect()}
 
 
 def score(df: DataFrame, weights: dict[str, float], out: str = "predicted_us_aqi") -> DataFrame:

@@ -1,11 +1,9 @@
 """Joining the two feeds of a fetch run, and what the landed feeds say.
 
-The per-run join is the central shuffle of every ingest job. Both sides are
-hash-partitioned once on ``(run_id, time)``: replayed copies are removed inside
-that partitioning (the dedup keys contain the partition keys) and the inner join
-reuses it, so decoded rows cross the network once per side. A run is one
-location's fetch, so no join key can grow with the number of runs of a hot
-location.
+Responses are checked where they are read; status reports keep only narrow rows
+of them. Jobs that need hours drop replayed copies, decode the rest and join
+both feeds on ``(run_id, time)``. A run is one location's fetch, so no join key
+grows with the number of runs of a hot location.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from hazecast.sources import tables
 RUN = "run_id"
 JOIN_KEYS = [RUN, "time"]
 AIR_SIDE = ["city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES]
-AIR_SIDE_TYPE = ("struct<city:bigint,mode:string,fetched_at:timestamp,window_start:date,window_end:date,"
-                 + ",".join(f"{v}:double" for v in AIR_VARIABLES) + ">")
-WEATHER_SIDE_TYPE = "struct<" + ",".join(f"{v}:double" for v in WEATHER_VARIABLES) + ">"
 JOINED_COLUMNS = (["run_id", "city", "mode", "fetched_at", "window_start", "window_end", "time"]
                   + ALL_MEASURES + ["dayofweek", "hour", "month"])
 
@@ -36,57 +31,65 @@ class Landing:
     """
 
     def __init__(self, responses: DataFrame, series: DataFrame, locations: DataFrame,
-                 modes: list[str] | None = None, window_start=None):
-        """``modes`` and ``window_start`` restrict the landed responses at the scan.
+                 modes: list[str] | None = None, window_start=None, window_end=None, name: str | None = None):
+        """``modes``, ``name`` and the request window restrict the landed responses at the scan.
 
-        Both are pushed into the Parquet reader, so a job about one mode or one
-        request date never parses the bodies of the others. Series carry no
-        request date, so with ``window_start`` they are reduced to the runs of
-        the remaining responses before anything is decoded.
+        They are pushed into the Parquet reader, so a job about one mode, date or
+        location never parses the bodies of the others. Series carry no request
+        window, so with one they are reduced to the runs of the remaining
+        responses before anything is decoded.
         """
         if modes is not None:
             responses = responses.where(F.col("mode").isin(list(modes)))
             series = series.where(F.col("mode").isin(list(modes)))
-        if window_start is not None:
-            responses = responses.where(F.col("window_start") == F.lit(window_start))
-            # Series carry no request date: keep the series of the runs left.
+        if name is not None:
+            responses, series = (x.where(F.col("name") == name) for x in (responses, series))
+        for column, day in (("window_start", window_start), ("window_end", window_end)):
+            if day is not None:
+                responses = responses.where(F.col(column) == F.lit(day))
+        if window_start is not None or window_end is not None:
             series = series.join(responses.select(RUN).distinct(), RUN, "left_semi")
-        # One shuffle of the compact landed payloads, by run: decoding then runs
-        # on every core, and the replay removal, the run status and the per-run
-        # join below all reuse this partitioning instead of shuffling decoded
-        # rows. Replayed copies are identical rows, so they are dropped here,
-        # once per response rather than once per decoded hour.
-        # The partition count is explicit and the same on both sides, so
-        # adaptive execution leaves them aligned for the per-run union below.
-        n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        responses = responses.repartition(n, RUN).dropDuplicates([RUN, "response_id"])
-        series = series.repartition(n, RUN).dropDuplicates([RUN, "response_id"])
         self.responses, self.series, self.locations = responses, series, locations
         self._frames: dict = {}
 
     @classmethod
-    def read(cls, spark, root: str, modes: list[str] | None = None, window_start=None) -> "Landing":
+    def read(cls, spark, root: str, modes: list[str] | None = None, window_start=None, window_end=None,
+             name: str | None = None) -> "Landing":
         return cls(tables.responses(spark, root), tables.weather_series(spark, root), tables.locations(spark, root),
-                   modes, window_start)
+                   modes, window_start, window_end, name)
+
+    def of_runs(self, runs: DataFrame) -> "Landing":
+        """The landing of the given ``run_id`` only; other runs are never decoded."""
+        return Landing(*(x.join(runs.select(RUN), RUN, "left_semi") for x in (self.responses, self.series)), self.locations)
 
     def _get(self, key, build):
         if key not in self._frames:
             self._frames[key] = build()
         return self._frames[key]
 
-    def checked(self, feed: str) -> DataFrame:
-        """Checked JSON responses of one feed, with parsed arrays and reason."""
-        return self._get(("checked", feed), lambda: L.check_json_responses(self.responses, self.locations, feed))
+    def checked(self, feed: str, copies: bool = False) -> DataFrame:
+        """Checked JSON responses of one feed, with parsed arrays and reason; ``copies`` keeps replayed ones.
+
+        Replayed copies are identical rows, so they are dropped once per
+        response rather than once per decoded hour.
+        """
+        rows = self.responses if copies else self.responses.dropDuplicates([RUN, "response_id"])
+        return self._get(("checked", feed, copies), lambda: L.check_json_responses(rows, self.locations, feed))
 
-    def checked_series(self) -> DataFrame:
-        return self._get("checked_series", lambda: L.check_series(self.series, self.locations))
+    def checked_series(self, copies: bool = False) -> DataFrame:
+        rows = self.series if copies else self.series.dropDuplicates([RUN, "response_id"])
+        return self._get(("checked_series", copies), lambda: L.check_series(rows, self.locations))
 
     def status(self) -> DataFrame:
-        """Every landed response, checked, one row per response, without payloads."""
+        """Every landed response, checked, one row per response, without payloads.
+
+        Checking happens in the scan; only narrow rows are shuffled.
+        """
         def build():
             cols = L.STATUS_COLUMNS
-            both = (self.checked(L.AIR_FEED).select(*cols).unionByName(self.checked(L.WEATHER_FEED).select(*cols))
-                    .unionByName(self.checked_series().select(*cols)))
+            both = (self.checked(L.AIR_FEED, True).select(*cols)
+                    .unionByName(self.checked(L.WEATHER_FEED, True).select(*cols))
+                    .unionByName(self.checked_series(True).select(*cols)))
             return both.dropDuplicates([RUN, "source", "response_id"])
         return self._get("status", build)
 
@@ -121,25 +124,11 @@ class Landing:
         result keeps exactly the usable runs that delivered hours. Nulls are
         kept. ``clock='utc'`` reproduces older runs that put series weather on
         the UTC clock.
-
-        The join is an aggregation per ``(run_id, time)`` over both sides'
-        rows, which runs inside the by-run partitioning of the payloads (an
-        aggregate accepts a partitioning on a subset of its keys), so decoded
-        hours are never shuffled for it. Each air row pairs with each weather
-        row of its run-hour, as an inner join would; a run-hour holds one row
-        per feed, so the groups stay tiny.
         """
         def build():
-            air = self.air_rows().where(F.col("time").isNotNull()).select(
-                RUN, "time", F.struct(*AIR_SIDE).alias("a"), F.lit(None).cast(WEATHER_SIDE_TYPE).alias("w"))
-            wx = self.run_weather_rows(clock).where(F.col("time").isNotNull()).select(
-                RUN, "time", F.lit(None).cast(AIR_SIDE_TYPE).alias("a"), F.struct(*WEATHER_VARIABLES).alias("w"))
-            hours = air.union(wx).groupBy(RUN, "time").agg(
-                F.collect_list("a").alias("air"), F.collect_list("w").alias("weather"))
-            pairs = hours.select(RUN, "time", F.explode("air").alias("a"), "weather").select(
-                RUN, "time", "a", F.explode("weather").alias("w"))
-            flat = pairs.select(RUN, "time", "a.*", "w.*")
-            return with_calendar(flat).select(*JOINED_COLUMNS)
+            air = self.air_rows().select(RUN, "time", *AIR_SIDE)
+            weather = self.run_weather_rows(clock).select(RUN, "time", *WEATHER_VARIABLES)
+            return with_calendar(air.join(weather, JOIN_KEYS)).select(*JOINED_COLUMNS)
         return self._get(("joined", clock), build)
 
 

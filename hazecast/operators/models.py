@@ -78,11 +78,22 @@ def centred_moments(train: DataFrame, features: list[str] = FEATURES, label: str
 
 def solve_linear(ybar: float, means: np.ndarray, sxx: np.ndarray, sxy: np.ndarray,
                  alpha: float = 0.0, features: list[str] = FEATURES) -> dict[str, float]:
-    """Weights of the centred normal equations; minimum norm when ``alpha`` is 0."""
+    """Weights of the centred normal equations; minimum norm when ``alpha`` is 0.
+
+    Which features are redundant is judged on columns of equal scale, so a
+    feature with large values, such as a location's code, never hides another.
+    """
     if alpha > 0:
         w = np.linalg.solve(sxx + alpha * np.eye(len(features)), sxy)
     else:
-        w = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+        scale = np.sqrt(np.diag(sxx))
+        scale[scale == 0] = 1.0
+        values, vectors = np.linalg.eigh(sxx / np.outer(scale, scale))
+        kept = values > values.max() * len(features) * 1e-14
+        w = vectors[:, kept] @ (vectors[:, kept].T @ (sxy / scale) / values[kept]) / scale
+        if not kept.all():
+            free = vectors[:, ~kept] / scale[:, None]  # directions that change no prediction
+            w -= free @ np.linalg.lstsq(free, w, rcond=None)[0]
     weights = {f: float(v) for f, v in zip(features, w)}
     weights[INTERCEPT] = float(ybar - means @ w)
     return weights

@@ -88,20 +88,21 @@ def newest_runs(runs: DataFrame, by: list[str]) -> DataFrame:
 
 
 def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = SCORING_MODEL,
-                     weights: dict[str, float] | None = None) -> DataFrame:
+                     weights: dict[str, float] | None = None, name: str | None = None) -> DataFrame:
     """Forecast rows of the newest usable run per location and request date in ``[first, last]``.
 
     ``as_of`` is the request date. Each run belongs to one request date, so
-    every day is chosen and scored in the same plan. ``weights`` overrides the
-    newest stored version of ``model``.
+    every day is chosen and scored in the same plan, and only chosen runs are
+    decoded. ``weights`` overrides the newest stored version of ``model``;
+    ``name`` restricts the scan to one location.
     """
     weights = weights or latest_weights(tables.model_weights(spark, root), model)
     first_d, last_d = as_date(first), as_date(last)
-    landing = feeds.Landing.read(spark, root, [L.FORECAST], first_d if first_d == last_d else None)
+    landing = feeds.Landing.read(spark, root, [L.FORECAST], first_d if first_d == last_d else None, name=name)
     runs = usable_forecast_runs(landing).where(
         F.col("window_start").between(F.lit(as_date(first)), F.lit(as_date(last))))
     chosen = newest_runs(runs, ["city", "window_start"]).select("run_id")
-    rows = forecast_hours(landing).join(chosen, "run_id", "left_semi")
+    rows = forecast_hours(landing.of_runs(chosen))
     horizon = in_date_columns(F.col("time"), F.col("window_start"), F.date_add(F.col("window_start"), HORIZON_DAYS))
     return rows.where(horizon).select(
         F.col("window_start").alias("as_of"), "run_id", "fetched_at", *FORECAST_COLUMNS[:-1],
@@ -109,9 +110,9 @@ def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = S
 
 
 def forecast_72h(spark: SparkSession, root: str, as_of="2025-08-01",
-                 weights: dict[str, float] | None = None) -> DataFrame:
+                 weights: dict[str, float] | None = None, name: str | None = None) -> DataFrame:
     """Each location's newest usable forecast of request date ``as_of``, scored with the ridge model."""
-    return scored_forecasts(spark, root, as_of, as_of, weights=weights).select(*FORECAST_COLUMNS)
+    return scored_forecasts(spark, root, as_of, as_of, weights=weights, name=name).select(*FORECAST_COLUMNS)
 
 
 def forecast_archive(spark: SparkSession, root: str, model: str = SCORING_MODEL) -> DataFrame:
@@ -145,8 +146,7 @@ def forecast_headline_alert(spark: SparkSession, root: str, as_of="2025-08-01")
 
 def forecast_city_view(spark: SparkSession, root: str, name: str = "Tavrishan", as_of="2025-08-01") -> DataFrame:
     """The forecast table of one location, chosen by exact name."""
-    chosen = tables.locations(spark, root).where(F.col("name") == name).select(F.col("city_code").alias("city"))
-    return forecast_report_table(spark, root, as_of).join(chosen, "city", "left_semi")
+    return report.report_table(forecast_72h(spark, root, as_of, name=name))
 
 
 def forecast_band_colours(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:

@@ -62,8 +62,8 @@ VALUE_COLUMNS = ALL_MEASURES + CALENDAR
 
 
 def joined(spark: SparkSession, root: str, clock: str = "local", modes: list[str] | None = None,
-           window_start=None) -> DataFrame:
-    return feeds.Landing.read(spark, root, modes, window_start).joined(clock)
+           window_start=None, window_end=None) -> DataFrame:
+    return feeds.Landing.read(spark, root, modes, window_start, window_end).joined(clock)
 
 
 def day_before(as_of, days: int = REFRESH_DAYS_BEFORE) -> dt.date:
@@ -118,12 +118,12 @@ def newest_landed(joined_hours: DataFrame) -> DataFrame:
 
 def backfill_history(spark: SparkSession, root: str, as_of="2025-07-15") -> DataFrame:
     """The whole history rebuilt from the backfill runs of ``as_of`` (local weather clock)."""
-    return backfill_rows(joined(spark, root, modes=["backfill"]), as_of)
+    return backfill_rows(joined(spark, root, modes=["backfill"], window_end=day_before(as_of, -BACKFILL_DAYS_AFTER)), as_of)
 
 
 def backfill_history_utc_clock(spark: SparkSession, root: str, as_of="2025-07-15") -> DataFrame:
     """The history as older runs built it: series weather joined on the UTC clock."""
-    return backfill_rows(joined(spark, root, clock="utc", modes=["backfill"]), as_of)
+    return backfill_rows(joined(spark, root, "utc", ["backfill"], window_end=day_before(as_of, -BACKFILL_DAYS_AFTER)), as_of)
 
 
 def refresh_history(spark: SparkSession, root: str, as_of="2025-07-17") -> DataFrame:
@@ -249,13 +249,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> int
 
     The batch is materialised first (a checkpoint in the shared folder), so
     the touched dates and the merge see the same rows even if an executor is
-    lost and a stage is recomputed.
+    lost and a stage is recomputed. Without a history the batch becomes it.
     """
     shared_dir(spark)
     batch = batch.checkpoint(eager=True)
     dates = [r[0] for r in batch.select(F.to_date("time").alias("d")).distinct().collect()]
     if not dates:
         return 0
+    if not sinks.table_exists(spark, history_path):
+        sinks.replace_history(batch, history_path)
+        return batch.count()
     touched = sinks.read_history(spark, history_path, dates)
     merged = upsert(touched, batch).checkpoint(eager=True)
     sinks.overwrite_history_dates(merged, history_path)
@@ -288,6 +291,8 @@ def replay_days(spark: SparkSession, responses: DataFrame, series: DataFrame, lo
             feeds.complete(hours.where(F.col("mode") == "refresh")), ["window_start", "city", "time"],
             WINNER_ORDER, VALUE_COLUMNS)
         per_request.write.mode("overwrite").partitionBy("window_start").parquet(batches_path)
+    if not sinks.table_exists(spark, batches_path):  # no refresh landed at all
+        return
     day = max(applied + dt.timedelta(days=1), first_d)
     while day <= last_d:
         start = day - dt.timedelta(days=REFRESH_DAYS_BEFORE)

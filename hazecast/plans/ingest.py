@@ -18,7 +18,6 @@ from hazecast.sources import tables
 from hazecast.schemas import AIR_VARIABLES, WEATHER_VARIABLES
 
 ROW_META = ["response_id", "run_id", "city", "mode", "fetched_at", "time"]
-MAX_PLAN_ROWS = 1000
 
 # Reference SQL of the request plan for as-of date 2025-08-01 (as DuckDB runs it).
 REQUEST_PLAN_SQL = """
@@ -166,36 +165,17 @@ def request_plan(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFram
     """Every feed request each location needs on local date ``as_of``.
 
     One row per location and feed plan entry, with the half-open local date
-    window ``[as_of - days_before, as_of + days_after)``. The plan is
-    configuration (one row per feed and mode, a fixed handful), so it is read
-    once and attached to every location as a literal array: a narrow
-    projection of the locations, with no join.
+    window ``[as_of - days_before, as_of + days_after)``. Every location needs
+    every entry, so the result is the cross product of the two tables.
     """
-    entries = feed_plan_entries(tables.feed_plan(spark, root))
-    d = F.lit(as_date(as_of))
-    locs = tables.locations(spark, root).select(
-        F.col("city_code").alias("city"), "name", "lat", "lon", "tz", F.explode(F.array(*entries)).alias("p"))
-    return locs.select(
-        "city", "name", "lat", "lon", "tz", "p.feed", "p.mode", "p.payload", "p.variables",
-        F.date_sub(d, F.col("p.days_before")).alias("start_date"),
-        F.date_add(d, F.col("p.days_after")).alias("end_date"),
+    day = F.lit(as_date(as_of))
+    pairs = tables.locations(spark, root).crossJoin(tables.feed_plan(spark, root))
+    return pairs.select(
+        F.col("city_code").alias("city"), "name", "lat", "lon", "tz", "feed", "mode", "payload", "variables",
+        F.date_sub(day, F.col("days_before")).alias("start_date"), F.date_add(day, F.col("days_after")).alias("end_date"),
     )
 
 
-def feed_plan_entries(plan: DataFrame, limit: int = MAX_PLAN_ROWS) -> list:
-    """The feed plan as struct literals; refuses a plan that is not a small config table."""
-    rows = plan.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"feed plan has more than {limit} rows")
-    return [
-        F.struct(F.lit(r["feed"]).alias("feed"), F.lit(r["mode"]).alias("mode"), F.lit(r["payload"]).alias("payload"),
-                 F.array(*[F.lit(v) for v in r["variables"]]).cast("array<string>").alias("variables"),
-                 F.lit(r["days_before"]).cast("int").alias("days_before"),
-                 F.lit(r["days_after"]).cast("int").alias("days_after"))
-        for r in rows
-    ]
-
-
 def air_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per good landed air-quality response and hour, tagged with its city."""
     return Landing.read(spark, root).air_rows().select(*ROW_META, *AIR_VARIABLES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import sqltext
-from hazecast.functions.scoring import collect_linear_models, linear_score
+from hazecast.functions.scoring import score_by_each
 from hazecast.operators import models
 from hazecast.operators.split import ordered_split as split_rows
 from hazecast.operators.split import split_sizes as count_splits
@@ -136,24 +136,9 @@ def fit_boosting(spark: SparkSession, root: str, save_to: str | None = None) ->
 
 
 def stored_predictions(split: DataFrame, model_weights: DataFrame) -> DataFrame:
-    """Every test row scored by every stored linear model version.
-
-    The stored models are parameters (a bounded table), so each becomes one
-    score expression and the rows are widened then unpivoted: a narrow
-    projection, with no join of rows against models.
-    """
-    test = split.where(F.col("split") == "test")
-    entries = [
-        F.struct(F.lit(m).alias("model"), F.lit(v).cast("int").alias("version"),
-                 linear_score(w).alias("predicted"))
-        for (m, v), w in sorted(collect_linear_models(model_weights).items())
-    ]
-    if not entries:
-        return test.where(F.lit(False)).select(
-            F.lit(None).cast("string").alias("model"), F.lit(None).cast("int").alias("version"), "test_index",
-            "city", "time", F.col("us_aqi").alias("actual"), F.lit(None).cast("double").alias("predicted"))
-    return test.select("test_index", "city", "time", F.col("us_aqi").alias("actual"),
-                       F.inline(F.array(*entries))).select(*PREDICTION_KEYS)
+    """Every test row scored by every stored linear model version."""
+    test = split.where(F.col("split") == "test").withColumnRenamed("us_aqi", "actual")
+    return score_by_each(test, model_weights).select(*PREDICTION_KEYS)
 
 
 def holdout_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A history exchanged as CSV (header, ``time`` as ``yyyy-MM-dd HH:mm:ss``); a missing file reads as empty."""
     if not _exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return (spark.read.schema(HISTORY_SCHEMA).option("header", True).option("mode", "FAILFAST")
+    return (spark.read.schema(HISTORY_SCHEMA).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
 
 
@@ -75,7 +75,7 @@ def write_forecast_csv(df: DataFrame, path: str) -> None:
 
 def read_forecast_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a published forecast back with its declared schema."""
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("mode", "FAILFAST").csv(path))
 
 

@@ -77,8 +77,9 @@ class HistoryUpsert:
 class ForecastPublisher:
     """Publishes each location's forecast from its newest usable forecast run.
 
-    ``<path>/runs`` holds the publication index, one row per location with
-    the run shown; ``<path>/rows`` the scored rows, partitioned by a hash bucket
+    ``<path>/runs`` lists every run that was published, and a location shows the
+    newest of its runs. The list only grows, so a write that breaks off never
+    loses a publication; ``<path>/rows`` the scored rows, partitioned by a hash bucket
     of the location and replaced whole per location, never merged across runs.
     """
 
@@ -91,11 +92,8 @@ class ForecastPublisher:
         best = usable.groupBy("city").agg(F.max(F.struct("fetched_at", "run_id")).alias("_new"))
         index_path = f"{self.path}/runs"
         if table_exists(self.spark, index_path):
-            index = self.spark.read.parquet(index_path)
-            cur = index.select("city", F.struct("fetched_at", "run_id").alias("_cur"))
+            cur = self._shown().select("city", F.struct("fetched_at", "run_id").alias("_cur"))
             best = best.join(cur, "city", "left").where(F.col("_cur").isNull() | (F.col("_new") > F.col("_cur")))
-        else:
-            index = None
         winners = best.select("city", F.col("_new.fetched_at").alias("fetched_at"),
                               F.col("_new.run_id").alias("run_id")).checkpoint(eager=True)
         if winners.isEmpty():
@@ -119,15 +117,21 @@ class ForecastPublisher:
             merged = rows
         if merged is not None:
             overwrite_buckets(merged.withColumn("bucket", city_bucket()).checkpoint(eager=True), rows_path)
-        new_index = winners if index is None else index.join(winners.select("city"), "city", "left_anti").unionByName(
-            winners)
-        new_index.checkpoint(eager=True).write.mode("overwrite").parquet(index_path)
+        winners.write.mode("append").parquet(index_path)
+
+    def _shown(self) -> DataFrame:
+        """The run that each location shows."""
+        published = self.spark.read.parquet(f"{self.path}/runs")
+        newest = published.groupBy("city").agg(F.max(F.struct("fetched_at", "run_id")).alias("_b"))
+        return newest.select("city", "_b.fetched_at", "_b.run_id")
 
     def result(self) -> DataFrame:
         rows_path = f"{self.path}/rows"
         if not table_exists(self.spark, rows_path):
             return None
-        return self.spark.read.parquet(rows_path).select(*FORECAST_COLUMNS, "run_id", "fetched_at")
+        rows = self.spark.read.parquet(rows_path).select(*FORECAST_COLUMNS, "run_id", "fetched_at")
+        # A newer run without hours leaves nothing to show, not the older run's hours.
+        return rows.join(self._shown().select("city", "run_id"), ["city", "run_id"], "left_semi").select(rows.columns)
 
 
 class QuarantineAppend:
