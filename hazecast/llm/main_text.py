@@ -112,6 +112,9 @@ class PageParser(HTMLParser):
 
 def parse(html: str) -> list[Block]:
     parser = PageParser()
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and html[last + 1 : last + 2].isalpha():
+        html = html[:last]  # a tag that the page's end cuts off
     parser.feed(html)
     parser.close()
     return parser.blocks
