@@ -6,7 +6,8 @@ of shingles in which they can differ is bounded by some ``k``. The shingle
 domain is dealt by hash to groups of three parts each. With more than ``k / 2``
 groups, two linked sets differ by at most one shingle in some group and so agree
 on two of its parts: a signature for each pair of parts makes them meet.
-Candidates are then compared shingle by shingle.
+Sets that met are compared by one byte for each part, since no more parts than
+shingles can differ, and what is left shingle by shingle.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class Bands:
         self.last: list[int] = [0]
         self.groups: list[int] = [0]
         self.spare: list[int] = [0]
+        self.most: list[int] = [0]
 
     def _extend(self, size: int) -> None:
         while self.last[-1] < size:
@@ -52,15 +54,33 @@ class Bands:
                     spare = more
                     break
             self.last.append(high)
+            self.most.append(k)
             self.groups.append(least + spare if k else 0)
             self.spare.append(spare)
 
+    def reach(self, band: int) -> None:
+        while len(self.last) <= band:
+            self._extend(self.last[-1] + 1)
+
     def of(self, sizes: np.ndarray) -> np.ndarray:
         self._extend(int(sizes.max(initial=0)))
         self._extend(self.last[-1] + 1)
         return np.searchsorted(self.last, sizes)
 
 
+def _parts(values: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number and hash of each set's shingles in each part of its groups, and where each set's parts begin."""
+    sizes = np.diff(bounds)
+    begin = np.concatenate([[0], np.cumsum(3 * groups)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    used = groups[owner] > 0
+    owner, value = owner[used], values[used]
+    slot = begin[owner] + (value % (3 * groups[owner]).astype(np.uint64)).astype(np.int64)
+    sums = np.zeros(begin[-1], np.uint64)
+    np.add.at(sums, slot, mix(value ^ np.uint64(0xA5A5A5A55A5A5A5A)))
+    return np.bincount(slot, minlength=begin[-1]), sums, begin
+
+
 def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set for its own band and for the next one; with the set's position.
 
@@ -68,26 +88,15 @@ def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np
     """
     sizes = np.diff(bounds)
     band = bands.of(sizes)
-    found: list[np.ndarray] = []
-    owners: list[np.ndarray] = []
-    scattered = mix(values ^ np.uint64(0xA5A5A5A55A5A5A5A))
-    for above in (0, 1):
-        at = band + above
+    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for at in (band, band + 1):
         groups = np.asarray(bands.groups)[at] * (sizes > 0)
         spare = np.asarray(bands.spare)[at]
-        begin = np.concatenate([[0], np.cumsum(3 * groups)])
-        if not begin[-1]:
+        if not groups.any():
             continue
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        used = groups[owner] > 0
-        owner, mixed, value = owner[used], scattered[used], values[used]
-        slot = begin[owner] + (value % (3 * groups[owner]).astype(np.uint64)).astype(np.int64)
-        held = np.bincount(slot, minlength=begin[-1]).reshape(-1, 3)
-        sums = np.zeros(begin[-1], np.uint64)
-        np.add.at(sums, slot, mixed)
-        sums = sums.reshape(-1, 3)
-        content = held.sum(1, keepdims=True) - held
-        few = content < FEW_SHINGLES
+        held, sums, _ = _parts(values, bounds, groups)
+        held, sums = held.reshape(-1, 3), sums.reshape(-1, 3)
+        few = held.sum(1, keepdims=True) - held < FEW_SHINGLES
         first = np.concatenate([[0], np.cumsum(groups)])
         of_set = np.repeat(np.arange(len(sizes)), groups)
         # A set leaves out its nearly empty signatures where another is sure to be shared.
@@ -97,11 +106,35 @@ def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np
         salt = mix(at[of_set].astype(np.uint64)[:, None] * np.uint64(1 << 32) + place.astype(np.uint64) + np.uint64(1))
         found.append(mix((sums.sum(1, keepdims=True, dtype=np.uint64) - sums) ^ salt)[keep])
         owners.append(np.broadcast_to(of_set[:, None], keep.shape)[keep])
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(found), np.concatenate(owners)
 
 
+def close_sets(band: np.ndarray, own: list[bytes], above: list[bytes], bands: Bands) -> np.ndarray:
+    """Which sets have another one that may be linked with them, judged by the bytes of their parts.
+
+    Sets of one band are compared in it, those of neighbouring bands in the upper one.
+    """
+    close = np.zeros(len(band), bool)
+
+    def table(held: list[bytes], rows: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join([held[i] for i in rows]), np.uint8).reshape(len(rows), -1)
+
+    for lower in np.unique(band).tolist():
+        rows = np.flatnonzero(band == lower)
+        for held, others, most in ((own, rows, bands.most[lower]), (above, np.flatnonzero(band == lower + 1), bands.most[lower + 1])):
+            if not len(others):
+                continue
+            left, right = table(held, rows), table(own, others)
+            step = max(1, (1 << 24) // max(1, right.size))
+            for at in range(0, len(rows), step):
+                near = (left[at : at + step, None] != right[None]).sum(2) <= most
+                if others is rows:
+                    near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+                close[rows[at : at + step]] |= near.any(1)
+                close[others] |= near.any(0)
+    return close
+
+
 def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One 64-bit key for each set; equal sets have equal keys."""
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -160,6 +193,22 @@ def _sets(width: int):
     return run
 
 
+def _sketches(width: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
+        for batch in batches:
+            for _, texts in text_blocks(batch.column("text")):
+                values, bounds = shingle_sets(texts, width)
+                band = bands.of(np.diff(bounds))
+                columns = [pa.array(_set_keys(values, bounds)), pa.array(band, pa.int64())]
+                for at in (band, band + 1):
+                    _, sums, begin = _parts(values, bounds, np.asarray(bands.groups)[at])
+                    low = (sums >> np.uint64(56)).astype(np.uint8)
+                    columns.append(pa.array([low[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary()))
+                yield pa.record_batch(columns, ["set_key", "band", "own", "above"])
+    return run
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect whatever the linked pairs among ``sets`` connect: at most one fewer than there are sets.
 
@@ -194,26 +243,38 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _compare(percent: int):
-    def links(keys: list[int], held: list[bytes]) -> pa.RecordBatch:
-        place = {key: i for i, key in enumerate(keys)}  # copies of a set may come twice
-        sets = [np.frombuffer(held[i], np.uint64) for i in place.values()]
-        names = list(place)
-        found = linked_pairs(sets, percent) if len(sets) > 1 else []
-        return pa.record_batch([pa.array([names[a] for a, _ in found], pa.int64()), pa.array([names[b] for _, b in found], pa.int64())], ["a", "b"])
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """The rows of each group (hub, i, j), from rows in the order of their groups."""
+    group, held = None, []
+    for batch in batches:
+        for row in zip(*(x.to_pylist() for x in batch.columns)):
+            if row[:3] != group:
+                if len(held) > 1:
+                    yield group, held
+                group, held = row[:3], []
+            held.append(row[3:])
+    if len(held) > 1:
+        yield group, held
+
 
+def _keep_close(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, keys, held = None, [], []
-        for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                if row[:3] != group:
-                    if len(keys) > 1:
-                        yield links(keys, held)
-                    group, keys, held = row[:3], [], []
-                keys.append(row[3])
-                held.append(row[4])
-        if len(keys) > 1:
-            yield links(keys, held)
+        bands = Bands(percent)
+        for group, rows in _by_group(batches):
+            keys, band, own, above = zip(*rows)
+            bands.reach(max(band) + 1)
+            keep = np.array(keys)[close_sets(np.array(band), own, above, bands)]
+            yield pa.record_batch([*(pa.array(np.full(len(keep), x), pa.int64()) for x in group), pa.array(keep, pa.int64())], ["hub", "i", "j", "set_key"])
+    return run
+
+
+def _compare(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_group(batches):
+            held = dict(rows)  # copies of a set may come twice
+            names, sets = list(held), [np.frombuffer(x, np.uint64) for x in held.values()]
+            found = linked_pairs(sets, percent) if len(sets) > 1 else []
+            yield pa.record_batch([pa.array([names[a] for a, _ in found], pa.int64()), pa.array([names[b] for _, b in found], pa.int64())], ["a", "b"])
     return run
 
 
@@ -260,7 +321,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     returned as often as they come. Rows without a ``doc_id`` take part; a group
     of such rows alone has a null ``component_id``.
 
-    Texts are read three times and never shuffled unless the ids that select
+    Texts are read four times and never shuffled unless the ids that select
     them outgrow a broadcast. Equal sets, however many, count as one set;
     64-bit hashes stand for shingles and for whole sets.
     """
@@ -275,21 +336,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     together = signed.repartition("signature").sortWithinPartitions("signature", "set_key")
     members = saved(together.mapInArrow(_meet, "hub long, set_key long").distinct(), "members")
 
-    met = members.select("set_key").distinct()
-    wanted = saved(filled.join(met, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "wanted")
-    sets = join_narrow(single, wanted, "doc_id").select("text").mapInArrow(_sets(width), "set_key long, shingles binary")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    def texts_of(keys: DataFrame) -> DataFrame:
+        """One text of each set in ``keys``."""
+        own = filled.join(keys.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+        return join_narrow(single, saved(own.select("doc_id").distinct(), "wanted"), "doc_id").select("text")
+
+    def in_groups(rows: DataFrame) -> DataFrame:
+        return rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("long").alias("blocks"))
     placed = (
         members.join(blocks, "hub")
-        .withColumn("own", F.pmod("set_key", "blocks").cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumn("own", F.pmod("set_key", "blocks"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key")
     )
-    edges = (
-        placed.join(sets, "set_key").select("hub", "i", "j", "set_key", "shingles")
-        .repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-        .mapInArrow(_compare(percent), "a long, b long")
-    )
+    sketches = texts_of(members).mapInArrow(_sketches(width, percent), "set_key long, band long, own binary, above binary")
+    sketched = placed.join(sketches, "set_key").select("hub", "i", "j", "set_key", "band", "own", "above")
+    close = saved(in_groups(sketched).mapInArrow(_keep_close(percent), "hub long, i long, j long, set_key long"), "close")
+    sets = texts_of(close).mapInArrow(_sets(width), "set_key long, shingles binary")
+    edges = in_groups(close.join(sets, "set_key").select("hub", "i", "j", "set_key", "shingles")).mapInArrow(_compare(percent), "a long, b long")
     of_set = saved(components(edges), "components")
     smallest = (
         first.join(of_set, first.set_key == of_set.node, "left")
