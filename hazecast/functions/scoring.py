@@ -23,10 +23,11 @@ def linear_score(weights: dict[str, float], features: list[str] = FEATURES) -> C
     A missing input makes only that row's score null, so one gap cannot stop
     every location.
     """
-    return _score({f: F.lit(float(weights.get(f, 0.0))) for f in [INTERCEPT, *features]}, features)
+    return weighted_sum({f: F.lit(float(weights.get(f, 0.0))) for f in [INTERCEPT, *features]}, features)
 
 
-def _score(weights: dict[str, Column], features: list[str]) -> Column:
+def weighted_sum(weights: dict[str, Column], features: list[str] = FEATURES) -> Column:
+    """The linear score with a column for each weight, as when every row has its own model."""
     total = reduce(lambda a, b: a + b, [weights[f] * F.col(f).cast("double") for f in features], weights[INTERCEPT])
     nan_inputs = [F.isnan(F.col(f)) for f in features if f in MEASURES]
     missing = reduce(lambda a, b: a | b, nan_inputs, F.lit(False))
@@ -44,7 +45,7 @@ def score_by_each(df: DataFrame, model_weights: DataFrame, out: str = "predicted
     wide = model_weights.groupBy("model", "version").pivot("feature", terms).agg(F.first("weight"))
     wide = wide.select("model", "version", F.struct(*(F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in terms)).alias("_w"))
     pairs = df.crossJoin(wide)
-    return pairs.withColumn(out, _score({t: F.col("_w")[t] for t in terms}, features)).drop("_w")
+    return pairs.withColumn(out, weighted_sum({t: F.col("_w")[t] for t in terms}, features)).drop("_w")
 
 
 def latest_weights(model_weights: DataFrame, model: str = "RidgeRegression") -> dict[str, float]:

@@ -1,8 +1,8 @@
 """Regressors of the AQI: exact linear fits, MLlib tree ensembles, evaluation.
 
-Linear fits are one aggregation pass: the stable centred co-moments of the
-label and the fifteen features (``covar_pop``), merged across partitions, so
-only a 15 x 15 matrix reaches the driver, where the closed form is solved.
+Linear fits are one aggregation pass: the centred cross-products of the label
+and the fifteen features, merged across partitions on the executors, so only
+one small matrix reaches the driver, where the closed form is solved.
 Ordinary least squares takes the minimum-norm solution, so a constant or
 collinear feature gets the smallest weights that fit; ridge adds ``alpha`` to
 the diagonal of the centred system, which leaves the intercept unpenalised.
@@ -10,6 +10,10 @@ the diagonal of the centred system, which leaves the intercept unpenalised.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched, groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -40,40 +44,62 @@ def _merge_moments(a, b):
     return n, mean_a + delta * (n_b / n), m2_a + m2_b + np.outer(delta, delta) * (n_a * n_b / n)
 
 
-def _partition_moments(batches):
-    """Per partition: row count, column means and centred cross-products, from Arrow batches."""
-    total = None
-    for pdf in batches:
-        x = pdf.to_numpy(dtype=float)
-        if len(x) == 0:
-            continue
-        mean = x.mean(axis=0)
-        centred = x - mean
-        part = (len(x), mean, centred.T @ centred)
-        total = part if total is None else _merge_moments(total, part)
-    if total is not None:
-        yield pd.DataFrame({"n": [total[0]], "mean": [total[1].tolist()], "m2": [total[2].ravel().tolist()]})
-
-
-def centred_moments(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL):
-    """``(n, ybar, means, Sxx, sxy)`` of the training rows in one distributed pass.
-
-    Each partition reduces its rows to a count, column means and centred
-    cross-products with NumPy (vectorised over Arrow batches); the partials,
-    one small row per partition, are merged on the driver with the stable
-    parallel update. Only these summaries leave the executors.
+def merged(summaries: Iterable[tuple]) -> tuple:
+    """One summary of all rows that ``summaries`` describe."""
+    return reduce(_merge_moments, summaries)
+
+
+def unpacked(row) -> tuple:
+    """The ``(n, mean, M2)`` summary held in a row of ``moments_by``."""
+    return int(row["n"]), np.array(row["mean"]), np.array(row["m2"]).reshape(len(row["mean"]), -1)
+
+
+def _packed(keyed: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Merges neighbouring summaries of the same key, so only one key is held at a time."""
+    runs = ((key, merged(part for _, part in run)) for key, run in groupby(keyed, key=lambda x: x[0]))
+    for some in batched(runs, 1000):
+        yield pd.DataFrame({"key": [k for k, _ in some], "n": [t[0] for _, t in some], "mean": [t[1].tolist() for _, t in some],
+                            "m2": [t[2].ravel().tolist() for _, t in some]})
+
+
+def _summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts():
+        for pdf in batches:
+            keys, values = pdf["key"].to_numpy(), pdf.drop(columns="key").to_numpy(dtype=float)
+            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            for a, b in zip(edges, edges[1:]):
+                if b > a:
+                    mean = values[a:b].mean(axis=0)
+                    centred = values[a:b] - mean
+                    yield keys[a], (b - a, mean, centred.T @ centred)
+    return _packed(parts())
+
+
+def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _packed((row["key"], unpacked(row)) for pdf in batches for row in pdf.to_dict("records"))
+
+
+def moments_by(rows: DataFrame, key: str, features: list[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Row count, means and centred cross-products of features and label for each value of ``key``.
+
+    Every partition summarises its own rows, and only summaries are shuffled: a
+    key with a large share of all rows costs one row per partition. Returns
+    ``key``, ``n``, ``mean`` and ``m2``.
     """
-    cols = list(features) + [label]
-    k = len(features)
-    typed = train.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    parts = typed.mapInPandas(_partition_moments, "n long, mean array<double>, m2 array<double>").collect()
-    total = (0, np.zeros(k + 1), np.zeros((k + 1, k + 1)))
-    for r in parts:
-        total = _merge_moments(total, (int(r["n"]), np.array(r["mean"]), np.array(r["m2"]).reshape(k + 1, k + 1)))
+    schema = f"key {dict(rows.dtypes)[key]}, n long, mean array<double>, m2 array<double>"
+    typed = rows.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(c) for c in [*features, label]])
+    parts = typed.sortWithinPartitions("key").mapInPandas(_summarise, schema)
+    return parts.repartition("key").sortWithinPartitions("key").mapInPandas(_combine, schema)
+
+
+def solve_moments(total: tuple, alpha: float = 0.0, features: list[str] = FEATURES) -> dict[str, float]:
+    """Linear weights from a summary; a feature that is constant in its rows gets weight 0 with a penalty."""
     n, mean, m2 = total
-    if n == 0:
-        raise ValueError("no training rows")
-    return n, float(mean[k]), mean[:k], m2[:k, :k], m2[:k, k]
+    k = len(features)
+    if alpha > 0:
+        varies = np.diag(m2)[:k] > n * (1e-12 * np.abs(mean[:k])) ** 2
+        m2 = m2 * np.outer(np.append(varies, True), np.append(varies, True))
+    return solve_linear(float(mean[k]), mean[:k], m2[:k, :k], m2[:k, k], alpha, features)
 
 
 def solve_linear(ybar: float, means: np.ndarray, sxx: np.ndarray, sxy: np.ndarray,
@@ -101,8 +127,24 @@ def solve_linear(ybar: float, means: np.ndarray, sxx: np.ndarray, sxy: np.ndarra
 
 def fit_linear(train: DataFrame, alpha: float = 0.0, features: list[str] = FEATURES) -> dict[str, float]:
     """Least squares (``alpha`` 0) or ridge with an unpenalised intercept."""
-    _, ybar, means, sxx, sxy = centred_moments(train, features)
-    return solve_linear(ybar, means, sxx, sxy, alpha, features)
+    total = moments_by(train.withColumn("_all", F.lit(0)), "_all", features).first()
+    if total is None:
+        raise ValueError("no training rows")
+    return solve_moments(unpacked(total), alpha, features)
+
+
+def fit_linear_by(train: DataFrame, key: str, alpha: float, features: list[str] = FEATURES) -> DataFrame:
+    """A linear model for each value of ``key``: ``key``, ``train_rows`` and a struct ``weights`` of its terms."""
+    terms = [INTERCEPT, *features]
+
+    def solve(batches):
+        for pdf in batches:
+            fits = [solve_moments(unpacked(row), alpha, features) for row in pdf.to_dict("records")]
+            yield pd.DataFrame({"key": pdf["key"], "n": pdf["n"], "w": [[fit[t] for t in terms] for fit in fits]})
+
+    solved = moments_by(train, key, features).mapInPandas(solve, f"key {dict(train.dtypes)[key]}, n long, w array<double>")
+    return solved.select(F.col("key").alias(key), F.col("n").alias("train_rows"),
+                         F.struct(*[F.col("w")[i].alias(t) for i, t in enumerate(terms)]).alias("weights"))
 
 
 def weights_frame(spark: SparkSession, weights: dict[str, float], features: list[str] = FEATURES) -> DataFrame:

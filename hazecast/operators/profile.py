@@ -81,6 +81,16 @@ def band_hours(panel: DataFrame) -> DataFrame:
     )
 
 
+def daily_profile(panel: DataFrame) -> DataFrame:
+    """Stored rows, distinct hours, mean and peak AQI per city and local date; NaN stays out of mean and peak."""
+    value = F.nanvl("us_aqi", F.lit(None).cast("double"))
+    into_day = F.timestamp_diff("SECOND", F.to_date("time").cast("timestamp_ntz"), F.col("time"))
+    peak = F.max(F.when(value.isNotNull(), F.struct(value.alias("value"), (-into_day).alias("earlier"), "time")))
+    return panel.groupBy("city", F.to_date("time").alias("date")).agg(
+        F.count("*").alias("rows"), F.count_distinct("time").alias("hours"), F.avg(value).alias("mean_aqi"),
+        peak["value"].alias("peak_aqi"), peak["time"].alias("peak_time"))
+
+
 def aqi_percentiles(panel: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the AQI per city.
 

@@ -65,6 +65,20 @@ def segments(forecast: DataFrame) -> DataFrame:
     return nxt.where(F.col("next_time").isNotNull())
 
 
+def hazard_windows(forecast: DataFrame) -> DataFrame:
+    """Every unbroken stretch of hours above the alert threshold per location, with its peak.
+
+    Successive hours minus their rank give the same time, which names a stretch.
+    """
+    rank = F.row_number().over(Window.partitionBy("city").orderBy("time"))
+    hours = forecast.where(hazard_alert(F.col(SCORE))).select("city", "time", F.col(SCORE).alias("score"), rank.alias("rank"))
+    stretch = F.timestamp_add("HOUR", -F.col("rank"), F.col("time")).alias("stretch")
+    peak = F.max(F.struct("score", -F.col("rank"), "time"))
+    return hours.groupBy("city", stretch).agg(
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("hours"),
+        peak["score"].alias("peak_score"), peak["time"].alias("peak_time")).drop("stretch")
+
+
 def intensity(forecast: DataFrame) -> DataFrame:
     """Scores min-max scaled per location; a flat series gives 0."""
     s = F.col(SCORE)

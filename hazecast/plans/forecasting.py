@@ -69,6 +69,17 @@ SELECT city, time, predicted_us_aqi, {sqltext.band_case("predicted_us_aqi")} AS
 FROM r
 """
 
+# Reference SQL of the hazardous stretches: hours above the threshold, grouped where they follow one another.
+FORECAST_HAZARD_WINDOWS_SQL = f"""
+WITH fc AS ({FORECAST_72H_SQL}),
+h AS (SELECT city, time, predicted_us_aqi AS score,
+             time - to_hours(row_number() OVER (PARTITION BY city ORDER BY time)) AS stretch
+      FROM fc WHERE predicted_us_aqi > 150 AND NOT isnan(predicted_us_aqi))
+SELECT city, min(time) AS start_time, max(time) AS end_time, count(*) AS hours, max(score) AS peak_score,
+       first(time ORDER BY score DESC, time) AS peak_time
+FROM h GROUP BY city, stretch
+"""
+
 
 def usable_forecast_runs(landing: feeds.Landing) -> DataFrame:
     """Usable forecast runs with their city, air fetch time and air request window."""
@@ -87,16 +98,13 @@ def newest_runs(runs: DataFrame, by: list[str]) -> DataFrame:
     return best.select(*by, F.col("_b.run_id").alias("run_id"))
 
 
-def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = SCORING_MODEL,
-                     weights: dict[str, float] | None = None, name: str | None = None) -> DataFrame:
+def newest_forecasts(spark: SparkSession, root: str, first, last, name: str | None = None) -> DataFrame:
     """Forecast rows of the newest usable run per location and request date in ``[first, last]``.
 
     ``as_of`` is the request date. Each run belongs to one request date, so
     every day is chosen and scored in the same plan, and only chosen runs are
-    decoded. ``weights`` overrides the newest stored version of ``model``;
-    ``name`` restricts the scan to one location.
+    decoded. ``name`` restricts the scan to one location.
     """
-    weights = weights or latest_weights(tables.model_weights(spark, root), model)
     first_d, last_d = as_date(first), as_date(last)
     landing = feeds.Landing.read(spark, root, [L.FORECAST], first_d if first_d == last_d else None, name=name)
     runs = usable_forecast_runs(landing).where(
@@ -105,8 +113,14 @@ def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = S
     rows = forecast_hours(landing.of_runs(chosen))
     horizon = in_date_columns(F.col("time"), F.col("window_start"), F.date_add(F.col("window_start"), HORIZON_DAYS))
     return rows.where(horizon).select(
-        F.col("window_start").alias("as_of"), "run_id", "fetched_at", *FORECAST_COLUMNS[:-1],
-    ).withColumn(SCORE, linear_score(weights))
+        F.col("window_start").alias("as_of"), "run_id", "fetched_at", *FORECAST_COLUMNS[:-1])
+
+
+def scored_forecasts(spark: SparkSession, root: str, first, last, model: str = SCORING_MODEL,
+                     weights: dict[str, float] | None = None, name: str | None = None) -> DataFrame:
+    """``newest_forecasts`` with their scores; ``weights`` overrides the newest stored version of ``model``."""
+    weights = weights or latest_weights(tables.model_weights(spark, root), model)
+    return newest_forecasts(spark, root, first, last, name).withColumn(SCORE, linear_score(weights))
 
 
 def forecast_72h(spark: SparkSession, root: str, as_of="2025-08-01",
@@ -179,6 +193,11 @@ def forecast_segments(spark: SparkSession, root: str, as_of="2025-08-01") -> Dat
     return report.segments(forecast_72h(spark, root, as_of))
 
 
+def forecast_hazard_windows(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:
+    """When each location's air is forecast to be hazardous, and how bad it gets."""
+    return report.hazard_windows(forecast_72h(spark, root, as_of))
+
+
 def forecast_intensity(spark: SparkSession, root: str, as_of="2025-08-01") -> DataFrame:
     """Each location's forecast scores scaled to [0, 1]."""
     return report.intensity(forecast_72h(spark, root, as_of))

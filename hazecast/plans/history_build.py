@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.timecols import as_date, in_date_columns, in_days
 from hazecast.operators import feeds
 from hazecast.plans.ingest import joined_hours_sql
-from hazecast.schemas import ALL_MEASURES, CALENDAR, HISTORY_COLUMNS
+from hazecast.schemas import ALL_MEASURES, CALENDAR, HISTORY_COLUMNS, HISTORY_SCHEMA, WEATHER_VARIABLES
 from hazecast.session import shared_dir
 from hazecast.sources import sinks, tables
 
@@ -176,6 +176,37 @@ def backfill_then_refresh_days(spark: SparkSession, root: str, first="2025-07-15
     return sinks.read_history(spark, f"{work}/history")
 
 
+def history_from_refreshes(spark: SparkSession, root: str, first="2025-07-15", last="2025-08-14") -> DataFrame:
+    """A history started by the first refresh that has rows, with each later day merged into it."""
+    work = f"{shared_dir(spark)}/history_from_refreshes/{uuid.uuid4().hex}"
+    replay_days(spark, tables.responses(spark, root), tables.weather_series(spark, root),
+                tables.locations(spark, root), work, first, last, backfill=False)
+    if not sinks.table_exists(spark, f"{work}/history"):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return sinks.read_history(spark, f"{work}/history")
+
+
+def repaired_weather(history: DataFrame, series_rows: DataFrame) -> DataFrame:
+    """Stored rows with the newest complete landed weather of their hour; ``repaired`` tells which have it.
+
+    Hours without landed weather stay as stored, and so do all other columns.
+    Repairing the result again changes nothing.
+    """
+    newest = feeds.newest_per_key(feeds.complete(series_rows, WEATHER_VARIABLES), ["city", "time"],
+                                  ["fetched_at", "response_id"], WEATHER_VARIABLES)
+    landed = newest.select("city", "time", F.struct(*WEATHER_VARIABLES).alias("_landed"))
+    columns = [F.coalesce(F.col("_landed")[c], F.col(c)).alias(c) if c in WEATHER_VARIABLES else c for c in HISTORY_COLUMNS]
+    return history.join(landed, ["city", "time"], "left").select(*columns, F.col("_landed").isNotNull().alias("repaired"))
+
+
+def history_weather_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history with its weather put right, written as a history of its own."""
+    path = f"{shared_dir(spark)}/history_weather_repair/{uuid.uuid4().hex}"
+    rows = repaired_weather(tables.history(spark, root), feeds.Landing.read(spark, root).series_rows())
+    sinks.overwrite_history_dates(rows, path, ["repaired"])
+    return sinks.read_history(spark, path, extra=["repaired"])
+
+
 # -- jobs that write ---------------------------------------------------------
 
 def quarantine_job(spark: SparkSession, landing: feeds.Landing, path: str) -> int:
@@ -266,9 +297,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> int
 
 
 def replay_days(spark: SparkSession, responses: DataFrame, series: DataFrame, locations: DataFrame,
-                work: str, first, last) -> None:
+                work: str, first, last, backfill: bool = True) -> None:
     """Backfill at ``first``, then refresh each date through ``last``, resumably.
 
+    Without ``backfill`` the first refresh that has rows starts the history.
+
     The history lives in ``<work>/history``; ``<work>/progress`` records each
     applied date after its write, so a restart resumes at the first date not
     yet applied. Re-applying a date is harmless: a batch replaces its own keys.
@@ -282,8 +315,9 @@ def replay_days(spark: SparkSession, responses: DataFrame, series: DataFrame, lo
                if sinks.table_exists(spark, progress_path) else None)
     hours = feeds.joined_feed_hours(responses, series, locations)
     if applied is None:
-        sinks.replace_history(backfill_rows(hours, first_d), history_path)
-        _record(spark, progress_path, first_d, "backfill")
+        if backfill:
+            sinks.replace_history(backfill_rows(hours, first_d), history_path)
+            _record(spark, progress_path, first_d, "backfill")
         applied = first_d - dt.timedelta(days=1)
     batches_path = f"{work}/refresh_batches"
     if not sinks.table_exists(spark, batches_path):

@@ -21,6 +21,13 @@ MAX_SHIFT_HOURS = 14
 _ALL = ", ".join(HISTORY_COLUMNS)
 
 # Reference SQL of the history reports (standard SQL, as DuckDB runs it).
+HISTORY_DAILY_PROFILE_SQL = """
+WITH r AS (SELECT city, time, time::DATE AS date, CASE WHEN NOT isnan(us_aqi) THEN us_aqi END AS value FROM aqi_history)
+SELECT city, date, count(*) AS rows, count(DISTINCT time) AS hours, avg(value) AS mean_aqi, max(value) AS peak_aqi,
+       first(time ORDER BY value DESC, time) FILTER (WHERE value IS NOT NULL) AS peak_time
+FROM r GROUP BY city, date
+"""
+
 HISTORY_COVERAGE_SQL = f"""
 WITH per_key AS (SELECT city, time, count(*) AS n FROM aqi_history GROUP BY city, time),
 versions AS (SELECT city, time, count(*) AS v FROM (SELECT DISTINCT {_ALL} FROM aqi_history) GROUP BY city, time)
@@ -98,6 +105,11 @@ def history_feature_histogram(spark: SparkSession, root: str) -> DataFrame:
     return stats.histogram(tables.history(spark, root), PROFILED_COLUMNS)
 
 
+def history_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean and peak of the provider's AQI per location."""
+    return profile.daily_profile(tables.history(spark, root))
+
+
 def history_aqi_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate AQI median, 90th and 99th percentile per location."""
     return profile.aqi_percentiles(tables.history(spark, root))
@@ -136,16 +148,17 @@ def history_clock_shift(spark: SparkSession, root: str, max_shift: int = MAX_SHI
         "city", "temperature_2m", "rows",
         F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))).alias("shift"), "time",
     ).withColumn("ref_time", F.timestamp_add("HOUR", F.col("shift"), F.col("time")))
-    per_shift = shifted.join(reference, ["city", "ref_time"]).groupBy("city", "shift").agg(
-        F.sum("rows").alias("compared"),
+    per_shift = shifted.join(reference, ["city", "ref_time"], "left").groupBy("city", "shift").agg(
+        F.sum(F.when(F.col("ref").isNotNull(), F.col("rows")).otherwise(0)).alias("compared"),
         F.sum(F.when(F.col("temperature_2m") == F.col("ref"), F.col("rows")).otherwise(0)).alias("matches"),
     )
     best = per_shift.groupBy("city").agg(
         F.max(F.struct("matches", (-F.abs("shift")).alias("neg_abs"), (-F.col("shift")).alias("neg_shift"),
                        "compared")).alias("_b"),
         F.sum(F.when(F.col("shift") == 0, F.col("matches")).otherwise(0)).alias("matches_at_zero"),
+        F.max("compared").alias("most_compared"),
     )
-    return best.where(F.col("_b.compared") > 0).select(
+    return best.where("most_compared > 0").select(
         "city",
         (-F.col("_b.neg_shift")).cast("int").alias("best_shift"),
         F.col("_b.matches").cast("long").alias("matches"),

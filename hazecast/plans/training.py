@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import sqltext
-from hazecast.functions.scoring import score_by_each
+from hazecast.functions.bands import aqi_band
+from hazecast.functions.scoring import INTERCEPT, linear_score, score_by_each, weighted_sum
 from hazecast.operators import models
 from hazecast.operators.split import ordered_split as split_rows
 from hazecast.operators.split import split_sizes as count_splits
@@ -68,6 +69,13 @@ SELECT v.model, v.version, coalesce(n, 0)::BIGINT AS n, mae, rmse,
 FROM (SELECT DISTINCT model, version FROM model_weights) v LEFT JOIN m USING (model, version)
 """
 
+MODEL_RESIDUAL_BY_BAND_SQL = _STORED_PREDICTIONS + f"""
+SELECT model, version, {sqltext.band_case("actual")} AS aqi_level, count(*) AS n, avg(actual - predicted) AS mean_residual,
+       avg(abs(actual - predicted)) AS mae, sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse,
+       max(abs(actual - predicted)) AS max_abs_residual
+FROM pred GROUP BY model, version, aqi_level
+"""
+
 STORED_MODEL_CITY_ERRORS_SQL = _STORED_PREDICTIONS + _metrics_sql("model, version, city") + """
 SELECT model, version, city, n::BIGINT AS n, mae, rmse,
        CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2
@@ -162,6 +170,40 @@ def stored_model_city_errors(spark: SparkSession, root: str) -> DataFrame:
     return models.error_metrics(preds, ["model", "version", "city"])
 
 
+def model_residual_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout residuals of each stored model per health band of the actual AQI; positive means scored too low."""
+    off = F.col("actual") - F.col("predicted")
+    return holdout_comparison(spark, root).groupBy("model", "version", aqi_band(F.col("actual")).alias("aqi_level")).agg(
+        F.count("*").alias("n"), F.avg(off).alias("mean_residual"), F.avg(F.abs(off)).alias("mae"),
+        F.sqrt(F.avg(off * off)).alias("rmse"), F.max(F.abs(off)).alias("max_abs_residual"))
+
+
+def compare_location_models(history: DataFrame, save_to: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Holdout errors of a ridge model per location beside those of one model for all.
+
+    All locations are fitted in one pass. Their models are saved under
+    ``save_to`` by city code, also those of locations without test rows.
+    """
+    spark = history.sparkSession
+    shared_dir(spark)
+    split = split_rows(history).checkpoint(eager=True)
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    pooled = {} if train.isEmpty() else models.fit_linear(train, alpha)
+    path = f"{save_to}/{models.RIDGE}ByCity"
+    models.fit_linear_by(train, "city", alpha).write.mode("overwrite").parquet(path)
+    own = {t: F.col("weights")[t] for t in [INTERCEPT, *FEATURES]}
+    off = test.join(spark.read.parquet(path), "city").select(
+        "city", "train_rows", (F.col("us_aqi") - weighted_sum(own)).alias("own"), (F.col("us_aqi") - linear_score(pooled)).alias("pooled"))
+    return off.groupBy("city", "train_rows").agg(
+        F.count("*").alias("test_rows"), F.avg(F.abs("own")).alias("own_mae"), F.sqrt(F.avg(F.col("own") ** 2)).alias("own_rmse"),
+        F.avg(F.abs("pooled")).alias("pooled_mae"), F.sqrt(F.avg(F.col("pooled") ** 2)).alias("pooled_rmse"))
+
+
+def location_models(spark: SparkSession, root: str) -> DataFrame:
+    """A ridge model for every location, compared with the pooled one."""
+    return compare_location_models(tables.history(spark, root), model_root(spark))
+
+
 def compare_models(spark: SparkSession, history: DataFrame, save_to: str, alpha: float = RIDGE_ALPHA) -> DataFrame:
     """Fit the four regressors on one ordered split, save each, rank them by test RMSE.
 

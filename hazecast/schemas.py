@@ -113,6 +113,17 @@ MODEL_WEIGHTS_SCHEMA = T.StructType(
     ]
 )
 
+# Hourly covariates of forecast runs that revise their forecast.
+FORECAST_UPDATES_SCHEMA = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("city", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("time", T.TimestampNTZType()),
+    ]
+    + [T.StructField(c, T.DoubleType()) for c in MEASURES]
+)
+
 FEED_PLAN_SCHEMA = T.StructType(
     [
         T.StructField("feed", T.StringType()),
@@ -129,6 +140,7 @@ TABLE_SCHEMAS = {
     "responses": RESPONSES_SCHEMA,
     "weather_series": WEATHER_SERIES_SCHEMA,
     "aqi_history": HISTORY_SCHEMA,
+    "forecast_updates": FORECAST_UPDATES_SCHEMA,
     "model_weights": MODEL_WEIGHTS_SCHEMA,
     "feed_plan": FEED_PLAN_SCHEMA,
 }

@@ -32,6 +32,10 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "aqi_history")
 
 
+def forecast_updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "forecast_updates")
+
+
 def model_weights(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "model_weights")
 

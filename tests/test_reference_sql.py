@@ -6,9 +6,9 @@ import math
 import duckdb
 import pytest
 
-from hazecast.plans import forecasting, history_build, history_reports, ingest, training
+from hazecast.plans import forecasting, history_build, history_reports, ingest, outcomes, training
 
-TABLES = ["locations", "responses", "weather_series", "aqi_history", "model_weights", "feed_plan"]
+TABLES = ["locations", "responses", "weather_series", "aqi_history", "model_weights", "feed_plan", "forecast_updates"]
 
 CASES = [
     ("history_coverage", history_reports.history_coverage, history_reports.HISTORY_COVERAGE_SQL),
@@ -36,6 +36,10 @@ CASES = [
     ("holdout_comparison", training.holdout_comparison, training.HOLDOUT_COMPARISON_SQL),
     ("stored_model_leaderboard", training.stored_model_leaderboard, training.STORED_MODEL_LEADERBOARD_SQL),
     ("stored_model_city_errors", training.stored_model_city_errors, training.STORED_MODEL_CITY_ERRORS_SQL),
+    ("forecast_hazard_windows", forecasting.forecast_hazard_windows, forecasting.FORECAST_HAZARD_WINDOWS_SQL),
+    ("forecast_run_drift", outcomes.forecast_run_drift, outcomes.FORECAST_RUN_DRIFT_SQL),
+    ("history_daily_profile", history_reports.history_daily_profile, history_reports.HISTORY_DAILY_PROFILE_SQL),
+    ("model_residual_by_band", training.model_residual_by_band, training.MODEL_RESIDUAL_BY_BAND_SQL),
 ]
 
 
