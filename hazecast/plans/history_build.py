@@ -114,6 +114,25 @@ def newest_landed(joined_hours: DataFrame) -> DataFrame:
                                 VALUE_COLUMNS).select(*HISTORY_COLUMNS, "fetched_at")
 
 
+def history_after_refreshes(joined_hours: DataFrame, first, last) -> DataFrame:
+    """The history that a backfill at ``first`` and the refreshes of each date through ``last`` leave behind.
+
+    A refresh replaces the hours that it covers, so each hour's value is that of
+    the last date that has one: one aggregation instead of a write per date.
+    ``replay_days`` builds the same history step by step, as a stored table.
+    """
+    first, last = as_date(first), as_date(last)
+    as_of = F.date_add("window_start", REFRESH_DAYS_BEFORE)
+    refreshed = joined_hours.where((F.col("mode") == "refresh") & as_of.between(F.lit(first), F.lit(last)) & in_date_columns(
+        F.col("time"), F.col("window_start"), F.date_add("window_start", REFRESH_DAYS_BEFORE + REFRESH_DAYS_AFTER)))
+    end = first + dt.timedelta(days=BACKFILL_DAYS_AFTER)
+    filled = joined_hours.where((F.col("mode") == "backfill") & (F.col("window_end") == F.lit(end))
+                                & in_days(F.col("time"), day_before(first, BACKFILL_DAYS_BEFORE), end))
+    steps = refreshed.withColumn("step", as_of).unionByName(filled.withColumn("step", F.lit(None).cast("date")))
+    newest = feeds.newest_per_key(feeds.complete(steps), ["city", "time"], ["step", *WINNER_ORDER], VALUE_COLUMNS)
+    return newest.select(*HISTORY_COLUMNS)
+
+
 # -- queries -----------------------------------------------------------------
 
 def backfill_history(spark: SparkSession, root: str, as_of="2025-07-15") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from hazecast.functions.timecols import as_date, day_start, in_days, local_wall_
 from hazecast.operators import models
 from hazecast.operators.feeds import complete
 from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, newest_forecasts
-from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, backfill_then_refresh_days
+from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, history_after_refreshes, joined
 from hazecast.plans.training import RIDGE_ALPHA, model_root
 from hazecast.schemas import FEATURES, MEASURES
-from hazecast.sources import tables
+from hazecast.session import shared_dir
+from hazecast.sources import sinks, tables
 
 # Reference SQL of the drift between successive forecast runs (as DuckDB runs it).
 FORECAST_RUN_DRIFT_SQL = f"""
@@ -83,7 +85,8 @@ def alert_outcomes(alerts: DataFrame, observed: DataFrame) -> DataFrame:
 
 def hazard_alert_outcomes(spark: SparkSession, root: str, first="2025-07-15", last="2025-08-11") -> DataFrame:
     """Past hazard alerts checked against the air that followed, per location."""
-    return alert_outcomes(forecast_alert_history(spark, root, first, last), backfill_then_refresh_days(spark, root))
+    observed = history_after_refreshes(joined(spark, root, modes=["backfill", "refresh"]), first, as_date(last) + dt.timedelta(days=HORIZON_DAYS))
+    return alert_outcomes(forecast_alert_history(spark, root, first, last), observed)
 
 
 def daily_models(history: DataFrame, first: dt.date, last: dt.date, days: int = BACKFILL_DAYS_BEFORE,
@@ -114,14 +117,16 @@ def retraining_backtest(spark: SparkSession, root: str, first="2025-07-15", last
     """
     first, last = as_date(first), as_date(last)
     end = last + dt.timedelta(days=1)
-    history = backfill_then_refresh_days(spark, root, first, end).where(F.col("time") < day_start(end))
+    path = f"{shared_dir(spark)}/retraining_backtest/{uuid.uuid4().hex}"
+    sinks.replace_history(history_after_refreshes(joined(spark, root, modes=["backfill", "refresh"]), first, end), path)
+    history = sinks.read_history(spark, path).where(F.col("time") < day_start(end))
     fitted = daily_models(history, first, last)
     terms = [INTERCEPT, *FEATURES]
     rows = [(day, n, tuple(weights[t] for t in terms)) for day, (n, weights) in fitted.items()]
     schema = f"as_of date, train_rows long, weights struct<{', '.join(f'{t}: double' for t in terms)}>"
-    path = f"{save_to or model_root(spark)}/{models.RIDGE}"
-    spark.createDataFrame(rows, schema).write.mode("overwrite").partitionBy("as_of").parquet(path)
-    daily = spark.read.schema(schema).parquet(path)
+    models_path = f"{save_to or model_root(spark)}/{models.RIDGE}"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").partitionBy("as_of").parquet(models_path)
+    daily = spark.read.schema(schema).parquet(models_path)
     forecasts = complete(newest_forecasts(spark, root, first, last), MEASURES)
     tests = forecasts.join(history.select("city", "time", F.col("us_aqi").alias("actual")), ["city", "time"]).join(F.broadcast(daily), "as_of")
     frozen = linear_score(fitted[first][1]) if first in fitted else F.lit(None).cast("double")

@@ -78,6 +78,7 @@ def test_day_replay_equals_a_fold_and_resumes(spark, folder, scratch):
     for k in range(4):
         folded = history_build.upsert(folded, history_build.refresh_batch(hours, first + dt.timedelta(days=k)))
     assert _rows(sinks.read_history(spark, f"{scratch}/history")) == _rows(folded)
+    assert _rows(history_build.history_after_refreshes(hours, first, first + dt.timedelta(days=3))) == _rows(folded)
     progress = spark.read.parquet(f"{scratch}/progress").groupBy("as_of", "step").count().collect()
     assert len(progress) == 5 and all(r["count"] == 1 for r in progress)  # backfill, then 4 refreshes
     final = sinks.read_history(spark, f"{scratch}/history")
