@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 from math import log
 
 import pyarrow as pa
@@ -32,18 +33,25 @@ NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus\w*|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
 
 #: Weights where no page marks its article.
-DEFAULT_WORD, DEFAULT_TAG = 1.0, -1.0
+DEFAULT_WORD, DEFAULT_LINKED, DEFAULT_TAG = 1.0, 0.1, -1.0
+#: Block elements around a text that are told apart when a region is completed.
+LEVELS = 6
+_HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
 
 class Block:
     """One block's text, its number of words of each kind, and the tags since the last block."""
 
-    __slots__ = ("article", "main", "outside", "parts", "tags", "words")
+    __slots__ = ("article", "around", "main", "outside", "parts", "tags", "words")
 
     def __init__(self):
         self.parts: list[str] = []
         self.words, self.tags, self.outside = Counter(), Counter(), Counter()
         self.article = self.main = False
+        self.around: list[tuple[str, int]] = []  # tags and numbers of the block elements around it, innermost first
+
+    def mostly_links(self) -> bool:
+        return 2 * sum(n for kind, n in self.words.items() if kind.endswith(" linked")) > self.words.total()
 
 
 class PageParser(HTMLParser):
@@ -52,10 +60,11 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self._open: list[tuple[str, bool, bool, bool]] = []  # tag, left out, in an article, in a main element
+        self._open: list[tuple[str, bool, bool, bool, int]] = []  # tag, left out, in an article, in a main element, number
+        self._opened = 0
 
     def _state(self) -> tuple[bool, bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False, False)
+        return self._open[-1][1:4] if self._open else (False, False, False)
 
     def _next(self) -> None:
         if self.blocks[-1].parts:
@@ -77,8 +86,9 @@ class PageParser(HTMLParser):
             named = dict(attrs)
             out = tag in LEFT_OUT or "hidden" in named or named.get("role") in ROLES or tag == "header" and not (article or main)
             if not out and tag not in ("html", "body", "main", "article"):
-                out = any(NAMES.search(named.get(x) or "") for x in ("class", "id"))
-        self._open.append((tag, out, article or tag == "article", main or tag == "main"))
+                out = any(NAMES.search(_HUMP.sub("-", named.get(x) or "")) for x in ("class", "id"))
+        self._opened += 1
+        self._open.append((tag, out, article or tag == "article", main or tag == "main", self._opened))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,12 +109,14 @@ class PageParser(HTMLParser):
         words = len(data.split())
         if not words and (out or not self.blocks[-1].parts):
             return
-        inside = next((x[0] for x in reversed(self._open) if x[0] in BLOCKS), "body")
+        around = list(islice(((x[0], x[4]) for x in reversed(self._open) if x[0] in BLOCKS), LEVELS))
+        inside = around[0][0] if around else "body"
         kind = f"word {inside}" + " linked" * any(x[0] == "a" for x in self._open[-4:])
         block = self.blocks[-1]
         if out:
             block.outside[kind] += words
             return
+        block.around = block.around or around
         block.parts.append(data)
         block.words[kind] += words
         block.article, block.main = article, main
@@ -120,6 +132,34 @@ def parse(html: str) -> list[Block]:
     return parser.blocks
 
 
+def completed(blocks: list[Block], begin: int, end: int) -> tuple[int, int]:
+    """A region with the neighbouring blocks of the element that holds most of its words.
+
+    Titles and short last lines score too little to enter a region by
+    themselves. Lists of links end it, and so does anything but headings and
+    paragraphs where the words stand in the page's body itself.
+    """
+    held = Counter()
+    for block in blocks[begin:end]:
+        if block.around:
+            own = block.around[0][0] in ("td", "body") or len(block.around) == 1
+            held[block.around[0 if own else 1]] += block.words.total()
+    if not held:
+        return begin, end
+    holder = held.most_common(1)[0][0]
+
+    def belongs(block: Block) -> bool:
+        if block.mostly_links() or holder not in block.around:
+            return False
+        return holder[0] != "body" or block.around[1:2] == [holder] and re.fullmatch("h[1-6]|p", block.around[0][0]) is not None
+
+    while begin and belongs(blocks[begin - 1]):
+        begin -= 1
+    while end < len(blocks) and belongs(blocks[end]):
+        end += 1
+    return begin, end
+
+
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Blocks of the region with the highest score, one a line, in page order; the first of equal regions wins."""
     blocks = parse(html)
@@ -127,7 +167,7 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     best = (0.0, 0, 0)
     total, begin = 0.0, 0
     for at, block in enumerate(blocks):
-        words = sum(n * weights.get(kind, DEFAULT_WORD) for kind, n in block.words.items())
+        words = sum(n * weights.get(kind, DEFAULT_LINKED if kind.endswith(" linked") else DEFAULT_WORD) for kind, n in block.words.items())
         score = words + sum(n * weights.get(kind, DEFAULT_TAG) for kind, n in block.tags.items())
         if article or main:  # the page says where its article is
             score = max(score, 0.1) if (block.article if article else block.main) else -words
@@ -136,7 +176,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
         total += score
         if total > best[0]:
             best = (total, begin, at + 1)
-    lines = (" ".join("".join(x.parts).split()) for x in blocks[best[1] : best[2]])
+    begin, end = best[1:] if article or main else completed(blocks, *best[1:])
+    lines = (" ".join("".join(x.parts).split()) for x in blocks[begin:end])
     return "\n".join(x for x in lines if x)
 
 

@@ -63,3 +63,14 @@ def test_neighbours_are_found(spark):
     assert {x.query_id for x in found} == set(queries)
     assert next(x.vec_id for x in found if x.query_id == 7 and x.rank == 1) == 11
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_titles_and_short_last_lines_stay_with_their_text():
+    words = "The quick river runs past many old stone houses and nobody minds the noise."
+    menu = "<div><a href=1>Home</a> | <a href=2>About us</a></div>"
+    body = f"<h1>Title</h1><p>{words}</p><ul><li>A point</li></ul><p>{words}</p><p>Short.</p>"
+    want = f"Title\n{words}\nA point\n{words}\nShort."
+    layouts = (f"<body>{menu}<div><div>{body}</div></div>{menu}</body>", f"<body>{menu}{body}<small>Imprint</small></body>",
+               f'<body><div class="cookieBanner">We use a lot of cookies.</div><table><tr><td>{menu}</td><td>{body}</td></tr></table></body>')
+    for page in layouts:
+        assert main_text.main_text(page, {}) == want
