@@ -1,56 +1,64 @@
 """Late landings: files overtaken by a newer fetch that landed first.
 
 Row ``s`` overtakes row ``r`` of the same group when ``s`` was fetched strictly
-later and landed strictly earlier. A file lands after it is fetched, so such
-an ``s`` was fetched inside ``r``'s flight ``(fetched_r, landed_r)``: this is a
-range join on the fetch time, not a pairing of every two rows of a group.
-
-Fetch times are cut into fixed buckets. Each row visits only the buckets its
-flight covers, which are as many as its delay needs and never more. A bucket
-whose every row is fetched after ``r`` and landed before it adds its row count
-from a per-bucket aggregate; a bucket whose every row fails adds nothing; only
-the few boundary buckets compare rows one by one. A location polled very often
-therefore costs per-bucket aggregates, not pairs, in the middle of long flights.
+later and landed strictly earlier. Where files land after they are fetched, such
+an ``s`` was fetched during ``r``'s flight ``(fetched_r, landed_r)``.
+
+Fetch times are cut into nested buckets: seconds, 16 seconds, 256 seconds and so
+on. A flight is covered by a few whole buckets of each size, and in each of them
+the rows landed before ``r`` are counted by one pass in the order of landing.
+Only rows fetched within the same second are compared one by one, so a location
+polled very often costs sorting, never pairs of all its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 3600
+#: Sizes of nested buckets: 16**0 to 16**5 seconds (twelve days).
+LEVELS = 6
+
+
+def _bucket(seconds: Column, level: int) -> Column:
+    return F.shiftright(seconds, 4 * level)
 
 
-def _seconds(c: str):
-    return F.unix_micros(F.col(c)) / F.lit(1_000_000.0)
+def _covering(first: Column, last: Column) -> Column:
+    """Buckets that together hold the seconds after ``first`` up to the largest bucket of ``last``."""
+    def at_level(level: int) -> Column:
+        own, end = _bucket(first, level), _bucket(last, level)
+        if level < LEVELS - 1:  # what lies beyond the next larger bucket is covered by those
+            end = F.least(end, _bucket(first, level + 1) * 16 + 15)
+        buckets = F.when(end > own, F.sequence(own + 1, end)).otherwise(F.array().cast("array<long>"))
+        return F.transform(buckets, lambda b: F.struct(F.lit(level).alias("level"), b.alias("bucket")))
 
+    return F.concat(*(at_level(level) for level in range(LEVELS)))
 
-def overtaken_counts(landed: DataFrame, group: list[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+
+def overtaken_counts(landed: DataFrame, group: list[str]) -> DataFrame:
     """``landed`` plus ``overtaken``: rows of the same group fetched later and landed earlier.
 
     ``landed`` needs ``source``, ``response_id``, ``fetched_at`` and ``landed_at``
-    and one row per ``(source, response_id)``.
+    and one row per ``(source, response_id)``. Rows may land before they are
+    fetched, as clocks of two machines can differ: flights are then covered for
+    as much longer as the group's largest such difference. Rows without one of
+    both times overtake nothing and are not overtaken.
     """
     key = ["source", "response_id"]
-    rows = landed.withColumn("_b", F.floor(_seconds("fetched_at") / bucket_seconds).cast("long"))
-    members = rows.select(*group, "_b", F.col("fetched_at").alias("f_s"), F.col("landed_at").alias("l_s"))
-    buckets = members.groupBy(*group, "_b").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.min("f_s").alias("min_f"), F.max("f_s").alias("max_f"),
-        F.min("l_s").alias("min_l"), F.max("l_s").alias("max_l"),
-    )
-    last = F.floor(_seconds("landed_at") / bucket_seconds).cast("long")
-    visits = rows.where(F.col("landed_at") > F.col("fetched_at")).select(
-        *key, *group, F.col("fetched_at").alias("f_r"), F.col("landed_at").alias("l_r"),
-        F.explode(F.sequence(F.col("_b"), F.greatest(F.col("_b"), last))).alias("_b"))
-    probed = visits.join(buckets, [*group, "_b"])
-    every = (F.col("min_f") > F.col("f_r")) & (F.col("max_l") < F.col("l_r"))
-    none = (F.col("max_f") <= F.col("f_r")) | (F.col("min_l") >= F.col("l_r"))
-    whole = probed.where(every).groupBy(*key).agg(F.sum("cnt").alias("_whole"))
-    edge = (probed.where(~every & ~none).select(*key, *group, "_b", "f_r", "l_r")
-            .join(members, [*group, "_b"])
-            .where((F.col("f_s") > F.col("f_r")) & (F.col("l_s") < F.col("l_r")))
-            .groupBy(*key).agg(F.count(F.lit(1)).alias("_edge")))
-    return (rows.drop("_b").join(whole, key, "left").join(edge, key, "left")
-            .withColumn("overtaken", (F.coalesce("_whole", F.lit(0)) + F.coalesce("_edge", F.lit(0))).cast("long"))
-            .drop("_whole", "_edge"))
+    rows = landed.select(*key, *group, F.unix_micros("fetched_at").alias("f"), F.unix_micros("landed_at").alias("l"),
+                         F.unix_seconds("fetched_at").alias("second")).where("f is not null and l is not null")
+    ahead = rows.groupBy(*group).agg(F.greatest(F.max(F.col("f") - F.col("l")), F.lit(0)).alias("ahead"))
+    last = F.floor((F.col("l") + F.col("ahead")) / 1_000_000).cast("long")
+    visits = rows.join(ahead, group).select(*key, *group, "l", F.inline(_covering(F.col("second"), last)))
+    sizes = F.array(*(F.struct(F.lit(i).alias("level"), _bucket(F.col("second"), i).alias("bucket")) for i in range(LEVELS)))
+    place = [*group, "level", "bucket"]
+    members = rows.select(*group, "l", F.inline(sizes)).join(visits.select(*place).distinct(), place, "left_semi")
+    before = Window.partitionBy(*place).orderBy("l").rangeBetween(Window.unboundedPreceding, -1)
+    both = visits.withColumn("one", F.lit(0)).unionByName(members.withColumn("one", F.lit(1)), allowMissingColumns=True)
+    covered = both.withColumn("n", F.sum("one").over(before)).where("one = 0").select(*key, "n")
+
+    other = rows.select(*group, "second", F.col("f").alias("f_s"), F.col("l").alias("l_s"))
+    same_second = rows.join(other, [*group, "second"]).where("f_s > f and l_s < l").select(*key, F.lit(1).cast("long").alias("n"))
+    counts = covered.unionByName(same_second).groupBy(*key).agg(F.sum("n").alias("overtaken"))
+    return landed.join(counts, key, "left").withColumn("overtaken", F.coalesce("overtaken", F.lit(0)).cast("long"))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 30
+#: Parts over which the values of each group and column are spread to be binned.
+SPREAD = 32
 
 
 def _clean(c: str) -> Column:
@@ -50,7 +52,9 @@ def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = B
     by 0.5 each way when equal), ``w = (hi - lo) / bins``. A value falls in the
     largest bin ``b`` with ``lo + b * w <= x``, so bins are left-closed and the
     maximum lands in the last bin. The per-group bounds are a small table
-    joined back to the values, so no group is gathered into one task.
+    joined back to the distinct values with their numbers of rows. Should that
+    join be shuffled, each group's values go to SPREAD parts, so a group with most
+    of the rows is not one task's work.
     """
     values = df.select(by, *[_clean(c).alias(c) for c in columns]).unpivot(
         [by], columns, "feature", "value").where(F.col("value").isNotNull())
@@ -65,8 +69,11 @@ def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = B
     guess = F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("int")
     down = F.when(lo + guess * w > x, guess - 1).otherwise(guess)
     b = F.when((down < bins - 1) & (lo + (down + 1) * w <= x), down + 1).otherwise(down)
-    counts = (values.join(bounds, [by, "feature"]).select(by, "feature", b.alias("bin"))
-              .groupBy(by, "feature", "bin").agg(F.count(F.lit(1)).alias("count")))
+    distinct = values.groupBy(by, "feature", "value").agg(F.count(F.lit(1)).alias("rows"))
+    spread = distinct.withColumn("_part", F.pmod(F.xxhash64("value"), F.lit(SPREAD)).cast("int"))
+    per_part = bounds.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    counts = (spread.join(per_part, [by, "feature", "_part"]).select(by, "feature", b.alias("bin"), "rows")
+              .groupBy(by, "feature", "bin").agg(F.sum("rows").alias("count")))
     grid = bounds.select(by, "feature", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, [by, "feature", "bin"], "left").select(
         by, "feature", F.col("bin").cast("int"),

@@ -12,10 +12,10 @@ def _rows(seed=7, n=300):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
-        # One hot group holds about a third of the rows; delays range from seconds to days.
+        # One hot group holds about a third of the rows; delays range from days to a landing before the fetch.
         name = "Hot" if i % 3 == 0 else rnd.choice(["A", "B", "C"])
         fetched = T0 + dt.timedelta(seconds=rnd.randint(0, 5 * 86400))
-        delay = rnd.choice([5, 30, 90, 600, 3 * 3600, 2 * 86400, 0])
+        delay = rnd.choice([5, 30, 90, 600, 3 * 3600, 2 * 86400, 40 * 86400, 0, -20, -7200])
         source = rnd.choice(["responses", "weather_series"])
         rows.append((source, i, name, "weather", "refresh", fetched, fetched + dt.timedelta(seconds=delay)))
     # Ties: equal fetch or landing times never count.
