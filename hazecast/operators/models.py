@@ -10,6 +10,7 @@ the diagonal of the centred system, which leaves the intercept unpenalised.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched, groupby
@@ -18,17 +19,20 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.scoring import INTERCEPT, latest_weights, linear_score
 from hazecast.schemas import FEATURES, LABEL
+from hazecast.session import shared_dir
 
 LINEAR = "LinearRegression"
 RIDGE = "RidgeRegression"
 FOREST = "RandomForest"
 BOOSTING = "GradientBoosting"
+#: Boosting stages between two writes of the residuals.
+REBASE = 10
 
 
 def _merge_moments(a, b):
@@ -188,12 +192,7 @@ def fit_forest(train: DataFrame, seed: int = 42, features: list[str] = FEATURES)
 
 
 class BoostedModel:
-    """MLlib gradient-boosted trees fitted around the training mean.
-
-    Boosting starts from the training mean: the trees fit the centred label and
-    the mean is added back when scoring. MLlib's squared loss fits each later
-    tree to twice the residual, so its step size is half the learning rate.
-    """
+    """Gradient-boosted trees around the training mean, which is added back when scoring."""
 
     def __init__(self, pipeline: PipelineModel, offset: float):
         self.pipeline = pipeline
@@ -219,16 +218,40 @@ def _model_features(model) -> list[str]:
     return list(stages[0].getInputCols())
 
 
+def _ensemble(trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One MLlib model that adds up ``trees``, each times ``weight``."""
+    context = SparkSession.getActiveSession().sparkContext
+    kinds = context._jvm.org.apache.spark.ml.regression
+    own, weights = (context._gateway.new_array(x, len(trees)) for x in (kinds.DecisionTreeRegressionModel, context._jvm.double))
+    for i, tree in enumerate(trees):
+        own[i], weights[i] = tree._java_obj, weight
+    name = f"GBTRegressionModel_{uuid.uuid4().hex[:12]}"
+    return GBTRegressionModel(kinds.GBTRegressionModel(name, own, weights)).setFeaturesCol("features").setPredictionCol("prediction")
+
+
 def fit_boosting(train: DataFrame, seed: int = 42, learning_rate: float = 0.1,
-                 features: list[str] = FEATURES) -> BoostedModel:
-    """100 stages of depth-5 trees on 80% row samples, learning rate 0.1."""
+                 features: list[str] = FEATURES, stages: int = 100) -> BoostedModel:
+    """Trees of depth 5, each fitted to what the mean and the trees before it leave, on 80% of the rows.
+
+    MLlib's own boosting adds its first tree whole; here every stage is added
+    with the learning rate. Every REBASE stages the residuals are written to the
+    shared folder, so a lost executor costs at most that many stages.
+    """
+    shared_dir(train.sparkSession)
     mean = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
-    centred = _with_double_features(train, features).withColumn("_target", F.col(LABEL) - F.lit(mean))
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="_target", predictionCol="prediction", maxIter=100, maxDepth=5,
-        stepSize=learning_rate / 2, subsamplingRate=0.8, lossType="squared", featureSubsetStrategy="all",
-        seed=seed)
-    return BoostedModel(Pipeline(stages=[_assembler(features), gbt]).fit(centred), mean)
+    assembler = _assembler(features)
+    rows = assembler.transform(_with_double_features(train, features)).select("features", (F.col(LABEL) - F.lit(mean)).alias("rest")).persist()
+    trees = []
+    for stage in range(stages):
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="rest", predictionCol="step", maxDepth=5, seed=seed + stage)
+        trees.append(tree.fit(rows.sample(0.8, seed + stage)))
+        left = trees[-1].transform(rows).select("features", (F.col("rest") - learning_rate * F.col("step")).alias("rest"))
+        left = left.checkpoint() if (stage + 1) % REBASE == 0 else left.persist()
+        left.count()
+        rows.unpersist()
+        rows = left
+    rows.unpersist()
+    return BoostedModel(PipelineModel([assembler, _ensemble(trees, learning_rate)]), mean)
 
 
 def tree_predictions(model, df: DataFrame) -> DataFrame:

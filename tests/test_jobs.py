@@ -136,3 +136,12 @@ def test_linear_model_save_and_load(spark, scratch):
     weights = {"intercept": 1.5, **{f: 0.1 * i for i, f in enumerate(models.FEATURES)}}
     models.save_linear(spark, weights, f"{scratch}/ridge", "RidgeRegression")
     assert models.load_linear(spark, f"{scratch}/ridge") == pytest.approx(weights)
+
+
+def test_every_boosting_stage_adds_a_tenth_of_its_tree(spark):
+    df = spark.createDataFrame([(float(i % 2), 100.0 * (i % 2)) for i in range(200)], "pm10 double, us_aqi double")
+    for stages in (1, 3):
+        model = models.fit_boosting(df, features=["pm10"], stages=stages)
+        found = {r["pm10"]: r["prediction"] for r in models.tree_predictions(model, df).distinct().collect()}
+        left = 50 * 0.9**stages  # a tree fits the two values exactly, so each stage removes a tenth
+        assert found == pytest.approx({0.0: left, 1.0: 100 - left})
