@@ -42,12 +42,12 @@ _HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 class Block:
     """One block's text, its number of words of each kind, and the tags since the last block."""
 
-    __slots__ = ("article", "around", "main", "outside", "parts", "tags", "words")
+    __slots__ = ("article", "around", "outside", "parts", "tags", "words")
 
     def __init__(self):
         self.parts: list[str] = []
         self.words, self.tags, self.outside = Counter(), Counter(), Counter()
-        self.article = self.main = False
+        self.article = False
         self.around: list[tuple[str, int]] = []  # tags and numbers of the block elements around it, innermost first
 
     def mostly_links(self) -> bool:
@@ -119,7 +119,7 @@ class PageParser(HTMLParser):
         block.around = block.around or around
         block.parts.append(data)
         block.words[kind] += words
-        block.article, block.main = article, main
+        block.article = article
 
 
 def parse(html: str) -> list[Block]:
@@ -163,20 +163,17 @@ def completed(blocks: list[Block], begin: int, end: int) -> tuple[int, int]:
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Blocks of the region with the highest score, one a line, in page order; the first of equal regions wins."""
     blocks = parse(html)
-    article, main = any(x.article for x in blocks), any(x.main for x in blocks)
     best = (0.0, 0, 0)
     total, begin = 0.0, 0
     for at, block in enumerate(blocks):
         words = sum(n * weights.get(kind, DEFAULT_LINKED if kind.endswith(" linked") else DEFAULT_WORD) for kind, n in block.words.items())
         score = words + sum(n * weights.get(kind, DEFAULT_TAG) for kind, n in block.tags.items())
-        if article or main:  # the page says where its article is
-            score = max(score, 0.1) if (block.article if article else block.main) else -words
         if total <= 0:
             total, begin = 0.0, at
         total += score
         if total > best[0]:
             best = (total, begin, at + 1)
-    begin, end = best[1:] if article or main else completed(blocks, *best[1:])
+    begin, end = completed(blocks, *best[1:])
     lines = (" ".join("".join(x.parts).split()) for x in blocks[begin:end])
     return "\n".join(x for x in lines if x)
 

@@ -74,3 +74,10 @@ def test_titles_and_short_last_lines_stay_with_their_text():
                f'<body><div class="cookieBanner">We use a lot of cookies.</div><table><tr><td>{menu}</td><td>{body}</td></tr></table></body>')
     for page in layouts:
         assert main_text.main_text(page, {}) == want
+
+
+def test_the_region_is_chosen_by_its_words_not_by_article_elements():
+    words = "The quick river runs past many old stone houses and nobody minds the noise."
+    cards = "".join(f"<article><h3><a href={i}>Another story</a></h3><p>Read it now.</p></article>" for i in range(3))
+    page = f"<body><div><h1>Title</h1><p>{words}</p><p>{words}</p></div><div><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></div><div>{cards}</div></body>"
+    assert main_text.main_text(page, {}) == f"Title\n{words}\n{words}"
