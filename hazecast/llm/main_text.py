@@ -26,11 +26,17 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 INLINE = frozenset("a abbr b br cite code em font i img ins kbd label mark q s small span strike strong sub sup time tt u var".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-LEFT_OUT = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object option script select style svg template textarea title video".split())
+NEVER_TEXT = frozenset("audio button canvas head iframe label legend noscript object option script select style svg template textarea title video".split())
+#: Elements whose text is no part of an article unless they are wrapped around it.
+FURNITURE = frozenset("aside dialog footer form menu nav".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Parts of class names and ids that name such elements.
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus\w*|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+#: Names of discussions: often longer than the article, but never wrapped around it.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|replies|disqus\w*|comments?-(?:area|list|section|thread))(?:$|\s)", re.I)
+#: What becomes of an element's text.
+KEPT, LOOKS_LEFT_OUT, LEFT_OUT = range(3)
 
 #: Weights where no page marks its article.
 DEFAULT_WORD, DEFAULT_LINKED, DEFAULT_TAG = 1.0, 0.1, -1.0
@@ -54,17 +60,67 @@ class Block:
         return 2 * sum(n for kind, n in self.words.items() if kind.endswith(" linked")) > self.words.total()
 
 
+def verdict(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+    """What an element's own tag, role and names say about its text."""
+    if tag in NEVER_TEXT:
+        return LEFT_OUT
+    looks = tag in FURNITURE or tag == "header" and not in_article
+    if attrs:
+        named = dict(attrs)
+        if "hidden" in named:
+            return LEFT_OUT
+        looks = looks or named.get("role") in ROLES
+        if tag not in ("html", "body", "main", "article"):
+            names = [_HUMP.sub("-", named[x]) for x in ("class", "id") if named.get(x)]
+            if any(map(DISCUSSION.search, names)):
+                return LEFT_OUT
+            looks = looks or any(map(NAMES.search, names))
+    return LOOKS_LEFT_OUT if looks else KEPT
+
+
 class PageParser(HTMLParser):
-    """Collects a page's blocks; text that is never part of an article only counts as words outside."""
+    """Collects a page's blocks; text that is never part of an article only counts as words outside.
 
-    def __init__(self):
+    ``wrappers`` are the numbers of elements that stay, whatever they look like.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self._open: list[tuple[str, bool, bool, bool, int]] = []  # tag, left out, in an article, in a main element, number
+        self._open: list[tuple[str, int, bool, bool, int]] = []  # tag, what becomes of its text, in an article, in a main element, number
         self._opened = 0
-
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self._open[-1][1:4] if self._open else (False, False, False)
+        self._wrappers = wrappers
+        self._words = self._kept_words = 0  # outside links
+        self._begun: dict[int, int] = {}  # words before each element that may hold the article or be it
+        self._ended: list[tuple[str, int, int, int]] = []  # their tag, number, last number inside, words
+
+    def _state(self) -> tuple[int, bool, bool]:
+        return self._open[-1][1:4] if self._open else (KEPT, False, False)
+
+    def wrapped_around_text(self) -> frozenset[int]:
+        """Elements that look like furniture but hold the article, or most of the page's words.
+
+        The longest ``main`` element, or else the longest ``article``, is taken
+        for the article, unless it has fewer words than all that stays anyway
+        (a teaser in a sidebar) or a tenth of those of the element beside it.
+        """
+        self._leave(0)
+        marked = max((x for x in self._ended if x[0] in ("main", "article")), key=lambda x: (x[0] == "main", x[3]), default=None)
+        found = []
+        for tag, first, last, words in self._ended:
+            if tag in ("main", "article") or first == last:
+                continue
+            holds = marked is not None and first < marked[1] <= last
+            most = 2 * words > self._words and (marked is None or holds or 10 * marked[3] < words)
+            if most or holds and (marked[0] == "main" or marked[3] >= self._kept_words):
+                found.append(first)
+        return frozenset(found)
+
+    def _leave(self, at: int) -> None:
+        for tag, _, _, _, number in self._open[at:]:
+            if number in self._begun:
+                self._ended.append((tag, number, self._opened, self._words - self._begun.pop(number)))
+        del self._open[at:]
 
     def _next(self) -> None:
         if self.blocks[-1].parts:
@@ -82,12 +138,13 @@ class PageParser(HTMLParser):
             self.blocks[-1].parts.append(" ")
         if tag in EMPTY:
             return
-        if not out:
-            named = dict(attrs)
-            out = tag in LEFT_OUT or "hidden" in named or named.get("role") in ROLES or tag == "header" and not (article or main)
-            if not out and tag not in ("html", "body", "main", "article"):
-                out = any(NAMES.search(_HUMP.sub("-", named.get(x) or "")) for x in ("class", "id"))
         self._opened += 1
+        if out != LEFT_OUT:
+            own = verdict(tag, attrs, article or main)
+            if own == LOOKS_LEFT_OUT or tag in ("main", "article"):
+                self._begun[self._opened] = self._words
+            if own == LEFT_OUT or self._opened not in self._wrappers:
+                out = max(out, own)
         self._open.append((tag, out, article or tag == "article", main or tag == "main", self._opened))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,7 +153,7 @@ class PageParser(HTMLParser):
     def _close(self, tag: str) -> None:
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                del self._open[at:]
+                self._leave(at)
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -111,7 +168,11 @@ class PageParser(HTMLParser):
             return
         around = list(islice(((x[0], x[4]) for x in reversed(self._open) if x[0] in BLOCKS), LEVELS))
         inside = around[0][0] if around else "body"
-        kind = f"word {inside}" + " linked" * any(x[0] == "a" for x in self._open[-4:])
+        linked = any(x[0] == "a" for x in self._open[-4:])
+        kind = f"word {inside}" + " linked" * linked
+        if not linked and out != LEFT_OUT:
+            self._words += words
+            self._kept_words += 0 if out else words
         block = self.blocks[-1]
         if out:
             block.outside[kind] += words
@@ -123,12 +184,17 @@ class PageParser(HTMLParser):
 
 
 def parse(html: str) -> list[Block]:
-    parser = PageParser()
     last = html.rfind("<")
     if last >= 0 and ">" not in html[last:] and html[last + 1 : last + 2].isalpha():
         html = html[:last]  # a tag that the page's end cuts off
+    parser = PageParser()
     parser.feed(html)
     parser.close()
+    wrappers = parser.wrapped_around_text()
+    if wrappers:
+        parser = PageParser(wrappers)
+        parser.feed(html)
+        parser.close()
     return parser.blocks
 
 

@@ -81,3 +81,17 @@ def test_the_region_is_chosen_by_its_words_not_by_article_elements():
     cards = "".join(f"<article><h3><a href={i}>Another story</a></h3><p>Read it now.</p></article>" for i in range(3))
     page = f"<body><div><h1>Title</h1><p>{words}</p><p>{words}</p></div><div><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></div><div>{cards}</div></body>"
     assert main_text.main_text(page, {}) == f"Title\n{words}\n{words}"
+
+
+def test_wrappers_around_the_text_do_not_hide_it():
+    words = "The quick river runs past many old stone houses and nobody minds the noise."
+    body, want = f"<h1>Title</h1><p>{words}</p><p>{words}</p>", f"Title\n{words}\n{words}"
+    sidebar = '<div class="sidebar"><p>Our shop sells old maps.</p><ul><li><a href=1>Maps</a></ul></div>'
+    for text in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+        inner = f"<nav><a href=1>Home</a></nav>{text}{sidebar}"
+        for page in (f"<form action=x><label>Your name</label><input><button>Go</button>{inner}</form>", f'<div class="site has-sidebar">{inner}</div>',
+                     f'<form id="aspnetForm"><div id="right-sidebar">{inner}</div></form>'):
+            assert main_text.main_text(f"<body>{page}<footer>Imprint</footer></body>", {}) == want
+    teaser = f'<div class="related"><article><h3>More</h3><p>Read it now.</p></article></div><div id="comments"><article>{f"<p>{words}</p>" * 9}</article></div>'
+    for text in (f"<article>{body}</article>", f"<div>{body}</div>"):
+        assert main_text.main_text(f"<body>{text}{teaser}</body>", {}) == want
