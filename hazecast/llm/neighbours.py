@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from hazecast.llm.common import saved
 
 LEAF_ROWS = 64
+#: What rounding may add to the squared distance of equal vectors.
+ROUNDING = 1e-12
 INDEX_ROWS, QUERY_ROWS = 8192, 1024
 
 
@@ -64,7 +66,8 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     for step in range(len(leaves)):
         leaf = order[active, step]
         # With the k-th best at squared distance 2 - 2 * cosine, all nearer ones have probably come.
-        active = active[near[active, leaf] < limit * (2 - 2 * best[active, -1])]
+        # Copies of a query's vector are all looked at, as the smallest of their ids rank first.
+        active = active[near[active, leaf] <= limit * (np.maximum(0, 2 - 2 * best[active, -1]) + ROUNDING)]
         if not len(active):
             break
         leaf = order[active, step]

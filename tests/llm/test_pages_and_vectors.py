@@ -95,3 +95,15 @@ def test_wrappers_around_the_text_do_not_hide_it():
     teaser = f'<div class="related"><article><h3>More</h3><p>Read it now.</p></article></div><div id="comments"><article>{f"<p>{words}</p>" * 9}</article></div>'
     for text in (f"<article>{body}</article>", f"<div>{body}</div>"):
         assert main_text.main_text(f"<body>{text}{teaser}</body>", {}) == want
+
+
+def test_equal_vectors_rank_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "INDEX_ROWS", 300)
+    draw = np.random.default_rng(2)
+    equal = [draw.standard_normal(64).tolist() for _ in range(3)]
+    ids = draw.permutation(900).tolist()
+    table = spark.createDataFrame([(i, equal[i % 3]) for i in ids], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 50 = 0")).collect()
+    for query in range(0, 900, 50):
+        own = [x.vec_id for x in sorted(found, key=lambda x: x.rank) if x.query_id == query]
+        assert own == [i for i in range(query % 3, 900, 3) if i != query][:5]
