@@ -161,6 +161,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[i].n_replaced for i in range(1, 10)] == [2, 1, 0, 2, 1, 2, 0, 0, 0]
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    """The secret is invented."""
+    secret = "Ab3/" * 2000
+    row = pseudonyms.pseudonymised(frame(spark, [f"token={secret} end"]), "key", counted=True).first()
+    new = row.text.removeprefix("token=").removesuffix(" end")
+    assert re.fullmatch("(?:[A-Z][a-z][0-9]/){2000}", new) and row.n_replaced == 1
+    assert not any(new[i : i + 40] == secret[i : i + 40] for i in range(0, len(secret), 40))
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
     pairs = spark.range(7 * 11).select(pseudonyms.feistel(F.floor(F.col("id") / 11), F.col("id") % 11, (F.lit(7), F.lit(11)), "key", "test").alias("x"))
