@@ -116,11 +116,15 @@ def _address(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
-    """Year first, or day first with dots, or month first with slashes."""
-    layout = F.when(text.contains("-"), "yyyy-MM-dd").when(text.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
+    """Year first, or day first with dots, or month first with slashes, or day first where no month has that number.
+
+    The pseudonym keeps the layout, so that one of a day-first date with slashes
+    can read like a month-first date.
+    """
     parts = F.split(text, "[./-]")
+    day_first = text.contains(".") | (parts[0] > "12")
     year_first = F.concat_ws("-", parts[0], parts[1], parts[2])
-    other = F.when(text.contains("."), F.concat_ws("-", parts[2], parts[1], parts[0])).otherwise(F.concat_ws("-", parts[2], parts[0], parts[1]))
+    other = F.when(day_first, F.concat_ws("-", parts[2], parts[1], parts[0])).otherwise(F.concat_ws("-", parts[2], parts[0], parts[1]))
     day = F.datediff(F.when(text.contains("-"), year_first).otherwise(other).try_cast("date"), F.lit(FIRST_DAY).cast("date"))
 
     def change(day: Column) -> Column:
@@ -131,7 +135,8 @@ def _date(text: Column, key: str) -> Column:
 
     def laid_out(new: Column) -> Column:
         year, month, date = (F.split(new, "-")[i] for i in range(3))
-        return F.when(new.isNull(), text).when(layout == "yyyy-MM-dd", new).when(layout == "dd.MM.yyyy", F.concat_ws(".", date, month, year)).otherwise(F.concat_ws("/", month, date, year))
+        slashed = F.when(day_first, F.concat_ws("/", date, month, year)).otherwise(F.concat_ws("/", month, date, year))
+        return F.when(new.isNull(), text).when(text.contains("-"), new).when(text.contains("."), F.concat_ws(".", date, month, year)).otherwise(slashed)
     return _let(_let(day, change), laid_out)
 
 

@@ -170,6 +170,16 @@ def test_long_secrets_are_replaced_whole(spark):
     assert not any(new[i : i + 40] == secret[i : i + 40] for i in range(0, len(secret), 40))
 
 
+def test_dates_with_slashes_are_read_in_both_orders(spark):
+    """The dates are invented."""
+    texts = ["1990-12-25", "25/12/1990", "12/25/1990", "25.12.1990", "31/04/1990", "13/13/1990"]
+    new = {x.doc_id: x.text for x in pseudonyms.pseudonymised(frame(spark, texts), "key").collect()}
+    year, month, day = new[1].split("-")
+    assert new[1] != texts[0]
+    assert [new[i] for i in (2, 3, 4)] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
+    assert [new[5], new[6]] == texts[4:]
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
     pairs = spark.range(7 * 11).select(pseudonyms.feistel(F.floor(F.col("id") / 11), F.col("id") % 11, (F.lit(7), F.lit(11)), "key", "test").alias("x"))
