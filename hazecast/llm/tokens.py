@@ -20,14 +20,16 @@ class Encoder:
     Byte-level vocabularies split a text before every space that follows a
     non-space, whatever stands around it, so the ids of a text are those of its
     space-separated words in a row. Each word goes through the tokenizer once
-    and is then looked up, which saves most of the work on real corpora.
+    and is then looked up, which saves most of the work on real corpora. Texts
+    that hold one of the vocabulary's added tokens, such as an end mark, are rare
+    and go through the tokenizer whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         #: Whether an id's text starts with a space or a line end, as byte-level vocabularies write them.
         self._starts = np.array([(self._tokenizer.id_to_token(i) or "")[:1] in ("Ġ", "Ċ") for i in range(size)])
@@ -60,6 +62,11 @@ class Encoder:
             self._known.update(zip(rest, self._ids([x if x[:1] in (" ", "\n") and x else " " + x for x in rest])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [i for i, x in enumerate(texts) if any(token in x for token in self._added)]
+        if whole:
+            found = dict(zip(whole, self._ids([texts[i] for i in whole])))
+            rest = iter(self.encode([x for i, x in enumerate(texts) if i not in found]))
+            return [found[i] if i in found else next(rest) for i in range(len(texts))]
         pieces = [self._pieces(x) for x in texts]
         first = self._ids([x[0] for x in pieces])
         words = set().union(*(x[1:] for x in pieces)) if pieces else set()

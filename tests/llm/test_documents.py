@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from hazecast.llm import jaccard_join, licences, mixing, packing, pseudonyms, quality, token_planes
 from hazecast.llm.tokens import encoder, vocabulary_path
@@ -76,11 +77,12 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
 
 
 def test_encoder_equals_the_tokenizer():
-    own = encoder(vocabulary_path(None))
+    own, plain = encoder(vocabulary_path(None)), Tokenizer.from_file(vocabulary_path(None))
     draw = random.Random(5)
     texts = ["".join(draw.choices(["a", "Bc", " ", "\n", "\t", ".", "'s", "\u0085", "é", "5", "　", "<|endoftext|>"], k=draw.randint(0, 14))) for _ in range(3000)]
-    want = [np.array(x.ids, "<u4").tobytes() for x in own._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    want = [np.array(x.ids, "<u4").tobytes() for x in plain.encode_batch(texts, add_special_tokens=False)]
     assert own.encode(texts) == want
+    assert own.encode(["<|endoftext|>"]) == [(50256).to_bytes(4, "little")]
 
 
 def test_pieces_hold_each_id_once(spark):
