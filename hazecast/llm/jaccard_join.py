@@ -147,8 +147,8 @@ def _measure(width: int):
         for batch in batches:
             for first, texts in text_blocks(batch.column("text")):
                 values, bounds = shingle_sets(texts, width)
-                yield pa.record_batch([batch.column("doc_id").slice(first, len(texts)), pa.array(np.diff(bounds)),
-                                       pa.array(_set_keys(values, bounds))], ["doc_id", "n_shingles", "set_key"])
+                yield pa.record_batch([*(batch.column(x).slice(first, len(texts)) for x in ("doc_id", "row_key")), pa.array(np.diff(bounds)),
+                                       pa.array(_set_keys(values, bounds))], ["doc_id", "row_key", "n_shingles", "set_key"])
     return run
 
 
@@ -322,24 +322,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     of such rows alone has a null ``component_id``.
 
     Texts are read four times and never shuffled unless the ids that select
-    them outgrow a broadcast. Equal sets, however many, count as one set;
+    them outgrow a broadcast; those without an id are shuffled once. Equal sets, however many, count as one set;
     64-bit hashes stand for shingles and for whole sets.
     """
-    texts = docs.select("doc_id", "text")
-    measured = saved(texts.mapInArrow(_measure(width), "doc_id long, n_shingles long, set_key long"), "sets")
+    # Texts without an id are told by their hash.
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text")
+    measured = saved(texts.mapInArrow(_measure(width), "doc_id long, row_key long, n_shingles long, set_key long"), "sets")
     filled = measured.where("n_shingles > 0")
     # One row of each group of equal sets goes on; the others are told by their ids.
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     copies = saved(filled.join(first.where("rows > 1"), "set_key").where("doc_id <> first").select("doc_id").distinct(), "copies")
-    single = join_narrow(texts, copies, "doc_id", "left_anti")
+    unnamed = saved(texts.where("doc_id is null").distinct(), "unnamed")
+    single = join_narrow(texts.where("doc_id is not null"), copies, "doc_id", "left_anti").unionByName(unnamed)
     signed = single.select("text").mapInArrow(_sign(width, percent), "signature long, set_key long")
     together = signed.repartition("signature").sortWithinPartitions("signature", "set_key")
     members = saved(together.mapInArrow(_meet, "hub long, set_key long").distinct(), "members")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         """One text of each set in ``keys``."""
-        own = filled.join(keys.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-        return join_narrow(single, saved(own.select("doc_id").distinct(), "wanted"), "doc_id").select("text")
+        own = filled.join(keys.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.coalesce(F.min("doc_id"), F.min("row_key")).alias("row_key"))
+        return join_narrow(single, saved(own.select("row_key").distinct(), "wanted"), "row_key").select("text")
 
     def in_groups(rows: DataFrame) -> DataFrame:
         return rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")

@@ -68,6 +68,15 @@ def test_one_document_of_each_group_stays(spark):
     assert jaccard_join.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_link_others(spark):
+    base = prose(5, 60)
+    texts = [" ".join([*(f"new{i}" for i in range(edits)), *base[edits:]]) for edits in (0, 4, 8)]
+    ids = [3, None, 1, None, None]
+    assert {x.component_id for x in jaccard_join.similar_groups(frame(spark, [texts[0], texts[2]], [3, 1]), 3, 80).collect()} == {1, 3}
+    found = jaccard_join.similar_groups(frame(spark, [*texts, texts[1], texts[1].upper()], ids), 3, 80).collect()
+    assert sorted((x.doc_id or 0, x.component_id) for x in found) == [(0, 1), (0, 1), (0, 1), (1, 1), (3, 1)]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 3)
     base = prose(4, 80)
