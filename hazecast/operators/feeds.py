@@ -18,6 +18,8 @@ from hazecast.sources import tables
 
 RUN = "run_id"
 JOIN_KEYS = [RUN, "time"]
+#: Most replayed responses that are told by a broadcast index of their ids (two numbers each).
+INDEX_ROWS = 1_000_000
 AIR_SIDE = ["city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES]
 JOINED_COLUMNS = (["run_id", "city", "mode", "fetched_at", "window_start", "window_end", "time"]
                   + ALL_MEASURES + ["dayofweek", "hour", "month"])
@@ -31,13 +33,15 @@ class Landing:
     """
 
     def __init__(self, responses: DataFrame, series: DataFrame, locations: DataFrame,
-                 modes: list[str] | None = None, window_start=None, window_end=None, name: str | None = None):
+                 modes: list[str] | None = None, window_start=None, window_end=None, name: str | None = None,
+                 replayed: bool = True, listed: dict[str, DataFrame] | None = None):
         """``modes``, ``name`` and the request window restrict the landed responses at the scan.
 
         They are pushed into the Parquet reader, so a job about one mode, date or
         location never parses the bodies of the others. Series carry no request
         window, so with one they are reduced to the runs of the remaining
-        responses before anything is decoded.
+        responses before anything is decoded. Without ``replayed``, no response is there twice.
+        ``listed`` gives tables that hold at least these responses and are cheaper to look for replayed ones in.
         """
         if modes is not None:
             responses = responses.where(F.col("mode").isin(list(modes)))
@@ -47,9 +51,10 @@ class Landing:
         for column, day in (("window_start", window_start), ("window_end", window_end)):
             if day is not None:
                 responses = responses.where(F.col(column) == F.lit(day))
+        self.listed = listed or {"responses": responses, "series": series}
         if window_start is not None or window_end is not None:
             series = series.join(responses.select(RUN).distinct(), RUN, "left_semi")
-        self.responses, self.series, self.locations = responses, series, locations
+        self.responses, self.series, self.locations, self.replayed = responses, series, locations, replayed
         self._frames: dict = {}
 
     @classmethod
@@ -60,25 +65,31 @@ class Landing:
 
     def of_runs(self, runs: DataFrame) -> "Landing":
         """The landing of the given ``run_id`` only; other runs are never decoded."""
-        return Landing(*(x.join(runs.select(RUN), RUN, "left_semi") for x in (self.responses, self.series)), self.locations)
+        return Landing(*(x.join(runs.select(RUN), RUN, "left_semi") for x in (self.responses, self.series)), self.locations,
+                       replayed=self.replayed, listed=self.listed)
 
     def _get(self, key, build):
         if key not in self._frames:
             self._frames[key] = build()
         return self._frames[key]
 
-    def checked(self, feed: str, copies: bool = False) -> DataFrame:
+    def _once(self, table: str) -> DataFrame:
+        """The landed ``responses`` or ``series`` without replayed copies."""
+        rows = getattr(self, table)
+        return self._get(("once", table), lambda: without_copies(rows, self.listed[table]) if self.replayed else rows)
+
+    def checked(self, feed: str | None, copies: bool = False) -> DataFrame:
         """Checked JSON responses of one feed, with parsed arrays and reason; ``copies`` keeps replayed ones.
 
         Replayed copies are identical rows, so they are dropped once per
         response rather than once per decoded hour.
         """
-        rows = self.responses if copies else self.responses.dropDuplicates([RUN, "response_id"])
-        return self._get(("checked", feed, copies), lambda: L.check_json_responses(rows, self.locations, feed))
+        return self._get(("checked", feed, copies), lambda: L.check_json_responses(
+            self.responses if copies else self._once("responses"), self.locations, feed))
 
     def checked_series(self, copies: bool = False) -> DataFrame:
-        rows = self.series if copies else self.series.dropDuplicates([RUN, "response_id"])
-        return self._get(("checked_series", copies), lambda: L.check_series(rows, self.locations))
+        return self._get(("checked_series", copies), lambda: L.check_series(
+            self.series if copies else self._once("series"), self.locations))
 
     def status(self) -> DataFrame:
         """Every landed response, checked, one row per response, without payloads.
@@ -87,9 +98,9 @@ class Landing:
         """
         def build():
             cols = L.STATUS_COLUMNS
-            both = (self.checked(L.AIR_FEED, True).select(*cols)
-                    .unionByName(self.checked(L.WEATHER_FEED, True).select(*cols))
-                    .unionByName(self.checked_series(True).select(*cols)))
+            both = self.checked_series(True).select(*cols)
+            for feed in (L.AIR_FEED, L.WEATHER_FEED, None):
+                both = both.unionByName(self.checked(feed, True).select(*cols))
             return both.dropDuplicates([RUN, "source", "response_id"])
         return self._get("status", build)
 
@@ -132,16 +143,22 @@ class Landing:
         return self._get(("joined", clock), build)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop repeated decoded rows (from stores appended more than once): one row per ``(response_id, pos)``.
+def without_copies(landed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Landed responses without replayed copies, whose payloads stay where they are read.
 
-    The keys lead with ``run_id``, so rows already partitioned by run are
-    deduplicated in place. Columns fixed per response join the keys too, so the
-    remaining aggregate buffers are fixed-width and the dedup stays a hash
-    aggregate.
+    An index of the replayed responses comes from the ids in ``listed`` alone. All other
+    responses pass, and only the replayed ones are shuffled to keep one of each.
+    Should there be more than INDEX_ROWS of them, all responses are shuffled.
     """
-    keys = [RUN, "response_id", "pos"] + [c for c in ("mode", "city") if c in rows.columns]
-    return rows.dropDuplicates(keys)
+    keys = [RUN, "response_id"]
+    index = listed.groupBy(*keys).count().where("count > 1").select(*keys)
+    replayed = index.limit(INDEX_ROWS + 1).count()
+    if not replayed:
+        return landed
+    if replayed > INDEX_ROWS:
+        return landed.dropDuplicates(keys)
+    index = F.broadcast(index)
+    return landed.join(index, keys, "left_anti").unionByName(landed.join(index, keys, "left_semi").dropDuplicates(keys))
 
 
 def joined_feed_hours(responses: DataFrame, series: DataFrame, locations: DataFrame,

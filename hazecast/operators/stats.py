@@ -7,9 +7,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.session import shared_dir
+
 BINS = 30
-#: Parts over which the values of each group and column are spread to be binned.
-SPREAD = 32
+#: Most bounds (a group, a column and two numbers each) that are sent to every task.
+BROADCAST_BOUNDS = 1_000_000
 
 
 def _clean(c: str) -> Column:
@@ -51,11 +53,12 @@ def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = B
     Over a group's non-null, non-NaN values: ``lo = min``, ``hi = max`` (widened
     by 0.5 each way when equal), ``w = (hi - lo) / bins``. A value falls in the
     largest bin ``b`` with ``lo + b * w <= x``, so bins are left-closed and the
-    maximum lands in the last bin. The per-group bounds are a small table
-    joined back to the distinct values with their numbers of rows. Should that
-    join be shuffled, each group's values go to SPREAD parts, so a group with most
-    of the rows is not one task's work.
+    maximum lands in the last bin. The bounds come first. With them each task
+    counts its own rows by bin, so what is shuffled depends on the number of groups,
+    columns and bins, not of rows. Only more than BROADCAST_BOUNDS bounds are
+    joined by a shuffle, whose skewed partitions Spark splits.
     """
+    shared_dir(df.sparkSession)
     values = df.select(by, *[_clean(c).alias(c) for c in columns]).unpivot(
         [by], columns, "feature", "value").where(F.col("value").isNotNull())
     bounds = values.groupBy(by, "feature").agg(F.min("value").alias("lo0"), F.max("value").alias("hi0"))
@@ -64,16 +67,14 @@ def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = B
         by, "feature",
         F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
+    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins).checkpoint(eager=True)
     lo, w, x = F.col("lo"), F.col("w"), F.col("value")
     guess = F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("int")
     down = F.when(lo + guess * w > x, guess - 1).otherwise(guess)
     b = F.when((down < bins - 1) & (lo + (down + 1) * w <= x), down + 1).otherwise(down)
-    distinct = values.groupBy(by, "feature", "value").agg(F.count(F.lit(1)).alias("rows"))
-    spread = distinct.withColumn("_part", F.pmod(F.xxhash64("value"), F.lit(SPREAD)).cast("int"))
-    per_part = bounds.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    counts = (spread.join(per_part, [by, "feature", "_part"]).select(by, "feature", b.alias("bin"), "rows")
-              .groupBy(by, "feature", "bin").agg(F.sum("rows").alias("count")))
+    few = bounds.count() <= BROADCAST_BOUNDS
+    counts = (values.join(F.broadcast(bounds) if few else bounds.hint("merge"), [by, "feature"])
+              .groupBy(by, "feature", b.alias("bin")).agg(F.count("*").alias("count")))
     grid = bounds.select(by, "feature", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, [by, "feature", "bin"], "left").select(
         by, "feature", F.col("bin").cast("int"),

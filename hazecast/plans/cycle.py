@@ -30,7 +30,7 @@ def run_cycle(spark: SparkSession, root: str, work: str, as_of, retrain: bool =
     Returns one row per output written: ``step``, ``path`` and ``rows``.
     """
     history_path = history_path or f"{work}/history"
-    if not sinks.table_exists(spark, history_path):
+    if not sinks.history_exists(spark, history_path):
         sinks.replace_history(tables.history(spark, root), history_path)
     landing = Landing.read(spark, root, ["refresh"], history_build.day_before(as_of))
     batch_rows = history_build.apply_batch(spark, history_build.refresh_batch(landing.joined(), as_of), history_path)

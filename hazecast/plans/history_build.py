@@ -200,7 +200,7 @@ def history_from_refreshes(spark: SparkSession, root: str, first="2025-07-15", l
     work = f"{shared_dir(spark)}/history_from_refreshes/{uuid.uuid4().hex}"
     replay_days(spark, tables.responses(spark, root), tables.weather_series(spark, root),
                 tables.locations(spark, root), work, first, last, backfill=False)
-    if not sinks.table_exists(spark, f"{work}/history"):
+    if not sinks.history_exists(spark, f"{work}/history"):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return sinks.read_history(spark, f"{work}/history")
 
@@ -218,12 +218,27 @@ def repaired_weather(history: DataFrame, series_rows: DataFrame) -> DataFrame:
     return history.join(landed, ["city", "time"], "left").select(*columns, F.col("_landed").isNotNull().alias("repaired"))
 
 
+def repair_weather_job(series_rows: DataFrame, history_path: str) -> DataFrame:
+    """Put the weather of the history at ``history_path`` right in its place; the repaired rows with ``repaired``.
+
+    Only dates with landed weather are rewritten, all in one step. A job that
+    breaks off leaves the history as it was, and running it again changes nothing.
+    """
+    spark = series_rows.sparkSession
+    dates = [x[0] for x in series_rows.select(F.to_date("time")).distinct().collect()]
+    rows = repaired_weather(sinks.read_history(spark, history_path, dates), series_rows).checkpoint(eager=True)
+    sinks.overwrite_history_dates(rows, history_path)
+    return rows
+
+
 def history_weather_repair(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history with its weather put right, written as a history of its own."""
+    """The stored history with its weather put right in its place, and which rows were repaired."""
     path = f"{shared_dir(spark)}/history_weather_repair/{uuid.uuid4().hex}"
-    rows = repaired_weather(tables.history(spark, root), feeds.Landing.read(spark, root).series_rows())
-    sinks.overwrite_history_dates(rows, path, ["repaired"])
-    return sinks.read_history(spark, path, extra=["repaired"])
+    sinks.replace_history(tables.history(spark, root), path)
+    rows = repair_weather_job(feeds.Landing.read(spark, root).series_rows(), path)
+    dates = rows.select(F.to_date("time").alias("date")).distinct()
+    others = sinks.with_local_date(sinks.read_history(spark, path)).join(dates, sinks.DATE, "left_anti")
+    return rows.unionByName(others.drop(sinks.DATE).withColumn("repaired", F.lit(False)))
 
 
 # -- jobs that write ---------------------------------------------------------
@@ -254,7 +269,7 @@ def backfill_job(spark: SparkSession, responses: DataFrame, series: DataFrame, l
     path it overwrites.
     """
     shared_dir(spark)
-    landing = feeds.Landing(responses, series, locations, ["backfill"])
+    landing = feeds.Landing(responses, series, locations, ["backfill"], window_end=day_before(as_of, -BACKFILL_DAYS_AFTER))
     if quarantine_path:
         quarantine_job(spark, landing, quarantine_path)
     rows = backfill_rows(landing.joined(), as_of).checkpoint(eager=True)
@@ -289,7 +304,8 @@ def backfill_utc_clock_job(spark: SparkSession, responses: DataFrame, series: Da
     """
     if history_path is not None and path.rstrip("/") == history_path.rstrip("/"):
         raise ValueError("the UTC-clock rebuild must not overwrite the current history")
-    rows = backfill_rows(feeds.Landing(responses, series, locations, ["backfill"]).joined("utc"), as_of)
+    landing = feeds.Landing(responses, series, locations, ["backfill"], window_end=day_before(as_of, -BACKFILL_DAYS_AFTER))
+    rows = backfill_rows(landing.joined("utc"), as_of)
     sinks.replace_history(rows, path)
     return sinks.read_history(spark, path).count()
 
@@ -306,7 +322,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> int
     dates = [r[0] for r in batch.select(F.to_date("time").alias("d")).distinct().collect()]
     if not dates:
         return 0
-    if not sinks.table_exists(spark, history_path):
+    if not sinks.history_exists(spark, history_path):
         sinks.replace_history(batch, history_path)
         return batch.count()
     touched = sinks.read_history(spark, history_path, dates)

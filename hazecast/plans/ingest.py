@@ -124,6 +124,13 @@ WITH checked AS (
 UNION ALL
 {_json_checks("weather", WEATHER_VARIABLES)}
 UNION ALL
+SELECT 'responses' AS source, response_id, run_id, r.name, feed, mode, fetched_at, status, landed_at, window_start,
+       l.city_code AS city,
+       CASE WHEN status <> 200 THEN 'status' WHEN l.city_code IS NULL THEN 'unknown_location' ELSE 'unparseable' END AS reason
+FROM (SELECT DISTINCT response_id, run_id, name, feed, mode, fetched_at, status, landed_at, window_start
+      FROM responses WHERE feed NOT IN ('air_quality', 'weather')) r
+LEFT JOIN locations l ON r.name = l.name
+UNION ALL
 SELECT 'weather_series' AS source, response_id, run_id, name, 'weather' AS feed, mode, fetched_at, status, landed_at,
        CAST(NULL AS DATE) AS window_start, city,
        CASE WHEN status <> 200 THEN 'status' WHEN city IS NULL THEN 'unknown_location'

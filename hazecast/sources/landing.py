@@ -49,6 +49,13 @@ def feed_variables(feed: str) -> list[str]:
     return AIR_VARIABLES if feed == AIR_FEED else WEATHER_VARIABLES
 
 
+def of_feed(feed: str | None) -> Column:
+    """Whether a response belongs to ``feed``; None stands for all feeds that this library does not know."""
+    if feed is None:
+        return ~F.coalesce(F.col("feed").isin(AIR_FEED, WEATHER_FEED), F.lit(False))
+    return F.col("feed") == feed
+
+
 def location_lookup(locations: DataFrame) -> DataFrame:
     """``name -> (city, tz)``. Names match exactly: no trimming, no case folding.
 
@@ -58,23 +65,24 @@ def location_lookup(locations: DataFrame) -> DataFrame:
     return locations.select("name", F.col("city_code").alias("city"), "tz")
 
 
-def check_json_responses(responses: DataFrame, locations: DataFrame, feed: str) -> DataFrame:
-    """One row per landed JSON response of ``feed`` with its parsed arrays and reason.
+def check_json_responses(responses: DataFrame, locations: DataFrame, feed: str | None, keep: list[str] = []) -> DataFrame:
+    """One row per landed JSON response of ``feed`` with its parsed arrays and reason; ``keep`` names further columns to keep.
 
     ``reason`` is the first that applies: ``status`` (not 200),
     ``unknown_location``, ``unparseable`` (not JSON, or no ``hourly`` object with
-    every requested array) or ``unequal_arrays``; null for a good response.
-    Replayed copies are not removed here.
+    every requested array) or ``unequal_arrays``; null for a good response. Of an
+    unknown feed (``feed`` is None) nothing can be requested, so none of its
+    responses is good. Replayed copies are not removed here.
     """
     variables = feed_variables(feed)
     arrays = ["time"] + variables
     parsed = (
-        responses.where(F.col("feed") == feed)
-        .select(*RESPONSE_META, F.from_json("body", payload_schema(variables))["hourly"].alias("hourly"))
+        responses.where(of_feed(feed))
+        .select(*RESPONSE_META, *keep, F.from_json("body", payload_schema(variables))["hourly"].alias("hourly"))
         .join(location_lookup(locations), "name", "left")
     )
     hourly = F.col("hourly")
-    missing = _any([hourly.isNull()] + [hourly[a].isNull() for a in arrays])
+    missing = _any([hourly.isNull()] + [hourly[a].isNull() for a in arrays]) if feed else F.lit(True)
     n = F.size(hourly["time"])
     unequal = _any([F.size(hourly[a]) != n for a in variables])
     reason = (

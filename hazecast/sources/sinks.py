@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from hazecast.sources import snapshots
 
 DATE = "date"
 
@@ -16,27 +17,27 @@ def with_local_date(df: DataFrame) -> DataFrame:
 
 
 def replace_history(df: DataFrame, path: str) -> None:
-    """Replace the whole stored history, partitioned by local date."""
-    with_local_date(df.select(*HISTORY_COLUMNS)).write.mode("overwrite").partitionBy(DATE).parquet(path)
+    """Replace the whole stored history in one step, partitioned by local date.
+
+    Until the new history is complete, readers and later runs see the old one.
+    """
+    snapshots.write(with_local_date(df.select(*HISTORY_COLUMNS)), path, DATE, keep_others=False)
 
 
 def overwrite_history_dates(df: DataFrame, path: str, extra: list[str] | None = None) -> None:
-    """Rewrite only the local dates present in ``df``; other dates stay untouched.
+    """Replace the local dates present in ``df`` in one step; other dates stay untouched."""
+    snapshots.write(with_local_date(df.select(*HISTORY_COLUMNS, *(extra or []))), path, DATE, keep_others=True)
 
-    Dynamic partition overwrite stages the new files and swaps in just the
-    partitions the job wrote, so a refresh of two days rewrites two days.
-    """
-    cols = HISTORY_COLUMNS + list(extra or [])
-    (with_local_date(df.select(*cols)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(path))
+
+def history_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a history is stored at ``path``."""
+    return snapshots.exists(spark, path)
 
 
 def read_history(spark: SparkSession, path: str, dates: list | None = None, extra: list[str] | None = None) -> DataFrame:
     """Read a stored history; with ``dates`` only those partitions are scanned."""
-    df = spark.read.parquet(path)
-    if dates is not None:
-        df = df.where(F.col(DATE).isin(list(dates)))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], *(extra or []))
+    df = snapshots.read(spark, path, None if dates is None else [str(x) for x in dates])
+    return df.select(*HISTORY_COLUMNS, *(extra or []))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:

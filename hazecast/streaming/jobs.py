@@ -1,13 +1,13 @@
 """Streaming jobs over landed files: history upsert, forecast publication,
 quarantine and run status.
 
-Each job is one Structured Streaming query over ``landed_stream`` with a
-``foreachBatch`` that first absorbs the micro-batch into the landing store and
-then applies its own merge to the runs the batch touched. Every merge is
-idempotent, so a batch re-run after a failure (same batch id, restarted from
-the checkpoint) or a file landed twice changes nothing. Watermarks do not fit
-here: the newest fetch must win however late it lands, so the state lives in
-the tables themselves.
+Each job is one Structured Streaming query that merges every micro-batch into
+the job's own tables. History and forecast take complete fetch runs from
+``run_feeds``, so a batch never rereads what landed before; quarantine and run
+status keep one narrow row per response. Every merge is idempotent, so a batch
+re-run after a failure (same batch id, restarted from the checkpoint) or a file
+landed twice changes nothing. Watermarks do not fit here: the newest fetch must
+win however late it lands, so what was written last lives in the tables.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.scoring import linear_score
-from hazecast.operators.feeds import newest_per_key
+from hazecast.operators.feeds import Landing, newest_per_key
 from hazecast.plans.history_build import VALUE_COLUMNS, WINNER_ORDER, landed_candidates, upsert
 from hazecast.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, SCORE
 from hazecast.session import shared_dir
 from hazecast.sources import landing as L
-from hazecast.sources import sinks
+from hazecast.sources import sinks, snapshots
 from hazecast.sources.sinks import table_exists
 from hazecast.functions.timecols import in_date_columns
-from hazecast.streaming.landing_state import (LandingState, landed_stream, overwrite_buckets, run_bucket,
+from hazecast.streaming import run_feeds
+from hazecast.streaming.landing_state import (LandingState, landed_stream, landed_streams, overwrite_buckets, run_bucket,
                                                split_batch)
 
 STREAM_EXTRA = ["fetched_at", "run_id"]
@@ -48,16 +49,14 @@ class HistoryUpsert:
 
     def start_from(self, history: DataFrame) -> None:
         """Seed the table from a stored history, once."""
-        if not table_exists(self.spark, self.path):
+        if not sinks.history_exists(self.spark, self.path):
             seeded = history.select(*HISTORY_COLUMNS, F.lit(None).cast("timestamp").alias("fetched_at"),
                                     F.lit(None).cast("long").alias("run_id"))
-            sinks.with_local_date(seeded).write.mode("overwrite").partitionBy(sinks.DATE).parquet(self.path)
+            sinks.overwrite_history_dates(seeded, self.path, STREAM_EXTRA)
 
-    def apply(self, state: LandingState, runs: DataFrame, buckets: list[int]) -> None:
-        joined = state.joined(runs, buckets)
-        if joined is None:
-            return
-        cand = newest_per_key(landed_candidates(joined), ["city", "time"], WINNER_ORDER, VALUE_COLUMNS)
+    def apply(self, landing: Landing) -> None:
+        """Merge complete runs; only the dates of their hours are read and rewritten."""
+        cand = newest_per_key(landed_candidates(landing.joined()), ["city", "time"], WINNER_ORDER, VALUE_COLUMNS)
         cand = cand.select(*HISTORY_COLUMNS, *STREAM_EXTRA).checkpoint(eager=True)
         dates = [r[0] for r in cand.select(F.to_date("time")).distinct().collect()]
         if not dates:
@@ -77,61 +76,51 @@ class HistoryUpsert:
 class ForecastPublisher:
     """Publishes each location's forecast from its newest usable forecast run.
 
-    ``<path>/runs`` lists every run that was published, and a location shows the
-    newest of its runs. The list only grows, so a write that breaks off never
-    loses a publication; ``<path>/rows`` the scored rows, partitioned by a hash bucket
-    of the location and replaced whole per location, never merged across runs.
+    The table under ``path`` holds, for each hash bucket of locations, the scored
+    hours and a list of the run that each location shows. Both change in one step,
+    so a write that breaks off leaves the publication as it was. The list has one
+    row per location, however many runs were published.
     """
 
+    ROWS, RUNS = "rows", "runs"
+
     def __init__(self, spark: SparkSession, path: str, weights: dict[str, float]):
         self.spark, self.path, self.weights = spark, path.rstrip("/"), weights
 
-    def apply(self, state: LandingState, runs: DataFrame, buckets: list[int]) -> None:
-        usable = L.run_status(state.status(runs, buckets)).where(
-            F.col("usable") & (F.col("mode") == L.FORECAST) & F.col("city").isNotNull())
+    def _stored(self, kind: str, buckets: list[int]) -> DataFrame:
+        return snapshots.read(self.spark, self.path, [f"{kind}-{b}" for b in buckets])
+
+    def apply(self, landing: Landing) -> None:
+        usable = landing.runs().where(F.col("usable") & (F.col("mode") == L.FORECAST) & F.col("city").isNotNull())
         best = usable.groupBy("city").agg(F.max(F.struct("fetched_at", "run_id")).alias("_new"))
-        index_path = f"{self.path}/runs"
-        if table_exists(self.spark, index_path):
-            cur = self._shown().select("city", F.struct("fetched_at", "run_id").alias("_cur"))
-            best = best.join(cur, "city", "left").where(F.col("_cur").isNull() | (F.col("_new") > F.col("_cur")))
+        exists = snapshots.exists(self.spark, self.path)
+        if exists:
+            shown = self._stored(self.RUNS, range(CITY_BUCKETS)).select("city", F.struct("fetched_at", "run_id").alias("_cur"))
+            best = best.join(shown, "city", "left").where(F.col("_cur").isNull() | (F.col("_new") > F.col("_cur")))
         winners = best.select("city", F.col("_new.fetched_at").alias("fetched_at"),
                               F.col("_new.run_id").alias("run_id")).checkpoint(eager=True)
-        if winners.isEmpty():
+        buckets = [r[0] for r in winners.select(city_bucket()).distinct().collect()]
+        if not buckets:
             return
-        joined = state.joined(winners.select("run_id"), buckets)
-        rows = None
-        if joined is not None:
-            rows = (joined.where((F.col("mode") == L.FORECAST)
-                                 & in_date_columns(F.col("time"), F.col("window_start"), F.col("window_end")))
-                    .join(winners.select("run_id"), "run_id", "left_semi")
-                    .select(*FORECAST_COLUMNS[:-1], "run_id", "fetched_at")
-                    .withColumn(SCORE, linear_score(self.weights))
-                    .select(*FORECAST_COLUMNS, "run_id", "fetched_at"))
-        rows_path = f"{self.path}/rows"
-        city_buckets = [r[0] for r in winners.select(city_bucket()).distinct().collect()]
-        if table_exists(self.spark, rows_path):
-            kept = (self.spark.read.parquet(rows_path).where(F.col("bucket").isin(city_buckets))
-                    .join(winners.select("city"), "city", "left_anti").drop("bucket"))
-            merged = kept if rows is None else kept.unionByName(rows)
-        else:
-            merged = rows
-        if merged is not None:
-            overwrite_buckets(merged.withColumn("bucket", city_bucket()).checkpoint(eager=True), rows_path)
-        winners.write.mode("append").parquet(index_path)
-
-    def _shown(self) -> DataFrame:
-        """The run that each location shows."""
-        published = self.spark.read.parquet(f"{self.path}/runs")
-        newest = published.groupBy("city").agg(F.max(F.struct("fetched_at", "run_id")).alias("_b"))
-        return newest.select("city", "_b.fetched_at", "_b.run_id")
-
-    def result(self) -> DataFrame:
-        rows_path = f"{self.path}/rows"
-        if not table_exists(self.spark, rows_path):
+        hours = landing.joined().where((F.col("mode") == L.FORECAST)
+                                       & in_date_columns(F.col("time"), F.col("window_start"), F.col("window_end")))
+        scored = (hours.join(winners.select("run_id"), "run_id", "left_semi").withColumn(SCORE, linear_score(self.weights))
+                  .select(*FORECAST_COLUMNS, "run_id", "fetched_at"))
+        parts = []
+        for kind, new in ((self.ROWS, scored), (self.RUNS, winners)):
+            if exists:
+                # A newer run without hours leaves nothing to show, not the older run's hours.
+                kept = self._stored(kind, buckets).join(winners.select("city"), "city", "left_anti")
+                new = kept.unionByName(new, allowMissingColumns=True)
+            parts.append(new.withColumn("part", F.concat(F.lit(f"{kind}-"), city_bucket())))
+        table = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        # A bucket whose locations show no hour any more must not keep its old ones: its list stands in for them.
+        snapshots.write(table, self.path, "part", keep_others=True, emptied=[f"{self.ROWS}-{b}" for b in buckets])
+
+    def result(self) -> DataFrame | None:
+        if not snapshots.exists(self.spark, self.path):
             return None
-        rows = self.spark.read.parquet(rows_path).select(*FORECAST_COLUMNS, "run_id", "fetched_at")
-        # A newer run without hours leaves nothing to show, not the older run's hours.
-        return rows.join(self._shown().select("city", "run_id"), ["city", "run_id"], "left_semi").select(rows.columns)
+        return self._stored(self.ROWS, range(CITY_BUCKETS)).select(*FORECAST_COLUMNS, "run_id", "fetched_at")
 
 
 class QuarantineAppend:
@@ -144,7 +133,11 @@ class QuarantineAppend:
         self.spark, self.path = spark, path.rstrip("/")
 
     def apply(self, state: LandingState, runs: DataFrame, buckets: list[int]) -> None:
-        bad = state.status(runs, buckets).where(F.col("reason").isNotNull()).select(*self.COLUMNS)
+        self.add(state.status(runs, buckets).where(F.col("reason").isNotNull()))
+
+    def add(self, bad: DataFrame) -> None:
+        """Append the given unusable responses that are not there yet."""
+        bad = bad.select(*self.COLUMNS)
         if table_exists(self.spark, self.path):
             done = self.spark.read.parquet(self.path).select("source", "response_id")
             bad = bad.join(done, ["source", "response_id"], "left_anti")
@@ -187,37 +180,45 @@ class RunStatusTracker:
         return self.spark.read.parquet(self.path).select(*self.COLUMNS)
 
 
-def run_landing_stream(spark: SparkSession, responses_dir: str, series_dir: str, locations: DataFrame,
-                       state_dir: str, checkpoint_dir: str, handlers: list, max_files_per_trigger: int | None = None,
-                       timeout_s: float | None = None) -> None:
+def _process(spark: SparkSession, stream: DataFrame, per_batch, checkpoint_dir: str) -> None:
     """Process every landed file not yet processed, then stop (``availableNow``).
 
-    Restarting with the same ``checkpoint_dir`` resumes after the last
-    committed micro-batch. Each batch is absorbed into the landing store under
-    ``state_dir``, then every handler merges the runs the batch touched.
+    Restarting with the same ``checkpoint_dir`` resumes after the last committed micro-batch.
     """
+    query = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _run_complete(spark: SparkSession, landing: dict, locations: DataFrame, work: str, modes: list[str], handler,
+                  quarantine: QuarantineAppend | None, max_files_per_trigger: int | None) -> None:
+    """Give every complete run of ``modes`` to ``handler`` once both its feeds have landed."""
     shared_dir(spark)
-    state = LandingState(spark, state_dir, locations)
+    run_feeds.use_keyed_state(spark)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        responses, series = split_batch(batch)
-        runs, buckets = state.absorb(responses, series)
-        if buckets:
-            for handler in handlers:
-                handler.apply(state, runs, buckets)
+        released = batch.checkpoint(eager=True)
+        if quarantine:
+            quarantine.add(run_feeds.unusable(released))
+        handler.apply(run_feeds.as_landing(released, locations))
+
+    streams = landed_streams(spark, landing["responses"], landing["weather_series"], max_files_per_trigger)
+    _process(spark, run_feeds.complete_runs(*streams, locations, modes), per_batch, f"{work}/checkpoint")
 
-    query = (landed_stream(spark, responses_dir, series_dir, max_files_per_trigger).writeStream
-             .foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
 
+def _run_statuses(spark: SparkSession, landing: dict, locations: DataFrame, work: str, handler,
+                  max_files_per_trigger: int | None) -> None:
+    """Give the runs that each batch touched to ``handler``, with the status of all their responses."""
+    shared_dir(spark)
+    state = LandingState(spark, f"{work}/state", locations)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        runs, buckets = state.absorb(*split_batch(batch))
+        if buckets:
+            handler.apply(state, runs, buckets)
 
-def _run(spark: SparkSession, landing: dict, locations: DataFrame, work: str, handlers: list,
-         max_files_per_trigger: int | None) -> None:
-    run_landing_stream(spark, landing["responses"], landing["weather_series"], locations, f"{work}/state",
-                       f"{work}/checkpoint", handlers, max_files_per_trigger)
+    streams = landed_streams(spark, landing["responses"], landing["weather_series"], max_files_per_trigger)
+    _process(spark, landed_stream(*streams), per_batch, f"{work}/checkpoint")
 
 
 def stream_history_upsert(spark: SparkSession, landing: dict, locations: DataFrame, history: DataFrame,
@@ -231,7 +232,7 @@ def stream_history_upsert(spark: SparkSession, landing: dict, locations: DataFra
     handler = HistoryUpsert(spark, f"{work}/history")
     handler.start_from(history)
     quarantine = QuarantineAppend(spark, f"{work}/quarantine")
-    _run(spark, landing, locations, work, [handler, quarantine], max_files_per_trigger)
+    _run_complete(spark, landing, locations, work, ["backfill", "refresh"], handler, quarantine, max_files_per_trigger)
     return handler.result()
 
 
@@ -239,7 +240,7 @@ def stream_forecast_publish(spark: SparkSession, landing: dict, locations: DataF
                             work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Publish the newest usable forecast per location from newly landed files; the publication."""
     handler = ForecastPublisher(spark, f"{work}/forecast", weights)
-    _run(spark, landing, locations, work, [handler], max_files_per_trigger)
+    _run_complete(spark, landing, locations, work, [L.FORECAST], handler, None, max_files_per_trigger)
     return handler.result()
 
 
@@ -247,7 +248,7 @@ def stream_response_quarantine(spark: SparkSession, landing: dict, locations: Da
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Quarantine unusable responses from newly landed files; the quarantine table."""
     handler = QuarantineAppend(spark, f"{work}/quarantine")
-    _run(spark, landing, locations, work, [handler], max_files_per_trigger)
+    _run_statuses(spark, landing, locations, work, handler, max_files_per_trigger)
     return handler.result()
 
 
@@ -255,5 +256,5 @@ def stream_run_status(spark: SparkSession, landing: dict, locations: DataFrame,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Track run status from newly landed files; one row per run seen."""
     handler = RunStatusTracker(spark, f"{work}/runs")
-    _run(spark, landing, locations, work, [handler], max_files_per_trigger)
+    _run_statuses(spark, landing, locations, work, handler, max_files_per_trigger)
     return handler.result()

@@ -1,17 +1,12 @@
-"""Landed files as a stream, and the decoded state every streaming job shares.
+"""Landed files as a stream, and the status of every response seen so far.
 
 Both landing folders are read as one stream (each with its declared schema),
 so one ``foreachBatch`` sees responses and weather series in landing order.
-A fetch run's two feeds can land in different micro-batches, so every batch is
-first absorbed into a landing store:
-
-* ``status``: one narrow row per landed response (its check and reason);
-* ``air`` and ``weather``: the decoded hourly rows of good responses.
-
-The stores are partitioned by a hash bucket of ``run_id``, so a batch reads
-back only the buckets of the runs it touched. Rows are appended before status
-rows, and status rows act as the commit marker; readers drop repeated rows, so
-re-running a batch after a failure, or landing a file twice, changes nothing.
+Each batch adds one narrow row per response, its check and reason, to a store
+that is partitioned by a hash bucket of ``run_id``. A run's two feeds can land in
+different batches, so a batch reads back the buckets of the runs it touched.
+Readers drop repeated rows, so re-running a batch after a failure, or landing a
+file twice, changes nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.timecols import with_calendar
-from hazecast.operators.feeds import JOIN_KEYS, JOINED_COLUMNS, Landing, distinct_rows
-from hazecast.schemas import AIR_VARIABLES, RESPONSES_SCHEMA, WEATHER_SERIES_SCHEMA, WEATHER_VARIABLES
+from hazecast.operators.feeds import Landing
+from hazecast.schemas import RESPONSES_SCHEMA, WEATHER_SERIES_SCHEMA
 from hazecast.sources import landing as L
 from hazecast.sources.sinks import table_exists
 
@@ -34,18 +28,22 @@ def run_bucket(col: str = "run_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(RUN_BUCKETS)).cast("int")
 
 
-def landed_stream(spark: SparkSession, responses_dir: str, series_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both landing folders as one stream of rows tagged with their source table."""
+def landed_streams(spark: SparkSession, responses_dir: str, series_dir: str,
+                   max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Streams of both landing folders, in their table schemas."""
     def reader(schema, path):
         r = spark.readStream.schema(schema)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         return r.parquet(path)
 
-    resp = reader(RESPONSES_SCHEMA, responses_dir).select(F.lit(L.SOURCE_RESPONSES).alias(SOURCE), "*")
-    ser = reader(WEATHER_SERIES_SCHEMA, series_dir).select(F.lit(L.SOURCE_SERIES).alias(SOURCE), "*")
-    return resp.unionByName(ser, allowMissingColumns=True)
+    return reader(RESPONSES_SCHEMA, responses_dir), reader(WEATHER_SERIES_SCHEMA, series_dir)
+
+
+def landed_stream(responses: DataFrame, series: DataFrame) -> DataFrame:
+    """Both landing folders as one stream of rows tagged with their source table."""
+    return responses.select(F.lit(L.SOURCE_RESPONSES).alias(SOURCE), "*").unionByName(
+        series.select(F.lit(L.SOURCE_SERIES).alias(SOURCE), "*"), allowMissingColumns=True)
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +65,7 @@ def overwrite_buckets(df: DataFrame, path: str) -> None:
 
 
 class LandingState:
-    """The decoded landing store under ``root``."""
+    """The store of response statuses under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, locations: DataFrame):
         self.spark, self.root, self.locations = spark, root.rstrip("/"), locations
@@ -100,12 +98,6 @@ class LandingState:
         if known is not None:
             status = status.join(known.select(SOURCE, "response_id"), [SOURCE, "response_id"], "left_anti")
         status = status.checkpoint(eager=True)
-        fresh = status.select(SOURCE, "response_id")
-        air = landing.air_rows().join(fresh.where(F.col(SOURCE) == L.SOURCE_RESPONSES).select("response_id"),
-                                      "response_id", "left_semi")
-        wx = landing.run_weather_rows().join(fresh.select("response_id"), "response_id", "left_semi")
-        for name, rows in (("air", air), ("weather", wx)):
-            append_by_bucket(distinct_rows(rows).withColumn("bucket", run_bucket()), self.path(name))
         append_by_bucket(status, self.path("status"))
         return runs, buckets
 
@@ -113,14 +105,3 @@ class LandingState:
         """Stored response status of the given runs, one row per response."""
         df = self._read("status", buckets)
         return df.join(runs.select("run_id"), "run_id", "left_semi").dropDuplicates(["run_id", SOURCE, "response_id"])
-
-    def joined(self, runs: DataFrame, buckets: list[int]) -> DataFrame | None:
-        """Joined hourly rows of the given runs, from both stored feeds."""
-        air, wx = self._read("air", buckets), self._read("weather", buckets)
-        if air is None or wx is None:
-            return None
-        air = distinct_rows(air.join(runs.select("run_id"), "run_id", "left_semi")).select(
-            "run_id", "time", "city", "mode", "fetched_at", "window_start", "window_end", *AIR_VARIABLES)
-        wx = distinct_rows(wx.join(runs.select("run_id"), "run_id", "left_semi")).select(
-            "run_id", "time", *WEATHER_VARIABLES)
-        return with_calendar(air.join(wx, JOIN_KEYS, "inner")).select(*JOINED_COLUMNS)

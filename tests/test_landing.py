@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from hazecast.operators.feeds import Landing
+from hazecast.operators.feeds import Landing, without_copies
 from tests import helpers as H
 
 D0 = dt.datetime(2025, 7, 14)
@@ -123,3 +123,33 @@ def test_series_across_a_daylight_saving_change_uses_each_steps_offset(spark):
                                         _series_values(4))])
     rows = Landing(H.responses(spark, []), ser, locs).series_rows().orderBy("pos").collect()
     assert [r["time"] for r in rows] == [dt.datetime(2025, 3, 9, h) for h in (0, 1, 3, 4)]
+
+
+def test_responses_of_an_unknown_feed_are_reported(spark):
+    text = H.body(D0, 48, H.AIR)
+    rows = [H.response(1, 1, "Alpha", "pollen", "refresh", W0, W1, FETCH, text=text), H.response(2, 1, "Nowhere", "pollen", "refresh", W0, W1, FETCH, text=text),
+            H.response(3, 2, "Alpha", "pollen", "refresh", W0, W1, FETCH, status=404, text="{}"), H.response(4, 3, "Alpha", None, "refresh", W0, W1, FETCH, text=text)]
+    landing = Landing(H.responses(spark, rows), H.series(spark, []), H.locations(spark))
+    assert {x.response_id: x.reason for x in landing.status().collect()} == {1: "unparseable", 2: "unknown_location", 3: "status", 4: "unparseable"}
+    assert {x.run_id: (x.responses, x.usable) for x in landing.runs().collect()} == {1: (2, False), 2: (1, False), 3: (1, False)}
+
+
+def test_only_replayed_responses_are_shuffled(spark, scratch):
+    rows = [H.response(i, i, "Alpha", "air_quality", "refresh", W0, W1, FETCH, text=H.body(D0, 2, H.AIR)) for i in range(20)]
+    for copies, folder in ((rows, "once"), (rows + rows[:3] + rows[:1], "replayed")):
+        H.responses(spark, copies).write.parquet(f"{scratch}/{folder}")
+        landed = spark.read.parquet(f"{scratch}/{folder}")
+        once = without_copies(landed, landed)
+        assert sorted(x.response_id for x in once.collect()) == list(range(20))
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        if folder == "once":
+            assert "Exchange" not in plan
+        else:  # payloads are only shuffled behind the join that lets replayed ids through
+            assert plan.count("partial_first(body") == plan.count("LeftSemi") > 0
+
+
+def test_many_replayed_responses_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.feeds.INDEX_ROWS", 1)
+    rows = [H.response(i, i, "Alpha", "air_quality", "refresh", W0, W1, FETCH, text="{}") for i in range(5)] * 2
+    landed = H.responses(spark, rows)
+    assert sorted(x.response_id for x in without_copies(landed, landed).collect()) == list(range(5))

@@ -7,6 +7,7 @@ and the last wave replays the first.
 """
 
 import datetime as dt
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -17,6 +18,7 @@ from hazecast.operators.feeds import Landing
 from hazecast.plans.history_build import newest_landed, upsert
 from hazecast.schemas import FEATURES, HISTORY_COLUMNS, HISTORY_SCHEMA, MEASURES
 from hazecast.sources import landing as L
+from hazecast.sources import snapshots
 from hazecast.streaming import jobs
 from tests import helpers as H
 
@@ -150,3 +152,51 @@ def test_stream_run_status_tracks_usable_at(spark, streamed):
     h = dt.timedelta(hours=1)
     assert got.loc[2, "usable_at"] == pd.Timestamp((T + 7 * h).replace(tzinfo=None))
     assert pd.isna(got.loc[5, "usable_at"]) and not got.loc[5, "usable"]
+
+
+def test_the_first_feed_waits_in_the_state(spark, tmp_path):
+    """Files of earlier waves are moved away: a batch needs only what it brings and what waits for it."""
+    h, locs, work = dt.timedelta(hours=1), H.locations(spark), f"{tmp_path}/work"
+    early = ([_air(2, 2, "Alpha", "refresh", T, T + h, bump=5), _air(9, 9, "Alpha", "refresh", T - h, T + h, bump=7),
+              H.response(7, 7, "Beta", "pollen", "refresh", W0, W1, T, T + h, text="{}")], [_series(9, 109, "Alpha", "refresh", T - h, T + h)])
+    late = ([], [_series(2, 102, "Alpha", "refresh", T, T + 7 * h, bump=1)])
+    seen = []
+    for at, wave in enumerate((early, late, early)):
+        landing = _land(spark, str(tmp_path), wave)
+        history = jobs.stream_history_upsert(spark, landing, locs, _history(spark), work)
+        seen.append(([x.us_aqi for x in history.where("city = 0 and hour(time) = 2 and day(time) = 14").collect()], sorted(history.inputFiles())))
+        for folder in landing.values():
+            for file in Path(folder).glob("*.parquet"):
+                (tmp_path / f"moved-{at}").mkdir(exist_ok=True)
+                file.rename(tmp_path / f"moved-{at}" / file.name)
+    assert [x for x, _ in seen] == [[10.0 + 2 + 7], [10.0 + 2 + 5], [10.0 + 2 + 5]]
+    assert seen[1][1] == seen[2][1]  # the replayed files rewrote nothing
+    quarantined = spark.read.parquet(f"{work}/quarantine").collect()
+    assert [(x.response_id, x.reason) for x in quarantined] == [(7, "unparseable")]
+
+
+def test_a_publication_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch):
+    publisher = jobs.ForecastPublisher(spark, f"{tmp_path}/forecast", WEIGHTS)
+
+    def landing(run, fetched, name="Gamma Town", hours=72, start=dt.datetime(2025, 7, 15)):
+        rows = [_air(run, run, name, "forecast", fetched, fetched, start=start, hours=hours, ws=F0, we=F3),
+                H.response(100 + run, run, name, "weather", "forecast", F0, F3, fetched, fetched, text=H.body(start, hours, H.WEATHER))]
+        return Landing(H.responses(spark, rows), H.series(spark, []), H.locations(spark))
+
+    def shown():
+        return {(x.city, x.run_id): x["count"] for x in publisher.result().groupBy("city", "run_id").count().collect()}
+
+    publisher.apply(landing(1, T))
+    publisher.apply(landing(2, T, "Beta"))
+    assert shown() == {(2, 1): 72, (1, 2): 72}
+    with monkeypatch.context() as broken:
+        broken.delattr(snapshots, "_commit")  # all files are written, but the job ends before they count
+        with pytest.raises(NameError):
+            publisher.apply(landing(3, T + dt.timedelta(hours=1)))
+    assert shown() == {(2, 1): 72, (1, 2): 72}
+    publisher.apply(landing(3, T + dt.timedelta(hours=1)))
+    publisher.apply(landing(4, T - dt.timedelta(hours=1)))  # older: changes nothing
+    assert shown() == {(2, 3): 72, (1, 2): 72}
+    assert publisher._stored("runs", range(jobs.CITY_BUCKETS)).count() == 2
+    publisher.apply(landing(5, T + dt.timedelta(hours=2), hours=0))  # no hours: nothing to show
+    assert shown() == {(1, 2): 72}
