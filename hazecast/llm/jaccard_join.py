@@ -6,7 +6,7 @@ of shingles in which they can differ is bounded by some ``k``. The shingle
 domain is dealt by hash to groups of three parts each. With more than ``k / 2``
 groups, two linked sets differ by at most one shingle in some group and so agree
 on two of its parts: a signature for each pair of parts makes them meet.
-Sets that met are compared by one byte for each part, since no more parts than
+Sets that met are compared by four bits for each part, since no more parts than
 shingles can differ, and what is left shingle by shingle.
 """
 
@@ -84,7 +84,8 @@ def _parts(values: np.ndarray, bounds: np.ndarray, groups: np.ndarray) -> tuple[
 def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set for its own band and for the next one; with the set's position.
 
-    A band whose sets must be equal to be linked needs none.
+    A band whose sets must be equal to be linked needs none. The lowest bit tells
+    odd bands from even ones, and so which of the two a signature is for.
     """
     sizes = np.diff(bounds)
     band = bands.of(sizes)
@@ -104,34 +105,34 @@ def signatures(values: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np
         keep = ~few | (groups_with_few > spare)[of_set][:, None]
         place = (np.arange(len(of_set)) - first[of_set])[:, None] * 3 + np.arange(3)
         salt = mix(at[of_set].astype(np.uint64)[:, None] * np.uint64(1 << 32) + place.astype(np.uint64) + np.uint64(1))
-        found.append(mix((sums.sum(1, keepdims=True, dtype=np.uint64) - sums) ^ salt)[keep])
+        signature = mix((sums.sum(1, keepdims=True, dtype=np.uint64) - sums) ^ salt) >> np.uint64(1) << np.uint64(1)
+        found.append((signature | (at[of_set] & 1).astype(np.uint64)[:, None])[keep])
         owners.append(np.broadcast_to(of_set[:, None], keep.shape)[keep])
     return np.concatenate(found), np.concatenate(owners)
 
 
-def close_sets(band: np.ndarray, own: list[bytes], above: list[bytes], bands: Bands) -> np.ndarray:
-    """Which sets have another one that may be linked with them, judged by the bytes of their parts.
+def sketch(parts: np.ndarray) -> bytes:
+    """Four bits of each part's hash."""
+    high = (parts >> np.uint64(60)).astype(np.uint8)
+    high = np.append(high, np.zeros(len(high) % 2, np.uint8))
+    return (high[::2] << 4 | high[1::2]).tobytes()
 
-    Sets of one band are compared in it, those of neighbouring bands in the upper one.
+
+def close_sets(sketches: list[bytes], upper: np.ndarray, most: int) -> np.ndarray:
+    """Which sets that met for one band have another one that differs from them in at most ``most`` parts.
+
+    Sets of the band below, which are not ``upper``, are not compared with each other: they meet for their own band too.
     """
-    close = np.zeros(len(band), bool)
-
-    def table(held: list[bytes], rows: np.ndarray) -> np.ndarray:
-        return np.frombuffer(b"".join([held[i] for i in rows]), np.uint8).reshape(len(rows), -1)
-
-    for lower in np.unique(band).tolist():
-        rows = np.flatnonzero(band == lower)
-        for held, others, most in ((own, rows, bands.most[lower]), (above, np.flatnonzero(band == lower + 1), bands.most[lower + 1])):
-            if not len(others):
-                continue
-            left, right = table(held, rows), table(own, others)
-            step = max(1, (1 << 24) // max(1, right.size))
-            for at in range(0, len(rows), step):
-                near = (left[at : at + step, None] != right[None]).sum(2) <= most
-                if others is rows:
-                    near[np.arange(len(near)), np.arange(at, at + len(near))] = False
-                close[rows[at : at + step]] |= near.any(1)
-                close[others] |= near.any(0)
+    packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+    parts = np.concatenate([packed >> 4, packed & 15], 1)
+    close = np.zeros(len(parts), bool)
+    right = np.flatnonzero(upper)
+    step = max(1, (1 << 24) // max(1, len(right) * parts.shape[1]))
+    for at in range(0, len(parts), step):
+        near = (parts[at : at + step, None] != parts[right]).sum(2) <= most
+        near &= np.arange(at, at + len(near))[:, None] != right
+        close[at : at + step] |= near.any(1)
+        close[right] |= near.any(0)
     return close
 
 
@@ -165,7 +166,7 @@ def _sign(width: int, percent: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in the order of their signatures: each set with the first set of the same signature, if they differ."""
+    """From rows in the order of their signatures: each set with the first set of the same signature, if they differ, and the signature's last bit."""
     last, hub = None, 0
     for batch in batches:
         if not batch.num_rows:
@@ -178,8 +179,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hubs = np.where(start < 0, hub, key[start])
         last, hub = signature[-1], hubs[-1]
         other = hubs != key
-        pairs = np.unique(np.stack([np.concatenate([hubs[other], hubs[other]]), np.concatenate([key[other], hubs[other]])], 1), axis=0)
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "set_key"])
+        pairs = np.stack([hubs[other], signature[other] & 1], 1)
+        pairs = np.unique(np.concatenate([np.column_stack([pairs, x]) for x in (key[other], hubs[other])]), axis=0)
+        yield pa.record_batch([pa.array(pairs[:, k]) for k in range(3)], ["hub", "odd", "set_key"])
 
 
 def _sets(width: int):
@@ -194,18 +196,18 @@ def _sets(width: int):
 
 
 def _sketches(width: int, percent: int):
+    """Each set's sketch for its own band and for the next one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
             for _, texts in text_blocks(batch.column("text")):
                 values, bounds = shingle_sets(texts, width)
-                band = bands.of(np.diff(bounds))
-                columns = [pa.array(_set_keys(values, bounds)), pa.array(band, pa.int64())]
+                band, keys = bands.of(np.diff(bounds)), pa.array(_set_keys(values, bounds))
                 for at in (band, band + 1):
                     _, sums, begin = _parts(values, bounds, np.asarray(bands.groups)[at])
-                    low = (sums >> np.uint64(56)).astype(np.uint8)
-                    columns.append(pa.array([low[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary()))
-                yield pa.record_batch(columns, ["set_key", "band", "own", "above"])
+                    held = pa.array([sketch(sums[a:b]) for a, b in zip(begin, begin[1:])], pa.binary())
+                    yield pa.record_batch([keys, pa.array(at & 1, pa.int64()), pa.array(at, pa.int64()), pa.array(at == band), held],
+                                          ["set_key", "odd", "band", "upper", "sketch"])
     return run
 
 
@@ -243,16 +245,16 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
-    """The rows of each group (hub, i, j), from rows in the order of their groups."""
+def _by_group(batches: Iterator[pa.RecordBatch], keys: int = 3) -> Iterator[tuple[tuple, list[tuple]]]:
+    """The rows of each group, told by the first ``keys`` columns, from rows in the order of their groups."""
     group, held = None, []
     for batch in batches:
         for row in zip(*(x.to_pylist() for x in batch.columns)):
-            if row[:3] != group:
+            if row[:keys] != group:
                 if len(held) > 1:
                     yield group, held
-                group, held = row[:3], []
-            held.append(row[3:])
+                group, held = row[:keys], []
+            held.append(row[keys:])
     if len(held) > 1:
         yield group, held
 
@@ -260,11 +262,11 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[t
 def _keep_close(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
-        for group, rows in _by_group(batches):
-            keys, band, own, above = zip(*rows)
-            bands.reach(max(band) + 1)
-            keep = np.array(keys)[close_sets(np.array(band), own, above, bands)]
-            yield pa.record_batch([*(pa.array(np.full(len(keep), x), pa.int64()) for x in group), pa.array(keep, pa.int64())], ["hub", "i", "j", "set_key"])
+        for (hub, band, i, j), rows in _by_group(batches, 4):
+            keys, upper, sketches = zip(*rows)
+            bands.reach(band)
+            keep = np.array(keys)[close_sets(sketches, np.array(upper), bands.most[band])]
+            yield pa.record_batch([*(pa.array(np.full(len(keep), x), pa.int64()) for x in (hub, i, j)), pa.array(keep, pa.int64())], ["hub", "i", "j", "set_key"])
     return run
 
 
@@ -336,28 +338,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     single = join_narrow(texts.where("doc_id is not null"), copies, "doc_id", "left_anti").unionByName(unnamed)
     signed = single.select("text").mapInArrow(_sign(width, percent), "signature long, set_key long")
     together = signed.repartition("signature").sortWithinPartitions("signature", "set_key")
-    members = saved(together.mapInArrow(_meet, "hub long, set_key long").distinct(), "members")
+    members = saved(together.mapInArrow(_meet, "hub long, odd long, set_key long").distinct(), "members")
 
     def texts_of(keys: DataFrame) -> DataFrame:
         """One text of each set in ``keys``."""
         own = filled.join(keys.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.coalesce(F.min("doc_id"), F.min("row_key")).alias("row_key"))
         return join_narrow(single, saved(own.select("row_key").distinct(), "wanted"), "row_key").select("text")
 
-    def in_groups(rows: DataFrame) -> DataFrame:
-        return rows.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    def in_groups(rows: DataFrame, *groups: str) -> DataFrame:
+        return rows.repartition(*groups).sortWithinPartitions(*groups)
 
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("long").alias("blocks"))
+    blocks = members.groupBy("hub", "odd").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("long").alias("blocks"))
     placed = (
-        members.join(blocks, "hub")
+        members.join(blocks, ["hub", "odd"])
         .withColumn("own", F.pmod("set_key", "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key")
+        .select("hub", "odd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key")
     )
-    sketches = texts_of(members).mapInArrow(_sketches(width, percent), "set_key long, band long, own binary, above binary")
-    sketched = placed.join(sketches, "set_key").select("hub", "i", "j", "set_key", "band", "own", "above")
-    close = saved(in_groups(sketched).mapInArrow(_keep_close(percent), "hub long, i long, j long, set_key long"), "close")
+    sketches = texts_of(members).mapInArrow(_sketches(width, percent), "set_key long, odd long, band long, upper boolean, sketch binary")
+    sketched = placed.join(sketches, ["set_key", "odd"]).select("hub", "band", "i", "j", "set_key", "upper", "sketch")
+    close = saved(in_groups(sketched, "hub", "band", "i", "j").mapInArrow(_keep_close(percent), "hub long, i long, j long, set_key long").distinct(), "close")
     sets = texts_of(close).mapInArrow(_sets(width), "set_key long, shingles binary")
-    edges = in_groups(close.join(sets, "set_key").select("hub", "i", "j", "set_key", "shingles")).mapInArrow(_compare(percent), "a long, b long")
+    edges = in_groups(close.join(sets, "set_key").select("hub", "i", "j", "set_key", "shingles"), "hub", "i", "j").mapInArrow(_compare(percent), "a long, b long")
     of_set = saved(components(edges), "components")
     smallest = (
         first.join(of_set, first.set_key == of_set.node, "left")
