@@ -208,14 +208,38 @@ def test_licence_notices_with_errors(spark):
 
 def test_every_close_variant_of_a_notice_is_found():
     draw = random.Random(11)
-    for notice, label in licences.NOTICES.items():
+    for notice, (label, naming) in licences.NOTICES.items():
+        free = [x.start() + i for x in re.finditer(r"\w+", notice) if x[0] not in naming.split() for i in range(len(x[0]))]
         for _ in range(20):
             text = list(notice)
             for _ in range(len(notice) // licences.CHARACTERS_AN_ERROR):
-                at = draw.choice([i for i, x in enumerate(text) if x != " "])
+                at = draw.choice(free)
                 text[at] = "q"
             assert label in {x[0] for x in licences.scan("some words " + "".join(text) + " more words")[1]}
 
 
 def test_vocabulary_comes_from_the_environment():
     assert vocabulary_path(None).startswith(os.environ["TOKENIZER_DIR"]) and vocabulary_path("/x") == "/x"
+
+
+def test_other_licences_do_not_get_a_label():
+    for text, label in {"Licensed under the Apache License, Version 1.1": "apache-2", "licensed under the Apache License, Version 1.0": "apache-2",
+                        "licensed under CC BY-ND 4.0": "cc-by-nc", "Released under the MS license": "mit"}.items():
+        assert label not in {x[0] for x in licences.scan(text)[1]}
+    own = {"licensed under the sunshine licence": ("sunshine", "sunshine")}
+    assert [x[0] for x in licences.scan("Licenced under the Sunshine licence", own)[1]] == ["sunshine"]
+
+
+def test_scan_equals_a_search_without_seeds():
+    draw = random.Random(12)
+    patterns = licences._search(tuple(licences.NOTICES.items()))[1]
+    for _ in range(150):
+        notice = draw.choice(list(licences.NOTICES))
+        text = list(f"some words {notice} and more")
+        for _ in range(draw.randrange(8)):
+            text[draw.randrange(len(text))] = draw.choice(["", "q", "x", "ab", " "])
+        text = " ".join("".join(text).split())
+        found = {x[0] for x in licences.scan(text)[1] if x[3] >= 0}
+        best = {label: wanted.search(text) for wanted, _, label in [patterns[notice]]}
+        for label, match in best.items():
+            assert (label in found) == bool(match and sum(match.fuzzy_counts) <= patterns[notice][1]), text
