@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import sqltext
-from hazecast.functions.bands import hazard_alert
+from hazecast.functions.bands import aqi_band, hazard_alert
 from hazecast.functions.scoring import INTERCEPT, latest_weights, linear_score, weighted_sum
 from hazecast.functions.timecols import as_date, day_start, in_days, local_wall_clock, with_calendar
 from hazecast.operators import models
-from hazecast.operators.feeds import complete
-from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, newest_forecasts
+from hazecast.operators.feeds import complete, newest_per_key
+from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, forecast_archive, newest_forecasts
 from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, history_after_refreshes, joined
 from hazecast.plans.training import RIDGE_ALPHA, model_root
-from hazecast.schemas import FEATURES, MEASURES
+from hazecast.plans.ingest import air_payload_rows
+from hazecast.schemas import FEATURES, MEASURES, SCORE
 from hazecast.session import shared_dir
 from hazecast.sources import sinks, tables
 
@@ -66,6 +67,31 @@ def forecast_run_drift(spark: SparkSession, root: str, model: str = SCORING_MODE
                      latest_weights(tables.model_weights(spark, root), model))
 
 
+def skill_by_band(forecasts: DataFrame, air_rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Error of scored forecasts per lead day and health band of the air that followed.
+
+    An hour counts as forecast when it was still ahead on the location's clock at
+    the fetch, and as observed in responses fetched after it, of which the newest
+    decides. Forecasts without a score or an observation are left out; several
+    runs of a day all count.
+    """
+    zones = locations.select(F.col("city_code").alias("city"), "tz")
+    ahead = local_wall_clock(F.ceil(F.unix_micros("fetched_at") / 1e6), F.col("tz")) <= F.col("time")
+    scored = forecasts.where(F.col(SCORE).isNotNull() & ~F.isnan(SCORE)).join(zones, "city").where(ahead)
+    observed = air_rows.where(F.col("us_aqi").isNotNull()).join(zones, "city").where(~ahead)
+    actual = newest_per_key(observed, ["city", "time"], ["fetched_at", "response_id"], ["us_aqi"]).select("city", "time", "us_aqi")
+    residual = F.col("us_aqi") - F.col(SCORE)
+    return (scored.join(actual, ["city", "time"])
+            .groupBy(F.datediff(F.to_date("time"), "as_of").alias("lead_day"), aqi_band(F.col("us_aqi")).alias("aqi_level"))
+            .agg(F.count("*").alias("n"), F.avg(residual).alias("mean_residual"), F.avg(F.abs(residual)).alias("mae"),
+                 F.sqrt(F.avg(residual * residual)).alias("rmse")))
+
+
+def forecast_skill_by_band(spark: SparkSession, root: str, model: str = SCORING_MODEL) -> DataFrame:
+    """Whether bad air is foreseen: forecast error per lead day and health band of what followed."""
+    return skill_by_band(forecast_archive(spark, root, model), air_payload_rows(spark, root), tables.locations(spark, root))
+
+
 def alert_outcomes(alerts: DataFrame, observed: DataFrame) -> DataFrame:
     """Per location: how often its alerts came true, over the horizon that each alert covers.
 
