@@ -12,8 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import islice
 from math import log
 
 import pyarrow as pa
@@ -30,9 +30,12 @@ NEVER_TEXT = frozenset("audio button canvas head iframe label legend noscript ob
 #: Elements whose text is no part of an article unless they are wrapped around it.
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-#: Parts of class names and ids that name such elements.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus\w*|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+#: Class names and ids of such elements, alone or as the last part of a name ("right-sidebar").
+FURNITURE_NAMES = frozenset("adsense advert advertisement advertising breadcrumb breadcrumbs consent disqus footer modal nav navbar navigation newsletter popup sidebar signup subscribe toolbar".split())
+#: Words that also occur in names of text ("share-price"). They only count beside each other, FURNITURE_NAMES and PLACE_NAMES.
+AMBIGUOUS_NAMES = frozenset("ad ads banner comment comments cookie cookies menu notice notices promo promos related replies share sharing social sponsor sponsored widget widgets".split())
+#: Words that say where an element stands or how it is built, and nothing about its text.
+PLACE_NAMES = frozenset("area article articles bar block body bottom box btn button buttons center column container content entry fixed form global group header icons inner items large left link links list main media mobile outer page panel post posts primary right row secondary section site slot small sticky stories story top unit wrap wrapper".split())
 #: Names of discussions: often longer than the article, but never wrapped around it.
 DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|replies|disqus\w*|comments?-(?:area|list|section|thread))(?:$|\s)", re.I)
 #: What becomes of an element's text.
@@ -43,6 +46,7 @@ DEFAULT_WORD, DEFAULT_LINKED, DEFAULT_TAG = 1.0, 0.1, -1.0
 #: Block elements around a text that are told apart when a region is completed.
 LEVELS = 6
 _HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+_GAP = re.compile(r"[_\W\d]+")
 
 
 class Block:
@@ -60,6 +64,21 @@ class Block:
         return 2 * sum(n for kind, n in self.words.items() if kind.endswith(" linked")) > self.words.total()
 
 
+@lru_cache(4096)
+def names_furniture(names: str) -> bool:
+    """Whether one of an element's class names says that it is no article text.
+
+    Names count as a whole: "share-buttons" does, "share-price" does not.
+    """
+    for name in names.split():
+        parts = [x for x in _GAP.split(name.lower()) if x]
+        if parts and parts[0] not in ("has", "no", "with"):
+            known = all(x in FURNITURE_NAMES or x in AMBIGUOUS_NAMES or x in PLACE_NAMES for x in parts)
+            if parts[-1] in FURNITURE_NAMES or known and not PLACE_NAMES.issuperset(parts):
+                return True
+    return False
+
+
 def verdict(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
     """What an element's own tag, role and names say about its text."""
     if tag in NEVER_TEXT:
@@ -74,7 +93,7 @@ def verdict(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
             names = [_HUMP.sub("-", named[x]) for x in ("class", "id") if named.get(x)]
             if any(map(DISCUSSION.search, names)):
                 return LEFT_OUT
-            looks = looks or any(map(NAMES.search, names))
+            looks = looks or any(map(names_furniture, names))
     return LOOKS_LEFT_OUT if looks else KEPT
 
 
@@ -88,6 +107,8 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
         self._open: list[tuple[str, int, bool, bool, int]] = []  # tag, what becomes of its text, in an article, in a main element, number
+        self._open_tags = Counter()
+        self._open_blocks: list[tuple[str, int]] = []
         self._opened = 0
         self._wrappers = wrappers
         self._words = self._kept_words = 0  # outside links
@@ -118,8 +139,12 @@ class PageParser(HTMLParser):
 
     def _leave(self, at: int) -> None:
         for tag, _, _, _, number in self._open[at:]:
+            self._open_tags[tag] -= 1
             if number in self._begun:
                 self._ended.append((tag, number, self._opened, self._words - self._begun.pop(number)))
+        if self._open[at:]:
+            while self._open_blocks and self._open_blocks[-1][1] >= self._open[at][4]:
+                self._open_blocks.pop()
         del self._open[at:]
 
     def _next(self) -> None:
@@ -146,11 +171,16 @@ class PageParser(HTMLParser):
             if own == LEFT_OUT or self._opened not in self._wrappers:
                 out = max(out, own)
         self._open.append((tag, out, article or tag == "article", main or tag == "main", self._opened))
+        self._open_tags[tag] += 1
+        if tag in BLOCKS:
+            self._open_blocks.append((tag, self._opened))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def _close(self, tag: str) -> None:
+        if not self._open_tags[tag]:
+            return
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
                 self._leave(at)
@@ -166,7 +196,7 @@ class PageParser(HTMLParser):
         words = len(data.split())
         if not words and (out or not self.blocks[-1].parts):
             return
-        around = list(islice(((x[0], x[4]) for x in reversed(self._open) if x[0] in BLOCKS), LEVELS))
+        around = self._open_blocks[: -LEVELS - 1 : -1]
         inside = around[0][0] if around else "body"
         linked = any(x[0] == "a" for x in self._open[-4:])
         kind = f"word {inside}" + " linked" * linked
@@ -226,20 +256,39 @@ def completed(blocks: list[Block], begin: int, end: int) -> tuple[int, int]:
     return begin, end
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
-    """Blocks of the region with the highest score, one a line, in page order; the first of equal regions wins."""
-    blocks = parse(html)
-    best = (0.0, 0, 0)
-    total, begin = 0.0, 0
-    for at, block in enumerate(blocks):
-        words = sum(n * weights.get(kind, DEFAULT_LINKED if kind.endswith(" linked") else DEFAULT_WORD) for kind, n in block.words.items())
-        score = words + sum(n * weights.get(kind, DEFAULT_TAG) for kind, n in block.tags.items())
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Begin and end of the contiguous run with the highest positive sum, the first of equal ones; empty if there is none."""
+    best, total, begin = (0.0, 0, 0), 0.0, 0
+    for at, score in enumerate(scores):
         if total <= 0:
             total, begin = 0.0, at
         total += score
         if total > best[0]:
             best = (total, begin, at + 1)
-    begin, end = completed(blocks, *best[1:])
+    return best[1:]
+
+
+def block_score(block: Block, weights: dict[str, float]) -> float:
+    words = sum(n * weights.get(kind, DEFAULT_LINKED if kind.endswith(" linked") else DEFAULT_WORD) for kind, n in block.words.items())
+    return words + sum(n * weights.get(kind, DEFAULT_TAG) for kind, n in block.tags.items())
+
+
+def main_text(html: str, weights: dict[str, float]) -> str:
+    """Blocks of the region with the highest score, one a line, in page order; the first of equal regions wins.
+
+    Where tags outweigh all words, as in an article of one short line, the
+    region is the block with the highest score that is no list of links.
+    """
+    blocks = parse(html)
+    scores = [block_score(x, weights) for x in blocks]
+    begin, end = best_region(scores)
+    if begin == end:
+        own = [i for i, x in enumerate(blocks) if x.words.total() and not x.mostly_links()]
+        if not own:
+            return ""
+        begin = max(own, key=scores.__getitem__)
+        end = begin + 1
+    begin, end = completed(blocks, begin, end)
     lines = (" ".join("".join(x.parts).split()) for x in blocks[begin:end])
     return "\n".join(x for x in lines if x)
 

@@ -1,6 +1,7 @@
 """Archives and main text of pages, and neighbours of vectors. Pages are made up for the test."""
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -107,3 +108,36 @@ def test_equal_vectors_rank_by_id(spark, monkeypatch):
     for query in range(0, 900, 50):
         own = [x.vec_id for x in sorted(found, key=lambda x: x.rank) if x.query_id == query]
         assert own == [i for i in range(query % 3, 900, 3) if i != query][:5]
+
+
+def test_class_names_count_as_a_whole():
+    words = "The quick river runs past many old stone houses and nobody minds the noise."
+    for name in ("share-price", "ad-hoc", "related-work", "banner-year", "social-history", "menu-recipe", "has-sidebar", "post-content"):
+        page = f'<body><article><p>{words}</p><div class="{name}"><p>Its own part.</p></div><p>{words}</p></article>'
+        assert main_text.main_text(page, {}) == f"{words}\nIts own part.\n{words}", name
+    for name in ("ad", "ad-slot", "share-buttons", "related-posts", "cookieBanner", "right-sidebar", "x top_nav", "social", "menu", "ads2"):
+        page = f'<body><article><p>{words}</p><div class="{name}"><p>Its own part.</p></div><p>{words}</p></article>'
+        assert main_text.main_text(page, {}) == f"{words}\n{words}", name
+
+
+def test_short_articles_are_kept():
+    assert main_text.main_text("<article><p>Hi.</p></article>", {}) == "Hi."
+    assert main_text.main_text("<nav><a href=1>Home</a></nav><div><div><article><h1>Hi</h1><p>You.</p></article></div></div>", {}) == "Hi\nYou."
+    assert main_text.main_text("<ul><li><a href=1>Home</a></ul>", {}) == ""
+
+
+def test_unclosed_tags_cost_no_more_than_others():
+    for tags in ("<font>" * 50_000 + "</b>" * 50_000, "<font>word</b>" * 50_000, "<div>word</b>" * 20_000):
+        started = time.process_time()
+        assert main_text.main_text(tags, {})[:4] == ("word" if "word" in tags else "")
+        assert time.process_time() - started < 5
+
+
+def test_best_region_equals_a_search_of_all_regions():
+    draw = np.random.default_rng(4)
+    for size in range(12):
+        for _ in range(30):
+            scores = draw.integers(-4, 5, size).tolist()
+            sums = {(i, j): sum(scores[i:j]) for i in range(size) for j in range(i + 1, size + 1)}
+            begin, end = main_text.best_region(scores)
+            assert sum(scores[begin:end]) == max([0, *sums.values()])
