@@ -16,6 +16,9 @@ from hazecast.llm.common import join_narrow, saved
 #: The seeded order of a source's documents is summed in this many steps before single documents are looked at.
 STEP_BITS = 12
 
+#: Documents that may fill the gap between a source's selection and its target.
+FILLERS = 3
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -52,11 +55,13 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], most_passes: float) ->
 
 
 def plan(measured: DataFrame, weights: tuple[float, ...], most_passes: float) -> DataFrame:
-    """How often each source is taken: ``source, source_size, target, passes, last_draw``.
+    """How often each source is taken: ``source, source_size, target, passes, last_draw, fillers``.
 
     ``measured`` has ``source``, ``size`` and ``draw`` per document. All
     documents are taken ``passes`` times, and those up to ``last_draw`` in the
-    seeded order once more, which misses the target by at most half a document.
+    seeded order once more, as far as they fit. Of those behind them, up to
+    FILLERS documents fill the gap, each the one whose size comes nearest to the
+    words still missing.
     """
     step = F.shiftright("draw", 63 - STEP_BITS).alias("step")
     steps = saved(measured.groupBy("source", step).agg(F.sum("size").alias("words")), "steps")
@@ -66,19 +71,29 @@ def plan(measured: DataFrame, weights: tuple[float, ...], most_passes: float) ->
 
     so_far = F.sum("words").over(Window.partitionBy("name").orderBy("step"))
     named = steps.withColumnRenamed("source", "name").withColumn("end", so_far).withColumn("begin", F.col("end") - F.col("words"))
-    edge = wanted.join(named, F.col("source").eqNullSafe(F.col("name")) & (F.col("begin") <= F.col("more")) & (F.col("more") < F.col("end")))
+    edge = wanted.join(named, F.col("source").eqNullSafe(F.col("name")) & (F.col("more") > 0) & (F.col("begin") <= F.col("more")) & (F.col("more") < F.col("end")))
     edge = saved(edge.select(F.col("source").alias("name"), F.col("step").alias("at"), (F.col("more") - F.col("begin")).alias("missing")), "edges")
 
     inside = join_narrow(measured, edge, F.col("source").eqNullSafe(F.col("name")) & (step == F.col("at")))
     taken = F.sum("size").over(Window.partitionBy("name").orderBy("draw"))  # equal draws count together
-    last = inside.withColumn("taken", taken).where(F.col("taken") - F.col("size") / 2 <= F.col("missing"))
-    last = last.groupBy("name").agg(F.max("draw").alias("last"))
-    least = edge.select("name", (F.shiftleft("at", 63 - STEP_BITS) - 1).alias("least"))
-    found = least.join(last.withColumnRenamed("name", "of"), F.col("name").eqNullSafe(F.col("of")), "left")
-    found = found.select("name", F.coalesce("last", "least").alias("last_draw"))
+    last = inside.withColumn("taken", taken).where(F.col("taken") <= F.col("missing"))
+    last = last.groupBy("name").agg(F.max("draw").alias("last"), F.max("taken").alias("filled"))
+    edge = edge.withColumn("least", F.shiftleft("at", 63 - STEP_BITS) - 1)
+    found = edge.join(last.withColumnRenamed("name", "of"), F.col("name").eqNullSafe(F.col("of")), "left")
+    found = saved(found.select("name", F.coalesce("last", "least").alias("last_draw"), (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("gap"), F.array().cast("array<long>").alias("fillers")), "gaps")
+
+    for _ in range(FILLERS):
+        fits = (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap"))
+        left = (F.col("draw") > F.col("last_draw")) & ~F.array_contains("fillers", F.col("draw"))
+        behind = join_narrow(measured, found, F.col("source").eqNullSafe(F.col("name")) & left & fits)
+        behind = behind.groupBy("name", "draw", "gap").agg(F.sum("size").alias("size")).where(fits)  # equal draws count together
+        nearest = behind.groupBy(F.col("name").alias("of")).agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "draw", "size")).alias("new"))
+        found = found.join(nearest, F.col("name").eqNullSafe(F.col("of")), "left")
+        fillers = F.when(F.col("new").isNull(), F.col("fillers")).otherwise(F.array_append("fillers", F.col("new.draw")))
+        found = saved(found.select("name", "last_draw", (F.col("gap") - F.coalesce("new.size", F.lit(0))).alias("gap"), fillers.alias("fillers")), "gaps")
     return saved(
         wanted.join(found, F.col("source").eqNullSafe(F.col("name")), "left")
-        .select("source", "source_size", "target", "passes", F.coalesce("last_draw", F.lit(-1)).alias("last_draw")),
+        .select("source", "source_size", "target", "passes", F.coalesce("last_draw", F.lit(-1)).alias("last_draw"), F.coalesce("fillers", F.array().cast("array<long>")).alias("fillers")),
         "mix",
     )
 
@@ -88,7 +103,7 @@ def _measured(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _copies() -> Column:
-    return F.col("passes") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    return F.col("passes") + F.when((F.col("draw") <= F.col("last_draw")) | F.array_contains("fillers", F.col("draw")), 1).otherwise(0)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_passes: float = 3, seed: int = 1) -> DataFrame:
@@ -99,7 +114,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_passes: fl
     empty table gives an empty mixture. Rows that repeat another one exactly are
     taken as often as it. The same seed and rows give the same mixture.
     """
-    amounts = plan(_measured(docs, seed), weights, most_passes).select(F.col("source").alias("name"), "passes", "last_draw")
+    amounts = plan(_measured(docs, seed), weights, most_passes).select(F.col("source").alias("name"), "passes", "last_draw", "fillers")
     rows = docs.select(F.struct("*").alias("doc"), "source", _draw(seed).alias("draw"))
     joined = join_narrow(rows, amounts, F.col("source").eqNullSafe(F.col("name")))
     return joined.select("doc", F.explode(F.array_repeat(F.lit(1), _copies().cast("int")))).select("doc.*")

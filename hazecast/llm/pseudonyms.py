@@ -1,7 +1,7 @@
 """Replace personal data in texts by pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates are permuted by a keyed
-Feistel network over exactly the values of their format: equal values get equal
+Card numbers, bank accounts, social security numbers, phone numbers, IP addresses
+and dates are permuted by a keyed Feistel network over exactly the values of their format: equal values get equal
 pseudonyms in all documents, different values different ones, and whoever has
 the key can undo it. Mail addresses and secrets have no fixed domain; their
 characters are replaced by ones of the same class, drawn from a keyed digest.
@@ -9,10 +9,15 @@ characters are replaced by ones of the same class, drawn from a keyed digest.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Environment variable that holds the key where the caller gives none.
+KEY_VARIABLE = "PSEUDONYM_KEY"
 #: 1900-01-01 to 2099-12-31 are 229 * 319 days.
 FIRST_DAY, DAYS = "1900-01-01", (229, 319)
 
@@ -23,7 +28,25 @@ ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w./])\d{2}([./])\d{2}\1\d{4}(?!\w)"
 CARD = r"(?<![A-Za-z0-9])(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{5})(?![A-Za-z0-9])"
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, ADDRESS, PHONE, DATE, CARD))
+SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+#: Global, local and link-local IPv6 addresses, whole or with one "::".
+ADDRESS_6 = r"(?<![\w:.])[23Ff][0-9A-Fa-f]{3}(?:(?::[0-9A-Fa-f]{1,4}){7}|(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])"
+#: Countries by the length of their international bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + f" ?[A-Z0-9]{{{rest}}}" * bool(rest)
+
+
+ACCOUNT = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(_account(*x) for x in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, ADDRESS, ADDRESS_6, ACCOUNT, SOCIAL_SECURITY, PHONE, DATE, CARD))
 
 
 def _let(value: Column, use) -> Column:
@@ -32,7 +55,7 @@ def _let(value: Column, use) -> Column:
 
 
 def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: str, kind: str) -> Column:
-    """A keyed permutation of the pairs below ``sizes`` (up to 10**10 each), as struct ``left, right``.
+    """A keyed permutation of the pairs below ``sizes`` (up to 2**60 each), as struct ``left, right``.
 
     Each round adds a keyed digest of one half to the other, modulo its size,
     which needs no power of two and never leaves the domain.
@@ -54,28 +77,34 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _refill(template: Column, digits: Column) -> Column:
-    """``template`` with its digits replaced by ``digits`` in turn."""
+def _refill(template: Column, digits: Column, slot: str = "[0-9]") -> Column:
+    """``template`` with its digits, or other characters that match ``slot``, replaced by ``digits`` in turn."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
 
     def put(state: Column, char: Column) -> Column:
-        number = char.rlike("[0-9]")
+        number = char.rlike(slot)
         new = F.when(number, digits.substr(state["next"], F.lit(1))).otherwise(char)
         return F.struct(F.concat(state["out"], new).alias("out"), (state["next"] + number.cast("int")).alias("next"))
 
     return F.aggregate(F.split(template, ""), start, put)["out"]
 
 
-def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
-    """A permutation of all digit strings of the same length (2 to 20)."""
+def _permuted_digits(digits: Column, key: str, kind: str, base: int = 10) -> Column:
+    """A permutation of all digit strings of the same length (2 to 30); ``base`` is 10 or 16, with lower-case results."""
     size = F.length(digits)
     half = F.floor(size / 2).cast("int")
 
     def whole(n: Column) -> Column:
-        return F.rpad(F.lit("1"), n + 1, "0").cast("long")
+        return F.pow(F.lit(float(base)), n).cast("long")
 
-    mixed = feistel(digits.substr(F.lit(1), half), digits.substr(half + 1, size - half), (whole(half), whole(size - half)), key, kind)
-    return _let(mixed, lambda x: F.concat(F.lpad(x["left"].cast("string"), half, "0"), F.lpad(x["right"].cast("string"), size - half, "0")))
+    def number(text: Column) -> Column:
+        return F.conv(text, base, 10).cast("long")
+
+    def written(value: Column, n: Column) -> Column:
+        return F.lpad(F.lower(F.conv(value.cast("string"), 10, base)), n, "0")
+
+    mixed = feistel(number(digits.substr(F.lit(1), half)), number(digits.substr(half + 1, size - half)), (whole(half), whole(size - half)), key, kind)
+    return _let(mixed, lambda x: F.concat(written(x["left"], half), written(x["right"], size - half)))
 
 
 def check_digit(payload: Column) -> Column:
@@ -115,6 +144,45 @@ def _address(text: Column, key: str) -> Column:
     return _let(F.transform(F.split(text, r"\."), lambda x: x.cast("int")), change)
 
 
+def _address_6(text: Column, key: str) -> Column:
+    """The first two digits, which tell the kind of address, stay, and so does a "::"; addresses written alike stay linked."""
+    rest = text.substr(F.lit(3), F.length(text))
+    new = _let(F.regexp_replace(F.lower(rest), ":", ""), lambda x: _let(_permuted_digits(x, key, "address 6", 16), lambda y: _refill(rest, y, "[0-9A-Fa-f]")))
+    changed = F.concat(text.substr(1, 2), F.when(text == F.lower(text), new).otherwise(F.upper(new)))
+    return F.when(F.size(F.split(text, ":+")) <= 8, changed).otherwise(text)
+
+
+def _remainder(account: Column) -> Column:
+    """An account number with its first four characters last, letters as numbers from 10, modulo 97."""
+    def add(total: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), total * 10 + char.try_cast("int")).otherwise(total * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(F.concat(account.substr(F.lit(5), F.length(account)), account.substr(1, 4)), ""), F.lit(0), add)
+
+
+def _bank_account(text: Column, key: str) -> Column:
+    """The country and letters, which mostly name the bank, stay; the check digits fit the new number."""
+    def change(account: Column) -> Column:
+        country, rest = account.substr(1, 2), account.substr(F.lit(5), F.length(account))
+        new = _let(_permuted_digits(_digits(rest), key, "account"), lambda x: _refill(rest, x))
+
+        def checked(new: Column) -> Column:
+            check = F.lpad((98 - _remainder(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0")
+            return _refill(text, F.concat(country, check, new), "[A-Z0-9]")
+        return F.when((_remainder(account) == 1) & (F.length(_digits(rest)) > 1), _let(new, checked)).otherwise(text)
+    return _let(F.replace(text, F.lit(" ")), change)
+
+
+def _social_security(text: Column, key: str) -> Column:
+    """Permuted among the numbers that can be issued: no part is zero, and the first is neither 666 nor above 899."""
+    def change(part: Column) -> Column:
+        area = part[0] - 1 - (part[0] > 666).cast("int")
+        mixed = feistel(area, (part[1] - 1) * 9999 + part[2] - 1, (F.lit(898).cast("long"), F.lit(99 * 9999).cast("long")), key, "social security")
+        new = _let(mixed, lambda x: F.format_string("%03d-%02d-%04d", x["left"] + 1 + (x["left"] >= 665).cast("int"), F.floor(x["right"] / 9999) + 1, x["right"] % 9999 + 1))
+        return F.when((F.array_min(part) > 0) & (part[0] != 666) & (part[0] < 900), new).otherwise(text)
+    return _let(F.transform(F.split(text, "-"), lambda x: x.cast("int")), change)
+
+
 def _date(text: Column, key: str) -> Column:
     """Year first, or day first with dots, or month first with slashes, or day first where no month has that number.
 
@@ -168,6 +236,9 @@ def _pseudonym(found: Column, key: str) -> Column:
 
     return (
         F.when(found.contains("@") & whole(EMAIL), _disguised(found, key))
+        .when(whole(ADDRESS_6), _address_6(found, key))
+        .when(found.rlike("^[A-Z]{2}[0-9]{2}"), _bank_account(found, key))
+        .when(whole(SOCIAL_SECURITY), _social_security(found, key))
         .when(found.rlike(r"^[A-Za-z]+[_-]?[A-Za-z]*\s*[=:]"), after(r"^[A-Za-z_-]+\s*[=:]\s*[\"']?"))
         .when(found.startswith("AKIA"), after("^AKIA"))
         .when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"), _address(found, key))
@@ -177,15 +248,20 @@ def _pseudonym(found: Column, key: str) -> Column:
     )
 
 
-def pseudonymised(docs: DataFrame, key: str = "hazecast", counted: bool = False) -> DataFrame:
+def pseudonymised(docs: DataFrame, key: str | None = None, counted: bool = False) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by pseudonyms; all columns and rows stay.
 
     Texts keep their length. Null texts stay null, and texts without personal
-    data stay as they are. Card numbers with a wrong check digit, impossible IP
-    addresses and dates, and dates outside 1900 to 2099 are no personal data.
-    ``counted`` adds ``n_replaced``, the number of replaced places. Use a secret
-    ``key`` of your own where pseudonyms must not be undone by others.
+    data stay as they are. Card and account numbers with wrong check digits,
+    impossible IP addresses, dates and social security numbers, and dates outside
+    1900 to 2099 are no personal data. ``counted`` adds ``n_replaced``, the number
+    of replaced places.
+
+    Pseudonyms are equal across tables and runs with the same secret ``key``, by
+    default the one in the environment variable PSEUDONYM_KEY. Without either, a
+    random key links values within this result only, and nobody can undo them.
     """
+    key = key or os.environ.get(KEY_VARIABLE) or secrets.token_hex(32)
     places = docs.select(F.struct("*").alias("doc"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
     changed = places.select("doc", "found", F.when(F.size("found") > 0, F.transform("found", lambda x: _pseudonym(x, key))).alias("names"))
     joined = F.array_join(F.zip_with(F.split(F.col("doc.text"), ANY, -1), "names", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

@@ -72,6 +72,8 @@ SPREADS = {"length": 0.1, "symbols": 0.3, "lines": 0.4, "repeats": 0.2}
 CORE, CORE_FACTOR = 0.75, 1.485
 #: Squared distance that one in 10,000 normal rows exceeds (chi-square with four degrees of freedom).
 FAR = 23.5
+#: Quantiles at which the search for a group's tightest part begins, the median first.
+STARTS = (0.5, 0.25, 0.75)
 #: Distances are ranked in steps of 1 / BINS of their logarithm.
 BINS = 32
 MEASURES = tuple(SPREADS)
@@ -92,7 +94,7 @@ def _distance() -> Column:
 
 
 def _factors(groups: DataFrame) -> DataFrame:
-    """From ``key, m0.., c00..`` (centre, covariance) to ``key, m0.., w00..`` with the inverse of the Cholesky factor."""
+    """From ``key, start, m0.., c00..`` (centre, covariance) to ``key, start, m0.., w00..`` with the inverse of the Cholesky factor."""
     size = len(MEASURES)
     for j in range(size):
         spread = F.sqrt(F.col(f"c{j}{j}") - sum((F.col(f"l{j}{k}") ** 2 for k in range(j)), F.lit(0.0)))
@@ -102,34 +104,51 @@ def _factors(groups: DataFrame) -> DataFrame:
     for i in range(size):
         row = {f"w{i}{j}": -sum((F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)), F.lit(0.0)) / F.col(f"l{i}{i}") for j in range(i)}
         groups = groups.withColumns(row | {f"w{i}{i}": 1 / F.col(f"l{i}{i}")})
-    return groups.select("key", *(f"m{i}" for i in range(size)), *(f"w{i}{j}" for i, j in PAIRS))
+    return groups.select("key", "start", *(f"m{i}" for i in range(size)), *(f"w{i}{j}" for i, j in PAIRS))
 
 
-def _first_estimate(rows: DataFrame) -> DataFrame:
-    """Medians, with the natural spreads."""
-    centre = rows.groupBy("key").agg(*(F.median(x).alias(f"m{i}") for i, x in enumerate(MEASURES)))
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """One estimate per group and start: a quantile of every measure, with the natural spreads."""
+    shares = F.array(*map(F.lit, STARTS))
+    quantiles = rows.groupBy("key").agg(*(F.percentile(x, shares).alias(f"m{i}") for i, x in enumerate(MEASURES)))
+    starts = quantiles.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))))
+    centre = starts.select("key", "start", *(F.col(f"m{i}")[F.col("start")].alias(f"m{i}") for i in range(len(MEASURES))))
     own = {(i, i): (SPREADS[x] * STEPS) ** 2 for i, x in enumerate(MEASURES)}
     return _factors(centre.withColumns({f"c{i}{j}": F.lit(own.get((i, j), 0.0)) for i, j in PAIRS}))
 
 
 def _concentrate(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """One concentration step: centre and covariance of the CORE of each group that lies nearest to the last estimate.
+    """One concentration step of each start: centre and covariance of the CORE of a group that lies nearest to the last estimate.
 
     Rows are summed by group and step of distance before any shuffle, so a
     group's size does not matter.
     """
     near = join_narrow(rows, groups, "key").withColumn("bin", F.floor(F.log(_distance() + 1e-6) * BINS))
     sums = {f"s{i}": F.sum(x) for i, x in enumerate(MEASURES)} | {f"q{i}{j}": F.sum(F.col(MEASURES[i]) * F.col(MEASURES[j])) for i, j in PAIRS}
-    binned = near.groupBy("key", "bin").agg(F.count("*").alias("n"), *(v.alias(k) for k, v in sums.items()))
-    nearer = F.coalesce(F.sum("n").over(Window.partitionBy("key").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    core = binned.withColumn("nearer", nearer).withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("nearer") < CORE * F.col("all"))
-    total = core.groupBy("key").agg(F.sum("n").alias("n"), *(F.sum(k).cast("double").alias(k) for k in sums))
+    binned = near.groupBy("key", "start", "bin").agg(F.count("*").alias("n"), *(v.alias(k) for k, v in sums.items()))
+    nearer = F.coalesce(F.sum("n").over(Window.partitionBy("key", "start").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    core = binned.withColumn("nearer", nearer).withColumn("all", F.sum("n").over(Window.partitionBy("key", "start"))).where(F.col("nearer") < CORE * F.col("all"))
+    total = core.groupBy("key", "start").agg(F.sum("n").alias("n"), *(F.sum(k).cast("double").alias(k) for k in sums))
     centre = total.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(len(MEASURES))})
     own = {(i, i): (SPREADS[x] * STEPS) ** 2 for i, x in enumerate(MEASURES)}
     spread = {f"c{i}{j}": CORE_FACTOR * (F.col(f"q{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")) + own.get((i, j), 0.0) for i, j in PAIRS}
     return _factors(centre.withColumns(spread))
 
 
+def estimate(rows: DataFrame, steps: int = 6) -> DataFrame:
+    """Each group's minimum-covariance-determinant estimate: ``key``, centre ``m0..`` and inverse Cholesky factor ``w00..``.
+
+    ``rows`` has ``key`` and the MEASURES. ``steps`` concentration steps follow
+    each of the STARTS; the one with the smallest determinant wins, the first of equal ones.
+    """
+    groups = saved(_first_estimates(rows), "centres")
+    for _ in range(steps):
+        groups = saved(_concentrate(rows, groups), "centres")
+    volume = -sum((F.log(F.col(f"w{i}{i}")) for i in range(len(MEASURES))), F.lit(0.0))  # half the determinant's logarithm
+    best = F.row_number().over(Window.partitionBy("key").orderBy(F.round(volume, 9), "start"))
+    return saved(groups.withColumn("best", best).where("best = 1").drop("best", "start"), "estimates")
+
+
 def judge(docs: DataFrame, steps: int = 6) -> DataFrame:
     """Judge each document by fixed rules and by its distance from its language's and source's documents.
 
@@ -141,18 +160,14 @@ def judge(docs: DataFrame, steps: int = 6) -> DataFrame:
     the row's identity). Null and empty texts fail the rules. A null language or
     source is a value like others. Repeated rows get equal verdicts.
 
-    The estimate is the minimum covariance determinant: from the medians,
-    ``steps`` concentration steps go over the rows that pass the rules.
+    Distances are those to :func:`estimate` over the rows that pass the rules.
     """
     key = F.to_json(F.struct("lang", "source")).alias("key")
     counted = docs.select("doc_id", key, _row_key().alias("row_key"), statistics("text").alias("s"))
     failed = (F.col("s.n_words") < 50) | (100 * F.col("s.n_repeat_words") > 50 * F.col("s.n_words"))
     measured = saved(counted.select("doc_id", "key", "row_key", "s.*", failed.alias("base_failed"), *_measures(F.col("s"))), "statistics")
     rows = measured.where("not base_failed").select("key", *MEASURES)
-    groups = saved(_first_estimate(rows), "centres")
-    for _ in range(steps):
-        groups = saved(_concentrate(rows, groups), "centres")
-    far = join_narrow(measured, groups, "key", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    far = join_narrow(measured, estimate(rows, steps), "key", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     kept = ~F.col("base_failed") & (F.col("distance") <= FAR)
     return saved(far.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", kept.alias("kept"), "row_key"), "verdicts")
 

@@ -132,7 +132,7 @@ def test_mixture_is_near_its_targets_and_repeatable(spark):
     docs = frame(spark, texts, sources=[draw.choice(["a", "b", "b", "b", "c", None]) for _ in texts])
     rows = mixing.taken_words(docs).collect()
     for source in {(x.source_size, x.target) for x in rows}:
-        assert abs(sum(x.taken for x in rows if (x.source_size, x.target) == source) - source[1]) <= 30
+        assert abs(sum(x.taken for x in rows if (x.source_size, x.target) == source) - source[1]) <= 1
     assert all(x.taken <= 3 * x.size for x in rows)
     first, second = (Counter(x.doc_id for x in mixing.mix(docs).collect()) for _ in range(2))
     assert first == second and mixing.mix(docs).columns == docs.columns
@@ -140,6 +140,24 @@ def test_mixture_is_near_its_targets_and_repeatable(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_documents_without_words_are_taken_no_more_often_than_others(spark):
+    texts = ["w " * 10] * 3 + [""] * 5 + ["w " * 1000] * 9
+    docs = frame(spark, texts, sources=["a"] * 8 + ["b"] * 9)
+    taken = Counter(x.doc_id for x in mixing.mix(docs).collect())
+    assert all(taken[i] == 3 for i in range(1, 9))
+
+
+def test_no_further_document_brings_a_source_nearer_to_its_target(spark):
+    draw = random.Random(3)
+    texts = ["w " * draw.randint(1, 3000) for _ in range(80)]
+    rows = mixing.taken_words(frame(spark, texts, sources=["a", "b"] * 40)).collect()
+    for target in {x.target for x in rows}:
+        own = [x for x in rows if x.target == target]
+        missing = target - sum(x.taken for x in own)
+        least = min(x.taken // x.size for x in own)
+        assert all(abs(missing - x.size) >= abs(missing) for x in own if x.taken // x.size == least)
+
+
 def test_statistics_and_verdicts(spark):
     line = " ".join(prose(9, 12))
     texts = [" ".join(prose(i, 120)) for i in range(10, 60)] + [*ODD, "\n".join([line] * 9), " ".join(x + "***" for x in prose(70, 120)), "a b c a b c d"]
@@ -158,6 +176,39 @@ def test_statistics_and_verdicts(spark):
     assert quality.good_documents(kept.limit(0)).count() == 0
 
 
+def least_determinant(rows, spreads, starts=50):
+    """Centre and covariance of the tightest three quarters of ``rows`` that any of many random starts leads to."""
+    draw, core, best = np.random.default_rng(1), -(-3 * len(rows) // 4), (np.inf,)
+    for _ in range(starts):
+        near = draw.choice(len(rows), 5, replace=False)
+        for _ in range(20):
+            centre, spread = rows[near].mean(0), quality.CORE_FACTOR * np.cov(rows[near].T, bias=True) + np.diag(spreads**2)
+            off = rows - centre
+            near = np.argsort(np.einsum("ni,ij,nj->n", off, np.linalg.inv(spread), off))[:core]
+        best = min(best, (np.linalg.det(spread), centre.tolist(), spread.tolist()))
+    return np.array(best[1]), np.array(best[2])
+
+
+def test_outliers_are_those_of_the_least_determinant(spark):
+    """Two groups with measures of their own, a tenth of each far off and close together."""
+    draw = np.random.default_rng(5)
+    spreads = np.array([quality.SPREADS[x] for x in quality.MEASURES]) * quality.STEPS
+    groups = {}
+    for name, rows in (("a", 200), ("b", 90)):
+        mixed = draw.standard_normal((rows, 4)) @ draw.uniform(-300, 300, (4, 4)) + 1000
+        mixed[: rows // 10] = 9000 + draw.standard_normal((rows // 10, 4)) * 20
+        groups[name] = np.round(mixed).astype(int)
+    table = spark.createDataFrame([(k, *map(int, x)) for k, rows in groups.items() for x in rows], ["key", *quality.MEASURES])
+    found = table.join(quality.estimate(table), "key").select("key", *quality.MEASURES, quality._distance().alias("distance")).collect()
+    for name, rows in groups.items():
+        centre, spread = least_determinant(rows.astype(float), spreads)
+        want = {tuple(x): (x - centre) @ np.linalg.inv(spread) @ (x - centre) for x in rows}
+        own = {tuple(x[1:5]): x.distance for x in found if x.key == name}
+        clear = [x for x in want if not 0.7 < want[x] / quality.FAR < 1.4]
+        assert len(clear) > 0.9 * len(want) and all((own[x] > quality.FAR) == (want[x] > quality.FAR) for x in clear)
+        assert sum(x > quality.FAR for x in own.values()) >= len(rows) // 10
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """Card numbers, addresses and passwords are invented."""
     texts = ["card 4111111111111111 and 4111 1111 1111 1111.", "again 4111111111111111", "wrong 4111111111111112 300.1.1.1 2001-02-30", "ip 10.20.30.40, born 1980-02-29", "mail jo.doe@mail.example.com now", "password=abc123abc123 +1 (234) 555-0199", None, "", "clean text 12 of 2020"]
@@ -191,6 +242,47 @@ def test_dates_with_slashes_are_read_in_both_orders(spark):
     assert [new[5], new[6]] == texts[4:]
 
 
+def account(country, rest):
+    """An invented account number with its check digits."""
+    return f"{country}{98 - int(''.join(str(int(x, 36)) for x in rest + country + '00')) % 97:02}{rest}"
+
+
+def test_accounts_addresses_and_social_security_numbers(spark):
+    """All numbers are invented."""
+    german, british = account("DE", "370400440532013000"), account("GB", "NWBK60161331926819")
+    spaced = " ".join(german[i : i + 4] for i in range(0, 22, 4))
+    texts = [f"a {german} b", f"{spaced} 2020 WORD", british, "DE00370400440532013000", "ssn 123-45-6789.", "000-12-3456 666-12-3456 900-12-3456 123-00-4567",
+             "2001:db8:0:1:2:3:4:5 and 2001:db8::1, FE80::1", "std::abc 12:30:45 a::b 2001:db8:1", "also 123-45-6789", "at 2001:db8::1"]
+    new = {x.doc_id: x.text for x in pseudonyms.pseudonymised(frame(spark, texts), "key").collect()}
+    for old, found in ((german, new[1][2:-2]), (british, new[3])):
+        assert found != old and found == account(found[:2], found[4:]) and re.sub(r"\d", "0", found) == re.sub(r"\d", "0", old)
+    assert new[2] == " ".join(new[1][2:-2][i : i + 4] for i in range(0, 22, 4)) + " 2020 WORD"
+    assert [new[i] for i in (4, 6, 8)] == [texts[i - 1] for i in (4, 6, 8)]
+    assert re.fullmatch(r"ssn \d{3}-\d\d-\d{4}\.", new[5]) and new[5] != texts[4] and new[9] == "also " + new[5][4:-1]
+    one, two, three = re.fullmatch("(20[0-9a-f:]+) and (20[0-9a-f:]+), (FE[0-9A-F:]+)", new[7]).groups()
+    assert [re.sub("[0-9A-Fa-f]", "x", x) for x in (one, two, three)] == ["xxxx:xxx:x:x:x:x:x:x", "xxxx:xxx::x", "xxxx::x"]
+    assert one not in texts[6] and new[10] == "at " + two and two != "2001:db8::1"
+
+
+def test_without_a_key_pseudonyms_differ_from_run_to_run(spark, monkeypatch):
+    """The number is invented."""
+    docs = frame(spark, ["+1 (234) 555-0199", "+1 (234) 555-0199", None])
+    monkeypatch.delenv(pseudonyms.KEY_VARIABLE, raising=False)
+    runs = [[x.text for x in pseudonyms.pseudonymised(docs).orderBy("doc_id").collect()] for _ in range(2)]
+    assert all(x[0] == x[1] and x[2] is None for x in runs) and runs[0] != runs[1]
+    monkeypatch.setenv(pseudonyms.KEY_VARIABLE, "key")
+    assert pseudonyms.pseudonymised(docs).collect() == pseudonyms.pseudonymised(docs, "key").collect()
+    assert pseudonyms.pseudonymised(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("length, base", [(2, 10), (3, 10), (3, 16)])
+def test_digit_strings_are_permuted(spark, length, base):
+    from pyspark.sql import functions as F
+    texts = spark.range(base**length).select(F.lpad(F.lower(F.conv(F.col("id").cast("string"), 10, base)), length, "0").alias("x"))
+    new = [x[0] for x in texts.select(pseudonyms._permuted_digits(F.col("x"), "key", "test", base)).collect()]
+    assert set(new) == {x.x for x in texts.collect()}
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
     pairs = spark.range(7 * 11).select(pseudonyms.feistel(F.floor(F.col("id") / 11), F.col("id") % 11, (F.lit(7), F.lit(11)), "key", "test").alias("x"))
