@@ -4,6 +4,7 @@ import hashlib
 import time
 
 import numpy as np
+import pytest
 
 from hazecast.llm import archives, main_text, neighbours
 
@@ -43,7 +44,10 @@ def test_running_text_wins_without_an_article_element():
     assert main_text.main_text(page, {}) == " ".join(["word"] * 40) + "\n" + " ".join(["more"] * 30)
 
 
-def test_neighbours_are_found(spark):
+@pytest.mark.parametrize(("index_rows", "cells", "query_rows"), [(8192, 4096, 1024), (200, 4096, 7), (200, 4, 50)])
+def test_neighbours_are_found(spark, monkeypatch, index_rows, cells, query_rows):
+    for name, value in (("INDEX_ROWS", index_rows), ("CELLS", cells), ("QUERY_ROWS", query_rows)):
+        monkeypatch.setattr(neighbours, name, value)
     draw = np.random.default_rng(1)
     vectors = draw.standard_normal((3000, 24))
     vectors[7] = vectors[11]
