@@ -10,7 +10,6 @@ the diagonal of the centred system, which leaves the intercept unpenalised.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched, groupby
@@ -18,8 +17,8 @@ from itertools import batched, groupby
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -191,51 +190,14 @@ def fit_forest(train: DataFrame, seed: int = 42, features: list[str] = FEATURES)
     return Pipeline(stages=[_assembler(features), rf]).fit(_with_double_features(train, features))
 
 
-class BoostedModel:
-    """Gradient-boosted trees around the training mean, which is added back when scoring."""
-
-    def __init__(self, pipeline: PipelineModel, offset: float):
-        self.pipeline = pipeline
-        self.offset = offset
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(_with_double_features(df, _model_features(self)))
-        return scored.withColumn("prediction", F.col("prediction") + F.lit(self.offset))
-
-    def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(self.offset,)], "offset double").write.mode("overwrite").parquet(f"{path}/offset")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
-        offset = spark.read.parquet(f"{path}/offset").first()["offset"]
-        return cls(PipelineModel.load(f"{path}/pipeline"), offset)
-
-
-def _model_features(model) -> list[str]:
-    stages = model.pipeline.stages if isinstance(model, BoostedModel) else model.stages
-    return list(stages[0].getInputCols())
-
-
-def _ensemble(trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
-    """One MLlib model that adds up ``trees``, each times ``weight``."""
-    context = SparkSession.getActiveSession().sparkContext
-    kinds = context._jvm.org.apache.spark.ml.regression
-    own, weights = (context._gateway.new_array(x, len(trees)) for x in (kinds.DecisionTreeRegressionModel, context._jvm.double))
-    for i, tree in enumerate(trees):
-        own[i], weights[i] = tree._java_obj, weight
-    name = f"GBTRegressionModel_{uuid.uuid4().hex[:12]}"
-    return GBTRegressionModel(kinds.GBTRegressionModel(name, own, weights)).setFeaturesCol("features").setPredictionCol("prediction")
-
-
 def fit_boosting(train: DataFrame, seed: int = 42, learning_rate: float = 0.1,
-                 features: list[str] = FEATURES, stages: int = 100) -> BoostedModel:
+                 features: list[str] = FEATURES, stages: int = 100) -> PipelineModel:
     """Trees of depth 5, each fitted to what the mean and the trees before it leave, on 80% of the rows.
 
     MLlib's own boosting adds its first tree whole; here every stage is added
     with the learning rate. Every REBASE stages the residuals are written to the
-    shared folder, so a lost executor costs at most that many stages.
+    shared folder, so a lost executor costs at most that many stages. The model
+    holds every tree as a stage of its own and adds up what they predict.
     """
     shared_dir(train.sparkSession)
     mean = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
@@ -243,24 +205,23 @@ def fit_boosting(train: DataFrame, seed: int = 42, learning_rate: float = 0.1,
     rows = assembler.transform(_with_double_features(train, features)).select("features", (F.col(LABEL) - F.lit(mean)).alias("rest")).persist()
     trees = []
     for stage in range(stages):
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="rest", predictionCol="step", maxDepth=5, seed=seed + stage)
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="rest", predictionCol=f"step_{stage}", maxDepth=5, seed=seed + stage)
         trees.append(tree.fit(rows.sample(0.8, seed + stage)))
-        left = trees[-1].transform(rows).select("features", (F.col("rest") - learning_rate * F.col("step")).alias("rest"))
+        left = trees[-1].transform(rows).select("features", (F.col("rest") - learning_rate * F.col(f"step_{stage}")).alias("rest"))
         left = left.checkpoint() if (stage + 1) % REBASE == 0 else left.persist()
         left.count()
         rows.unpersist()
         rows = left
     rows.unpersist()
-    return BoostedModel(PipelineModel([assembler, _ensemble(trees, learning_rate)]), mean)
+    steps = " + ".join(tree.getPredictionCol() for tree in trees)
+    total = SQLTransformer(statement=f"SELECT *, {mean!r}D + {learning_rate!r}D * ({steps}) AS prediction FROM __THIS__")
+    return PipelineModel([assembler, *trees, total])
 
 
-def tree_predictions(model, df: DataFrame) -> DataFrame:
-    """Append ``prediction`` from a fitted forest pipeline or boosted model."""
-    if isinstance(model, BoostedModel):
-        out = model.transform(df)
-    else:
-        out = model.transform(_with_double_features(df, _model_features(model)))
-    return out.drop("features")
+def tree_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Append ``prediction`` from a fitted forest or boosted pipeline."""
+    rows = _with_double_features(df, model.stages[0].getInputCols())
+    return model.transform(rows).select(*rows.columns, "prediction")
 
 
 def linear_predictions(df: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -138,7 +138,7 @@ def fit_forest(spark: SparkSession, root: str, save_to: str | None = None) -> Da
 def fit_boosting(spark: SparkSession, root: str, save_to: str | None = None) -> DataFrame:
     """Gradient-boosted trees, 100 stages; holdout errors. Saved as ``GradientBoosting``."""
     model = models.fit_boosting(_train(spark, root))
-    model.save(f"{save_to or model_root(spark)}/{models.BOOSTING}")
+    model.write().overwrite().save(f"{save_to or model_root(spark)}/{models.BOOSTING}")
     m = _tree_metrics(model, _test(spark, root))
     return m.select(F.lit(models.BOOSTING).alias("model"), F.lit(100).alias("stages"), "mae", "rmse", "r2")
 

@@ -114,7 +114,7 @@ def test_tree_models_reload_and_score_the_same(spark, scratch):
     assert a == b
     boosted = models.fit_boosting(df, features=["pm10", "ozone"])
     boosted.save(f"{scratch}/boosted")
-    reloaded = models.BoostedModel.load(spark, f"{scratch}/boosted")
+    reloaded = PipelineModel.load(f"{scratch}/boosted")
     p1 = [r[0] for r in models.tree_predictions(boosted, df).select("prediction").collect()]
     p2 = [r[0] for r in models.tree_predictions(reloaded, df).select("prediction").collect()]
     assert p1 == p2
