@@ -107,3 +107,20 @@ def long_form(df: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
     """``(ids..., feature, value)`` rows, one per input row and column; values as double."""
     cast = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in columns])
     return cast.unpivot(ids, columns, "feature", "value")
+
+
+#: The 24 hours up to a row's time; the hour exactly a day before is outside.
+LAST_DAY = "RANGE BETWEEN INTERVAL '23:59:59.999999' HOUR TO SECOND PRECEDING AND CURRENT ROW"
+
+
+def trailing_means(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``city, time`` and ``<column>_mean`` over the city's rows of the last 24 hours, once per city and time.
+
+    Repeated rows count each time; nulls and NaN don't, and a mean without values
+    is null. Missing hours are not filled. Rows are summed per hour before the
+    window, which so holds one row for each of a city's distinct hours.
+    """
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+    hourly = rows.groupBy("city", "time").agg(*[f(x).alias(f"{c}_{name}") for c, x in values.items() for name, f in (("sum", F.sum), ("n", F.count))])
+    over = f"OVER (PARTITION BY city ORDER BY time {LAST_DAY})"
+    return hourly.select("city", "time", *[F.expr(f"sum({c}_sum) {over} / nullif(sum({c}_n) {over}, 0)").alias(f"{c}_mean") for c in columns])

@@ -1,10 +1,10 @@
-"""Per-group Pearson correlation matrices and equal-width histograms."""
+"""Per-group Pearson correlation matrices, equal-width histograms and distances between distributions."""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.session import shared_dir
@@ -82,3 +82,37 @@ def histogram(df: DataFrame, columns: list[str], by: str = "city", bins: int = B
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
+
+
+def distribution_drift(stored: DataFrame, fresh: DataFrame, columns: list[str], by: str = "city", buckets: int = 1024) -> DataFrame:
+    """How far the ``fresh`` values of each column and group lie from the ``stored`` ones.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic: the largest difference
+    between the shares of both sets at or below any number. ``outside`` counts
+    fresh values beyond the stored minimum or maximum. Nulls and NaN are left out;
+    groups without values in both sets have no row.
+
+    Equal values are counted first. Running totals then start from those of
+    equal-width buckets, so no task has to order all values of a large group.
+    """
+    shared_dir(stored.sparkSession)
+    both = [rows.select(by, F.lit(new).alias("new"), *[_clean(c).alias(c) for c in columns]) for rows, new in ((stored, False), (fresh, True))]
+    values = both[0].unionByName(both[1]).unpivot([by, "new"], columns, "measure", "value").where(F.col("value").isNotNull())
+    keys = [by, "measure"]
+    counts = values.groupBy(*keys, "value").agg(F.count_if(~F.col("new")).alias("old_n"), F.count_if("new").alias("new_n")).checkpoint()
+    known = F.when(F.col("old_n") > 0, F.col("value"))
+    totals = counts.groupBy(*keys).agg(
+        F.sum("old_n").alias("stored_values"), F.sum("new_n").alias("forecast_values"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.min(known).alias("old_lo"), F.max(known).alias("old_hi")).where("stored_values > 0 AND forecast_values > 0")
+    x, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    place = F.nanvl((x - lo) / (hi - lo), F.lit(0.0))  # infinite bounds leave one bucket besides the last
+    rows = counts.join(totals, keys).withColumn("bucket", F.when(x == hi, buckets).otherwise(F.floor(place * buckets)).cast("int"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys, "bucket").agg(F.sum("old_n").alias("old_b"), F.sum("new_n").alias("new_b")).select(
+        *keys, "bucket", *[F.coalesce(F.sum(f"{c}_b").over(earlier), F.lit(0)).alias(f"{c}_start") for c in ("old", "new")])
+    upto = Window.partitionBy(*keys, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    old, new = ((F.col(f"{c}_start") + F.sum(f"{c}_n").over(upto)) / F.col(total) for c, total in (("old", "stored_values"), ("new", "forecast_values")))
+    shares = rows.join(starts, [*keys, "bucket"]).withColumn("gap", F.abs(old - new))
+    beyond = (x < F.col("old_lo")) | (x > F.col("old_hi"))
+    return shares.groupBy(*keys, "stored_values", "forecast_values").agg(
+        F.max("gap").alias("distance"), F.sum(F.when(beyond, F.col("new_n")).otherwise(0)).alias("outside"))

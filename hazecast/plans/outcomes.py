@@ -12,7 +12,7 @@ from hazecast.functions import sqltext
 from hazecast.functions.bands import aqi_band, hazard_alert
 from hazecast.functions.scoring import INTERCEPT, latest_weights, linear_score, weighted_sum
 from hazecast.functions.timecols import as_date, day_start, in_days, local_wall_clock, with_calendar
-from hazecast.operators import models
+from hazecast.operators import models, stats
 from hazecast.operators.feeds import complete, newest_per_key
 from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, forecast_archive, newest_forecasts
 from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, history_after_refreshes, joined
@@ -162,3 +162,8 @@ def retraining_backtest(spark: SparkSession, root: str, first="2025-07-15", last
         F.count("*").alias("test_rows"),
         F.avg(F.abs("new")).alias("retrained_mae"), F.sqrt(F.avg(F.col("new") ** 2)).alias("retrained_rmse"),
         F.avg(F.abs("old")).alias("frozen_mae"), F.sqrt(F.avg(F.col("old") ** 2)).alias("frozen_rmse"))
+
+
+def forecast_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each location's forecast inputs lie from the history that the models are trained on."""
+    return stats.distribution_drift(tables.history(spark, root), forecast_archive(spark, root), MEASURES)

@@ -222,7 +222,7 @@ def compare_models(spark: SparkSession, history: DataFrame, save_to: str, alpha:
     forest = models.fit_forest(train)
     forest.write().overwrite().save(f"{save_to}/{models.FOREST}")
     boosting = models.fit_boosting(train)
-    boosting.save(f"{save_to}/{models.BOOSTING}")
+    boosting.write().overwrite().save(f"{save_to}/{models.BOOSTING}")
     preds = [models.linear_predictions(test, w).withColumn("model", F.lit(n)) for n, w in linear.items()]
     preds += [models.tree_predictions(forest, test).withColumn("model", F.lit(models.FOREST)),
               models.tree_predictions(boosting, test).withColumn("model", F.lit(models.BOOSTING))]
