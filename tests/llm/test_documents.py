@@ -85,6 +85,17 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {x.component_id for x in found} == {1}
 
 
+def test_close_sets_equal_a_comparison_of_all_pairs():
+    draw = np.random.default_rng(2)
+    family = np.where(draw.random((300, 20)) < 0.15, draw.integers(0, 16, (300, 20)), draw.integers(0, 16, 20))
+    parts = np.concatenate([family, draw.integers(0, 16, (100, 20))]).astype(np.uint64)
+    upper = draw.random(400) < 0.5
+    near = (parts[:, None] != parts).sum(2) <= 3
+    near &= (upper[:, None] | upper) & ~np.eye(400, dtype=bool)
+    found = jaccard_join.close_sets([jaccard_join.sketch(x << np.uint64(60)) for x in parts], upper, 3)
+    assert found.tolist() == near.any(1).tolist() and 0 < found.sum() < 300
+
+
 def test_encoder_equals_the_tokenizer():
     own, plain = encoder(vocabulary_path(None)), Tokenizer.from_file(vocabulary_path(None))
     draw = random.Random(5)
