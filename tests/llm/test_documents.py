@@ -85,6 +85,24 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {x.component_id for x in found} == {1}
 
 
+def test_blocks_of_large_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 3)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 1)
+    draw, base = random.Random(8), prose(8, 60)
+    texts = [" ".join(f"new{draw.random()}" if draw.random() < share else x for x in base) for share in (0.01, 0.03, 0.05) for _ in range(12)]
+    found = jaccard_join.similar_groups(frame(spark, texts), 3, 80).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == plain_groups(range(1, 37), texts, 3, 80)
+
+
+def test_connected_members_of_a_large_group_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 10)
+    members = spark.range(1, 1001).selectExpr("1L AS hub", "0L AS odd", "id AS set_key")
+    connected = spark.range(1, 1001).selectExpr("id AS node", "1L AS component")
+    assert jaccard_join.other_blocks(members, connected).count() == 0
+    blocks = jaccard_join.other_blocks(members, connected.where("node > 2 OR node = 1"))
+    assert blocks.count() == 999 + 101  # one set meets all others, block by block, and stands in its own block too
+
+
 def test_close_sets_equal_a_comparison_of_all_pairs():
     draw = np.random.default_rng(2)
     family = np.where(draw.random((300, 20)) < 0.15, draw.integers(0, 16, (300, 20)), draw.integers(0, 16, 20))
