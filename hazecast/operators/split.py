@@ -43,7 +43,8 @@ def ordered_split(history: DataFrame) -> DataFrame:
     offsets = keys.join(hours, "time").select(
         "time", "city", (F.col("hour_offset") + F.col("city_offset")).alias("base"), "n")
     within = Window.partitionBy("time", "city").orderBy(*[F.col(c) for c in [LABEL] + FEATURES])
-    indexed = rows.join(offsets, ["time", "city"]).withColumn(
+    # Neither side is bounded, and the window needs the rows of a key together anyway: no broadcast.
+    indexed = rows.join(offsets.hint("merge"), ["time", "city"]).withColumn(
         "row_index", (F.col("base") + F.row_number().over(within) - 1).cast("long"))
     cut = F.expr(f"(n * {TRAIN_NUMERATOR}) div {TRAIN_DENOMINATOR}")
     train = F.col("row_index") < cut

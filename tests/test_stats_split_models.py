@@ -139,3 +139,9 @@ def test_error_metrics_edge_cases(spark):
     assert got["mixed"]["r2"] == pytest.approx(1 - 1.0 / 2.0)
     ranked = models.rank_by_rmse(models.error_metrics(pred, ["model"]), ["model"]).orderBy("rank").collect()
     assert [r["model"] for r in ranked] == ["perfect", "mixed", "off"]
+
+
+def test_split_never_broadcasts_the_history(spark):
+    rows = [(T0 + dt.timedelta(hours=i), float(i), *[1.0] * len(MEASURES), 0, 0, 7, 1) for i in range(50)]
+    plan = ordered_split(spark.createDataFrame(rows, HISTORY_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [time" in plan and "BroadcastHashJoin [time#" not in plan.split("SortMergeJoin")[0]
