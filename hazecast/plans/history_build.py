@@ -66,6 +66,11 @@ def joined(spark: SparkSession, root: str, clock: str = "local", modes: list[str
     return feeds.Landing.read(spark, root, modes, window_start, window_end).joined(clock)
 
 
+def complete_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Complete hours of all landed backfill and refresh runs, ready for choosing one of each location-hour."""
+    return feeds.Landing.read(spark, root, ["backfill", "refresh"]).complete_hours()
+
+
 def day_before(as_of, days: int = REFRESH_DAYS_BEFORE) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=days)
 
@@ -123,12 +128,12 @@ def history_after_refreshes(joined_hours: DataFrame, first, last) -> DataFrame:
     """
     first, last = as_date(first), as_date(last)
     as_of = F.date_add("window_start", REFRESH_DAYS_BEFORE)
-    refreshed = joined_hours.where((F.col("mode") == "refresh") & as_of.between(F.lit(first), F.lit(last)) & in_date_columns(
-        F.col("time"), F.col("window_start"), F.date_add("window_start", REFRESH_DAYS_BEFORE + REFRESH_DAYS_AFTER)))
+    refreshed = (F.col("mode") == "refresh") & as_of.between(F.lit(first), F.lit(last)) & in_date_columns(
+        F.col("time"), F.col("window_start"), F.date_add("window_start", REFRESH_DAYS_BEFORE + REFRESH_DAYS_AFTER))
     end = first + dt.timedelta(days=BACKFILL_DAYS_AFTER)
-    filled = joined_hours.where((F.col("mode") == "backfill") & (F.col("window_end") == F.lit(end))
-                                & in_days(F.col("time"), day_before(first, BACKFILL_DAYS_BEFORE), end))
-    steps = refreshed.withColumn("step", as_of).unionByName(filled.withColumn("step", F.lit(None).cast("date")))
+    filled = (F.col("mode") == "backfill") & (F.col("window_end") == F.lit(end)) & in_days(
+        F.col("time"), day_before(first, BACKFILL_DAYS_BEFORE), end)
+    steps = joined_hours.where(refreshed | filled).withColumn("step", F.when(F.col("mode") == "refresh", as_of))
     newest = feeds.newest_per_key(feeds.complete(steps), ["city", "time"], ["step", *WINNER_ORDER], VALUE_COLUMNS)
     return newest.select(*HISTORY_COLUMNS)
 

@@ -15,7 +15,7 @@ from hazecast.functions.timecols import as_date, day_start, in_days, local_wall_
 from hazecast.operators import models, stats
 from hazecast.operators.feeds import complete, newest_per_key
 from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, forecast_archive, newest_forecasts
-from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, history_after_refreshes, joined
+from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, complete_hours, history_after_refreshes, joined
 from hazecast.plans.training import RIDGE_ALPHA, model_root
 from hazecast.plans.ingest import air_payload_rows
 from hazecast.schemas import FEATURES, MEASURES, SCORE
@@ -144,7 +144,7 @@ def retraining_backtest(spark: SparkSession, root: str, first="2025-07-15", last
     first, last = as_date(first), as_date(last)
     end = last + dt.timedelta(days=1)
     path = f"{shared_dir(spark)}/retraining_backtest/{uuid.uuid4().hex}"
-    sinks.replace_history(history_after_refreshes(joined(spark, root, modes=["backfill", "refresh"]), first, end), path)
+    sinks.replace_history(history_after_refreshes(complete_hours(spark, root), first, end), path)
     history = sinks.read_history(spark, path).where(F.col("time") < day_start(end))
     fitted = daily_models(history, first, last)
     terms = [INTERCEPT, *FEATURES]

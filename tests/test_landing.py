@@ -4,10 +4,11 @@ Every body here is made up for the tests.
 """
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from hazecast.operators.feeds import Landing, without_copies
+from hazecast.operators.feeds import Landing, complete, newest_per_key, without_copies
 from tests import helpers as H
 
 D0 = dt.datetime(2025, 7, 14)
@@ -153,3 +154,14 @@ def test_many_replayed_responses_are_shuffled(spark, monkeypatch):
     rows = [H.response(i, i, "Alpha", "air_quality", "refresh", W0, W1, FETCH, text="{}") for i in range(5)] * 2
     landed = H.responses(spark, rows)
     assert sorted(x.response_id for x in without_copies(landed, landed).collect()) == list(range(5))
+
+
+def test_complete_hours_are_shuffled_once(spark):
+    landing = _landing(spark)
+    hours, joined = landing.complete_hours(), complete(landing.joined())
+    assert hours.columns == joined.columns
+    assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, joined.collect())) != []
+    newest = newest_per_key(hours)
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(city") == 1
+    assert not re.search(r"Exchange hashpartitioning\(run_id#\d+L, time", plan)
