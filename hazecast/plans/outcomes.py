@@ -15,7 +15,7 @@ from hazecast.functions.timecols import as_date, day_start, in_days, local_wall_
 from hazecast.operators import models, stats
 from hazecast.operators.feeds import complete, newest_per_key
 from hazecast.plans.forecasting import HORIZON_DAYS, SCORING_MODEL, forecast_alert_history, forecast_archive, newest_forecasts
-from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, complete_hours, history_after_refreshes, joined
+from hazecast.plans.history_build import BACKFILL_DAYS_BEFORE, complete_hours, history_after_refreshes
 from hazecast.plans.training import RIDGE_ALPHA, model_root
 from hazecast.plans.ingest import air_payload_rows
 from hazecast.schemas import FEATURES, MEASURES, SCORE
@@ -111,7 +111,7 @@ def alert_outcomes(alerts: DataFrame, observed: DataFrame) -> DataFrame:
 
 def hazard_alert_outcomes(spark: SparkSession, root: str, first="2025-07-15", last="2025-08-11") -> DataFrame:
     """Past hazard alerts checked against the air that followed, per location."""
-    observed = history_after_refreshes(joined(spark, root, modes=["backfill", "refresh"]), first, as_date(last) + dt.timedelta(days=HORIZON_DAYS))
+    observed = history_after_refreshes(complete_hours(spark, root), first, as_date(last) + dt.timedelta(days=HORIZON_DAYS))
     return alert_outcomes(forecast_alert_history(spark, root, first, last), observed)
 
 
