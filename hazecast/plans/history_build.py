@@ -353,14 +353,15 @@ def replay_days(spark: SparkSession, responses: DataFrame, series: DataFrame, lo
     history_path, progress_path = f"{work}/history", f"{work}/progress"
     applied = (spark.read.parquet(progress_path).agg(F.max("as_of")).first()[0]
                if sinks.table_exists(spark, progress_path) else None)
-    hours = feeds.joined_feed_hours(responses, series, locations)
     if applied is None:
         if backfill:
-            sinks.replace_history(backfill_rows(hours, first_d), history_path)
+            landed = feeds.Landing(responses, series, locations, ["backfill"], window_end=day_before(first_d, -BACKFILL_DAYS_AFTER))
+            sinks.replace_history(backfill_rows(landed.complete_hours(), first_d), history_path)
             _record(spark, progress_path, first_d, "backfill")
         applied = first_d - dt.timedelta(days=1)
     batches_path = f"{work}/refresh_batches"
     if not sinks.table_exists(spark, batches_path):
+        hours = feeds.joined_feed_hours(responses, series, locations)
         per_request = feeds.newest_per_key(
             feeds.complete(hours.where(F.col("mode") == "refresh")), ["window_start", "city", "time"],
             WINNER_ORDER, VALUE_COLUMNS)
