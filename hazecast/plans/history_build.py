@@ -176,7 +176,7 @@ def history_overlap_counts(spark: SparkSession, root: str, as_of="2025-07-17") -
 
 def history_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per location: how much the newest landed values would change stored hours."""
-    winners = newest_landed(joined(spark, root, modes=["backfill", "refresh"])).select("city", "time", F.col("us_aqi").alias("w"))
+    winners = newest_landed(complete_hours(spark, root)).select("city", "time", F.col("us_aqi").alias("w"))
     stored = tables.history(spark, root).groupBy("city", "time").agg(
         F.min("us_aqi").alias("lo"), F.max("us_aqi").alias("hi"))
     overlap = winners.join(stored, ["city", "time"])
