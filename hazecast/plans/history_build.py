@@ -361,10 +361,8 @@ def replay_days(spark: SparkSession, responses: DataFrame, series: DataFrame, lo
         applied = first_d - dt.timedelta(days=1)
     batches_path = f"{work}/refresh_batches"
     if not sinks.table_exists(spark, batches_path):
-        hours = feeds.joined_feed_hours(responses, series, locations)
-        per_request = feeds.newest_per_key(
-            feeds.complete(hours.where(F.col("mode") == "refresh")), ["window_start", "city", "time"],
-            WINNER_ORDER, VALUE_COLUMNS)
+        hours = feeds.Landing(responses, series, locations, ["refresh"]).complete_hours()
+        per_request = feeds.newest_per_key(hours, ["window_start", "city", "time"], WINNER_ORDER, VALUE_COLUMNS)
         per_request.write.mode("overwrite").partitionBy("window_start").parquet(batches_path)
     if not sinks.table_exists(spark, batches_path):  # no refresh landed at all
         return
