@@ -56,7 +56,7 @@ class HistoryUpsert:
 
     def apply(self, landing: Landing) -> None:
         """Merge complete runs; only the dates of their hours are read and rewritten."""
-        cand = newest_per_key(landed_candidates(landing.joined()), ["city", "time"], WINNER_ORDER, VALUE_COLUMNS)
+        cand = newest_per_key(landed_candidates(landing.complete_hours()), ["city", "time"], WINNER_ORDER, VALUE_COLUMNS)
         cand = cand.select(*HISTORY_COLUMNS, *STREAM_EXTRA).checkpoint(eager=True)
         dates = [r[0] for r in cand.select(F.to_date("time")).distinct().collect()]
         if not dates:

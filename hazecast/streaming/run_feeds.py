@@ -30,28 +30,44 @@ DAYS, MICROS = ["window_start", "window_end"], ["fetched_at", "landed_at"]
 
 
 class FeedPairs(StatefulProcessor):
-    """Releases a run's air and weather responses together, and unusable ones at once; each response once."""
+    """Releases a run's air and weather responses together, and unusable ones at once; each response once.
+
+    The state is read and written once for all rows of a run that come together,
+    and never sees the bodies of a run whose feeds land in the same batch.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "source string, response_id long", "usable boolean")
+        self.seen = handle.getValueState("seen", "names array<string>")
         self.first = handle.getValueState("first", HELD)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        stored = self.seen.get()
+        seen = set(stored[0]) if stored else set()
+        known = len(seen)
+        waiting = before = self.first.get() if seen else None
+        released = []
         for row in rows:
-            name = (row.source, row.response_id)
-            if self.seen.containsKey(name):
+            name = f"{row.source} {row.response_id}"
+            if name in seen:
                 continue
-            self.seen.updateValue(name, (row.reason is None,))
+            seen.add(name)
             if row.reason is not None:
-                yield row
-            elif not self.first.exists():
-                self.first.update(tuple(row))
+                released.append(row)
+            elif waiting is None:
+                waiting = row
             else:
-                first = Row(*row.__fields__)(*self.first.get())
+                first = Row(*row.__fields__)(*waiting)
                 if first.weather != row.weather:
-                    self.first.clear()
-                    yield first
-                    yield row
+                    waiting = None
+                    released += [first, row]
+        if len(seen) > known:
+            self.seen.update((sorted(seen),))
+        if waiting is not before:
+            if waiting is None:
+                self.first.clear()
+            else:
+                self.first.update(tuple(waiting))
+        return iter(released)
 
     def close(self) -> None:
         pass
