@@ -1,4 +1,4 @@
-"""Regressors of the AQI: exact linear fits, MLlib tree ensembles, evaluation.
+"""Regressors of the AQI: exact linear fits, tree ensembles, evaluation.
 
 Linear fits are one aggregation pass: the centred cross-products of the label
 and the fifteen features, merged across partitions on the executors, so only
@@ -16,13 +16,12 @@ from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.scoring import INTERCEPT, latest_weights, linear_score
+from hazecast.operators import trees
 from hazecast.schemas import FEATURES, LABEL
 from hazecast.session import shared_dir
 
@@ -169,59 +168,36 @@ def load_linear(spark: SparkSession, path: str) -> dict[str, float]:
     return latest_weights(table, table.select("model").first()["model"])
 
 
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-
-
-def _with_double_features(df: DataFrame, features: list[str]) -> DataFrame:
-    return df.select(*[c for c in df.columns if c not in features],
-                     *[F.col(c).cast("double").alias(c) for c in features])
-
-
-def fit_forest(train: DataFrame, seed: int = 42, features: list[str] = FEATURES) -> PipelineModel:
-    """100 bootstrap trees of depth at most 10 over all features.
-
-    MLlib has no minimum rows to split a node; requiring five rows in each child
-    is the nearest rule, and it implies at least ten rows in the node split.
-    """
-    rf = RandomForestRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="prediction", numTrees=100, maxDepth=10,
-        minInstancesPerNode=5, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed)
-    return Pipeline(stages=[_assembler(features), rf]).fit(_with_double_features(train, features))
+def fit_forest(train: DataFrame, seed: int = 42, features: list[str] = FEATURES, count: int = 100) -> PipelineModel:
+    """Bootstrap trees of depth at most 10 over all features; a node is split only if it holds ten rows."""
+    shared_dir(train.sparkSession)
+    blocks, mean, cuts = trees.to_blocks(train, features, LABEL)
+    seeds = range(seed, seed + count)
+    grown = [t for some in batched(seeds, trees.TREES_AT_ONCE) for t in trees.grow(blocks, some, 10, trees.bootstrap, 10)]
+    blocks.unpersist()
+    return PipelineModel([trees.TreeSum.of(grown, features, cuts, mean, 1 / count)])
 
 
 def fit_boosting(train: DataFrame, seed: int = 42, learning_rate: float = 0.1,
                  features: list[str] = FEATURES, stages: int = 100) -> PipelineModel:
     """Trees of depth 5, each fitted to what the mean and the trees before it leave, on 80% of the rows.
 
-    MLlib's own boosting adds its first tree whole; here every stage is added
-    with the learning rate. Every REBASE stages the residuals are written to the
-    shared folder, so a lost executor costs at most that many stages. The model
-    holds every tree as a stage of its own and adds up what they predict.
+    Every REBASE stages the residuals are written to the shared folder, so a
+    lost executor costs at most that many stages.
     """
     shared_dir(train.sparkSession)
-    mean = train.agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
-    assembler = _assembler(features)
-    rows = assembler.transform(_with_double_features(train, features)).select("features", (F.col(LABEL) - F.lit(mean)).alias("rest")).persist()
-    trees = []
-    for stage in range(stages):
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="rest", predictionCol=f"step_{stage}", maxDepth=5, seed=seed + stage)
-        trees.append(tree.fit(rows.sample(0.8, seed + stage)))
-        left = trees[-1].transform(rows).select("features", (F.col("rest") - learning_rate * F.col(f"step_{stage}")).alias("rest"))
-        left = left.checkpoint() if (stage + 1) % REBASE == 0 else left.persist()
-        left.count()
-        rows.unpersist()
-        rows = left
-    rows.unpersist()
-    steps = " + ".join(tree.getPredictionCol() for tree in trees)
-    total = SQLTransformer(statement=f"SELECT *, {mean!r}D + {learning_rate!r}D * ({steps}) AS prediction FROM __THIS__")
-    return PipelineModel([assembler, *trees, total])
+    blocks, mean, cuts = trees.to_blocks(train, features, LABEL)
+    grown = trees.grow(blocks, [seed], 5, trees.four_fifths)
+    for stage in range(1, stages):
+        blocks = trees.without(blocks, grown[-1], learning_rate, stage % REBASE == 0)
+        grown += trees.grow(blocks, [seed + stage], 5, trees.four_fifths)
+    blocks.unpersist()
+    return PipelineModel([trees.TreeSum.of(grown, features, cuts, mean, learning_rate)])
 
 
 def tree_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``prediction`` from a fitted forest or boosted pipeline."""
-    rows = _with_double_features(df, model.stages[0].getInputCols())
-    return model.transform(rows).select(*rows.columns, "prediction")
+    return model.transform(df)
 
 
 def linear_predictions(df: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -229,7 +205,7 @@ def linear_predictions(df: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 
 def deepest_tree(model: PipelineModel) -> int:
-    return max(t.depth for t in model.stages[-1].trees)
+    return max(t.depth() for t in model.stages[-1].trees)
 
 
 def error_metrics(pred: DataFrame, by: list[str], actual: str = "actual", predicted: str = "predicted") -> DataFrame:

@@ -3,10 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.operators import models
+from hazecast.operators import models, trees
 from hazecast.operators.split import ordered_split
 from hazecast.plans.training import compare_models
 from hazecast.schemas import HISTORY_SCHEMA, MEASURES
@@ -47,3 +48,28 @@ def test_compare_models_ranks_four_models_and_saves_them(spark, scratch):
     assert saved.groupBy("model").count().count() == 4
     assert models.load_linear(spark, f"{scratch}/models/RidgeRegression")["intercept"] == pytest.approx(
         models.fit_linear(train, 1.0)["intercept"])
+
+
+def test_a_boosting_stage_reads_its_rows_once_a_level_and_once_for_what_is_left(spark):
+    train = _history(spark, hours=60).localCheckpoint()
+    jobs = {}
+    for stages in (2, 6):
+        spark.sparkContext.setJobGroup(f"boosting {stages}", "")
+        model = models.fit_boosting(train, stages=stages)
+        jobs[stages] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {stages}"))
+        assert len(model.stages[-1].trees) == stages
+    spark.sparkContext.setJobGroup("other", "")
+    assert jobs[6] - jobs[2] <= 4 * (5 + 1)
+
+
+def test_a_tree_splits_where_the_squared_error_falls_most_and_leaves_small_nodes_whole(spark):
+    rows = [(float(i), float(i % 3), 50.0 if i < 30 else 10.0 + i % 3) for i in range(60)]
+    df = spark.createDataFrame([*rows, (None, 0.0, 10.0)], "pm10 double, ozone double, us_aqi double")
+    blocks, mean, cuts = trees.to_blocks(df, ["pm10", "ozone"], "us_aqi")
+    for least, depth in ((2, 2), (62, 0)):
+        tree, = trees.grow(blocks, [1], 2, lambda rng, n: np.ones(n, int), least)
+        assert tree.depth() == depth
+    tree, = trees.grow(blocks, [1], 1, lambda rng, n: np.ones(n, int))
+    right = [r[2] for r in rows[30:]] + [10.0]  # a missing value goes with the largest
+    assert tree.feature[0] == 0 and 29 < cuts[0][tree.cut[0]] < 30
+    assert (tree.value + mean).tolist() == pytest.approx([50.0, sum(right) / len(right)])
